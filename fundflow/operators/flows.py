@@ -30,8 +30,12 @@ def daily_totals(ledger: DataFrame) -> DataFrame:
     Every delivered row counts as it is; null amounts count as 0; days
     without rows are absent.
     """
-    return (valid_rows(ledger)
-            .groupBy("report_date")
+    return sum_by_day(valid_rows(ledger))
+
+
+def sum_by_day(typed: DataFrame) -> DataFrame:
+    """Daily purchase and redeem totals of rows whose report_date is already a date."""
+    return (typed.groupBy("report_date")
             .agg(F.sum(zero_if_null("total_purchase_amt")).alias("purchase"),
                  F.sum(zero_if_null("total_redeem_amt")).alias("redeem")))
 

@@ -69,22 +69,27 @@ def active_user_days(ledger: DataFrame, start: DateLike | None = None,
     return active_rows(ledger, start, end).select("user_id", "report_date").distinct()
 
 
-def latest_per_user_day(ledger: DataFrame) -> DataFrame:
-    """One row per (user_id, valid report_date): the latest delivery.
+def latest_rows(typed: DataFrame) -> DataFrame:
+    """One row per (user_id, report_date) of a typed ledger: the latest delivery.
 
     The row with the greatest ``loaded_at`` wins; identical repeats are one
     row.  When differing rows share the greatest ``loaded_at`` the largest of
-    them in column order wins, so the result is deterministic.  ``max`` over
-    a struct is a partial aggregate: each task keeps only its latest row per
-    key before the shuffle, so the pooled account's many rows cost nothing.
+    them in column order wins, so the result is deterministic and the same
+    whatever order or batches the rows come in.  ``max`` over a struct is a
+    partial aggregate: each task keeps only its latest row per key before
+    the shuffle, so the pooled account's many rows per day cost nothing.
     """
-    keyed = valid_rows(ledger).filter(F.col("user_id").isNotNull())
     latest = F.max(F.struct("loaded_at", *AMOUNT_FIELDS)).alias("latest")
-    return (keyed.groupBy("user_id", "report_date").agg(latest)
+    return (typed.groupBy("user_id", "report_date").agg(latest)
             .select("user_id", "report_date", *[F.col(f"latest.{c}").alias(c) for c in AMOUNT_FIELDS],
                     F.col("latest.loaded_at").alias("loaded_at")))
 
 
+def latest_per_user_day(ledger: DataFrame) -> DataFrame:
+    """Latest row per (user_id, valid report_date) of the raw ledger."""
+    return latest_rows(valid_rows(ledger).filter(F.col("user_id").isNotNull()))
+
+
 # DuckDB reference SQL fragments over the raw tables.  ``ledger`` parses the
 # date key; ``valid`` keeps valid-date rows.
 LEDGER_CTE = """
