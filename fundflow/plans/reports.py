@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow.operators import activity, balances, cities, flows, quality, rates
+from fundflow.operators import activity, approx, balances, cities, flows, quality, rates, segments
 from fundflow.operators.ledger import latest_per_user_day
 from fundflow.sources.tables import read_ledger, read_profile, read_rates, read_yield
 
@@ -222,3 +222,22 @@ def flow_rate_correlation(spark: SparkSession, data_dir: str, start: str = "2013
 def top_users_overall(spark: SparkSession, data_dir: str, start: str = MONTH_START, end: str = MONTH_END,
                       n: int = 100) -> DataFrame:
     return cities.top_users_overall(read_ledger(spark, data_dir), start, end, n)
+
+
+def approx_daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approx.approx_daily_active_users(read_ledger(spark, data_dir))
+
+
+def approx_city_flow_quantiles(spark: SparkSession, data_dir: str, start: str = MONTH_START,
+                               end: str = MONTH_END) -> DataFrame:
+    return approx.approx_city_flow_quantiles(read_ledger(spark, data_dir), read_profile(spark, data_dir),
+                                             start, end)
+
+
+def frequent_users_approx(spark: SparkSession, data_dir: str, support: float = 0.01,
+                          error: float = 0.001) -> DataFrame:
+    return approx.frequent_users(read_ledger(spark, data_dir), support, error)
+
+
+def user_flow_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    return segments.segment_users(read_ledger(spark, data_dir), k)
