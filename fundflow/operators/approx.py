@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import sys
 import math
 
 import pandas as pd
 from pyspark import TaskContext
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.cities import city_user_flow_totals
 from fundflow.operators.ledger import DateLike, active_rows
 
+# The Python code of this module runs on executors; ship it by value so the
+# workers need nothing installed beyond pandas and pyarrow.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_daily_active_users(ledger: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Distinct active users per day, estimated with HyperLogLog++.

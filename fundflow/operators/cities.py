@@ -291,6 +291,19 @@ def constellation_user_counts(profile: DataFrame) -> DataFrame:
             .groupBy("constellation").agg(F.count(F.lit(1)).alias("users")))
 
 
+# DuckDB has no NFKC; for the reference SQL the full-width forms of ASCII
+# (U+FF01..U+FF5E, and the ideographic space U+3000) are mapped by rule, which
+# is what NFKC does to them.
+_FULL_WIDTH = "".join(chr(0xFF01 + i) for i in range(94)) + "\u3000"
+_ASCII = "".join(chr(0x21 + i) for i in range(94)) + " "
+SIGN_SQL = (f"nullif(lower(trim(translate(constellation, '{_FULL_WIDTH}', '{_ASCII.replace(chr(39), chr(39) * 2)}'),"
+            " ' \t\n\r')), '')")
+
+CONSTELLATION_USER_COUNTS_SQL = f"""
+SELECT sign AS constellation, count(DISTINCT user_id) AS users
+FROM (SELECT user_id, {SIGN_SQL} AS sign FROM user_profile) GROUP BY sign"""
+
+
 def constellation_flow_stats(ledger: DataFrame, profile: DataFrame,
                              start: DateLike, end: DateLike) -> DataFrame:
     """Distinct users and flow (nulls as 0) per normalised star sign over pairs."""
@@ -302,6 +315,14 @@ def constellation_flow_stats(ledger: DataFrame, profile: DataFrame,
         F.count(F.lit(1)).alias("users"), F.sum("flow").alias("total_flow"))
 
 
+CONSTELLATION_FLOW_STATS_SQL = LEDGER_CTE + f""", pairs AS (
+  SELECT v.*, p.sign FROM valid v
+  JOIN (SELECT user_id, {SIGN_SQL} AS sign FROM user_profile) p USING (user_id))
+SELECT sign AS constellation, count(DISTINCT user_id) AS users,
+       CAST(sum(coalesce(total_purchase_amt, 0) + coalesce(total_redeem_amt, 0)) AS BIGINT) AS total_flow
+FROM pairs WHERE report_date BETWEEN DATE '2014-08-01' AND DATE '2014-08-31' GROUP BY sign"""
+
+
 def profile_conflicts(profile: DataFrame) -> DataFrame:
     """Users whose profile rows disagree on (city, sex); nulls compare as values."""
     per_value = profile.groupBy("user_id", "city", "sex").agg(F.count(F.lit(1)).alias("n"))
