@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fundflow.functions.dates import month_start, parse_date_key
 from fundflow.operators.flows import DAILY_CTE, daily_totals
 from fundflow.operators.ledger import LEDGER_CTE, DateLike, valid_rows
+from fundflow.sources.lines import bounded_broadcast as checked_broadcast
 from fundflow.sources.schema import RATE_TENORS
 
 # A per-day reference table (yield, rates) stays below this many rows: more
@@ -23,7 +24,7 @@ MAX_DAILY_TABLE_ROWS = 100_000
 
 def bounded_broadcast(df: DataFrame, max_rows: int = MAX_DAILY_TABLE_ROWS) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+    return checked_broadcast(df, max_rows)
 
 
 def daily_yield(fund_yield: DataFrame) -> DataFrame:

@@ -17,7 +17,14 @@ from fundflow.functions.dates import parse_date_key
 from fundflow.functions.numbers import is_strict_long_or_empty, strict_long
 from fundflow.sources.schema import LEDGER_FIELDS
 
+
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
 MIN_FIELDS = 9
+# Header tables up to this many files are broadcast (a few hundred bytes each).
+MAX_BROADCAST_FILES = 200_000
 QUARANTINE_REASONS = ["short", "bad_date", "bad_number"]
 
 
@@ -30,14 +37,21 @@ def _classified(lines: DataFrame, file_col: str, line_col: str, line_no_col: str
     """Every non-header, non-empty line with its fields, status and reason."""
     text = strip_one_cr(F.col(line_col))
     with_text = lines.withColumn("_text", text)
-    # One header per file: the table has one row per file, far smaller than the lines.
+    # One header per file.  Joining it by file name with a shuffle would send
+    # every line of a file to one task, so the header table (one row per
+    # file) is broadcast after a size check; past the bound AQE's skew-join
+    # handling splits large files' partitions instead.
     headers = (with_text.filter(F.col(line_no_col) == 1)
                .select(F.col(file_col).alias("_hfile"), F.col("_text").alias("_header")))
+    headers = bounded_broadcast(headers, MAX_BROADCAST_FILES)
     body = (with_text.join(headers, with_text[file_col] == headers["_hfile"], "left")
             .filter((F.col("_text") != "") & ~F.coalesce(F.col("_text") == F.col("_header"), F.lit(False)))
             .drop("_hfile", "_header"))
-    fields = F.split(F.col("_text"), ",", -1)
-    parts = body.withColumn("_f", fields).withColumn("_n", F.size("_f"))
+    # The fields come out of a one-row explode: predicates on them then stay
+    # above the Generate instead of being pushed down with ``split`` inlined
+    # into every check, so each line is split exactly once.
+    fields = F.explode(F.array(F.split(F.col("_text"), ",", -1))).alias("_f")
+    parts = body.select("*", fields).withColumn("_n", F.size("_f"))
     numbers_ok = strict_long(F.get(F.col("_f"), 0)).isNotNull()
     for i in range(2, len(LEDGER_FIELDS)):
         numbers_ok = numbers_ok & is_strict_long_or_empty(F.get(F.col("_f"), i))
