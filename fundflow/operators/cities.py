@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundflow.functions.dates import month_start
+from fundflow.functions.dates import month_start, to_date
 from fundflow.functions.numbers import row_flow, row_flow_zero_nulls, safe_ratio, zero_if_null
 from fundflow.functions.text import normalize_sign
 from fundflow.operators.ledger import LATEST_CTE, LEDGER_CTE, DateLike, valid_rows
@@ -51,6 +51,23 @@ def city_avg_balance(ledger: DataFrame, profile: DataFrame, on: DateLike) -> Dat
             .orderBy(F.col("avg_balance").desc_nulls_last(), F.col("city").asc_nulls_last()))
 
 
+# The same average as Spark SQL text: the ledger and profile are bound as
+# views for the statement and the day is a named parameter.
+CITY_AVG_BALANCE_STATEMENT = """
+SELECT p.city, AVG(b.tbalance) AS avg_balance
+FROM {balance} b JOIN {profile} p ON b.user_id = p.user_id
+WHERE b.report_date = :on
+GROUP BY p.city
+ORDER BY avg_balance DESC NULLS LAST, p.city ASC NULLS LAST"""
+
+
+def city_avg_balance_sql(ledger: DataFrame, profile: DataFrame, on: DateLike) -> DataFrame:
+    """:func:`city_avg_balance` written as a SQL statement over the two tables."""
+    spark = ledger.sparkSession
+    return spark.sql(CITY_AVG_BALANCE_STATEMENT, args={"on": to_date(on)},
+                     balance=valid_rows(ledger, on, on), profile=profile)
+
+
 CITY_AVG_BALANCE_SQL = PAIRS_CTE + """
 SELECT city, avg(tbalance) AS avg_balance FROM pairs
 WHERE report_date = DATE '2014-03-01'

@@ -29,6 +29,12 @@ def flow_forecast(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END
                                   first_index=first_index)
 
 
+def flow_forecast_mllib(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END,
+                        horizon_start: str = HORIZON_START, days: int = HORIZON_DAYS) -> DataFrame:
+    """The straight-line forecast fitted with MLlib's LinearRegression."""
+    return forecast.mllib_line_forecast(_indexed(spark, data_dir), train_end, horizon_start, days)
+
+
 def flow_forecast_parity(spark: SparkSession, data_dir: str, first_index: int = 367) -> DataFrame:
     """The forecast with the horizon start pinned at day index 367, as the original job numbered it."""
     return flow_forecast(spark, data_dir, first_index=first_index)

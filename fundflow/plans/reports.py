@@ -55,6 +55,10 @@ def city_avg_balance(spark: SparkSession, data_dir: str, on: str = "2014-03-01")
     return cities.city_avg_balance(read_ledger(spark, data_dir), read_profile(spark, data_dir), on)
 
 
+def city_avg_balance_sql(spark: SparkSession, data_dir: str, on: str = "2014-03-01") -> DataFrame:
+    return cities.city_avg_balance_sql(read_ledger(spark, data_dir), read_profile(spark, data_dir), on)
+
+
 def city_balance_daily(spark: SparkSession, data_dir: str, start: str = "2014-03-01",
                        end: str = "2014-03-31") -> DataFrame:
     return cities.city_avg_balance_daily(read_ledger(spark, data_dir), read_profile(spark, data_dir), start, end)

@@ -108,3 +108,9 @@ def test_backtest_matches_single_forecasts(spark, data_root):
     errs = [abs(r.purchase - r.a) for r in single.collect()]
     assert bt[(D(2014, 5, 31), "purchase")].days == len(errs)
     assert bt[(D(2014, 5, 31), "purchase")].mae == pytest.approx(sum(errs) / len(errs))
+
+
+def test_mllib_route_agrees_with_aggregates(parity_series):
+    a = _forecast_map(forecast.line_forecast(parity_series, "2014-08-31", "2014-09-01", 30, first_index=367))
+    b = _forecast_map(forecast.mllib_line_forecast(parity_series, "2014-08-31", "2014-09-01", 30, first_index=367))
+    assert a == b
