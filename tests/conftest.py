@@ -14,8 +14,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=8, shuffle_partitions=8)
-    # Tests get their own shared work folder for checkpoints and written tables.
-    session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    # Jobs write checkpoints and tables under spark.checkpoint.dir; tests set
+    # one only when the session has none.
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
     yield session
 
 
