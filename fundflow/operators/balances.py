@@ -9,9 +9,7 @@ rows tied on ``loaded_at`` resolve the same way on every run.
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import month_start
@@ -19,7 +17,6 @@ from fundflow.functions.numbers import safe_ratio, zero_if_null
 from fundflow.operators.ledger import (
     LATEST_CTE, LEDGER_CTE, DateLike, is_active, latest_per_user_day, valid_rows,
 )
-from fundflow.operators.ranking import positions_within_groups
 from fundflow.sources.schema import AMOUNT_FIELDS
 
 LATEST_SNAPSHOT_SQL = LATEST_CTE + """
@@ -61,29 +58,40 @@ FROM b JOIN (SELECT DISTINCT user_id, city FROM user_profile) p USING (user_id)
 GROUP BY city"""
 
 
-def balance_concentration(ledger: DataFrame, top_fraction: float = 0.01) -> DataFrame:
+def balance_concentration(ledger: DataFrame, top_fraction: float = 0.01, accuracy: int = 10000) -> DataFrame:
     """Per day, the share of all balances held by the top ``top_fraction`` of users.
 
-    The k largest balances of a day are found by exact positions from a
-    range-partitioned sort, so a day with every user's balance is spread over
-    many tasks rather than sorted in one window partition.
+    Sorting every user of a day to find the k largest balances would put a
+    whole day in one task.  Instead one aggregate pass gives each day's user
+    count, total and a quantile floor just below the top fraction: Spark's
+    quantile summary has a rank error of at most users / ``accuracy``, and the
+    floor sits three such errors lower, so at least k rows of every day are at
+    or above it while only about ``top_fraction`` of the day's rows are.  The
+    exact top k is then taken among those candidates.  The plan checks the
+    candidate count per day and fails rather than return a wrong sum.
     """
     daily = latest_per_user_day(ledger).filter(F.col("tbalance").isNotNull()).select(
         "report_date", "user_id", "tbalance")
+    q = max(0.0, 1.0 - top_fraction - 3.0 / accuracy)
     stats = daily.groupBy("report_date").agg(
-        F.count(F.lit(1)).alias("users"), F.sum("tbalance").alias("total_balance"))
+        F.count(F.lit(1)).alias("users"), F.sum("tbalance").alias("total_balance"),
+        F.percentile_approx("tbalance", q, accuracy).alias("_floor"))
     stats = stats.withColumn("top_users", F.ceil(F.col("users") * F.lit(top_fraction)).cast("bigint"))
-    positioned = positions_within_groups(
-        daily, ["report_date"], [F.col("tbalance").desc(), F.col("user_id").asc()])
     # One row per day: a bounded table.
-    cut = stats.select(F.col("report_date").alias("_d"), "top_users")
-    top = (positioned.join(F.broadcast(cut), positioned["report_date"] == cut["_d"])
-           .filter(F.col("position") <= F.col("top_users"))
-           .groupBy("report_date").agg(F.sum("tbalance").alias("top_balance")))
-    return (stats.join(top, "report_date", "left")
-            .select("report_date", "users", "total_balance", "top_users",
-                    F.coalesce("top_balance", F.lit(0).cast("bigint")).alias("top_balance"),
-                    safe_ratio(F.coalesce("top_balance", F.lit(0)), "total_balance").alias("top_share")))
+    cut = F.broadcast(stats.select(F.col("report_date").alias("_d"), "_floor", "top_users"))
+    candidates = (daily.join(cut, daily["report_date"] == cut["_d"])
+                  .filter(F.col("tbalance") >= F.col("_floor")))
+    w = Window.partitionBy("report_date").orderBy(F.col("tbalance").desc(), F.col("user_id").asc())
+    top = (candidates.withColumn("_pos", F.row_number().over(w))
+           .groupBy("report_date")
+           .agg(F.sum(F.when(F.col("_pos") <= F.col("top_users"), F.col("tbalance"))).alias("top_balance"),
+                F.count(F.lit(1)).alias("_candidates")))
+    joined = stats.join(top, "report_date", "left")
+    enough = F.coalesce(F.col("_candidates"), F.lit(0)) >= F.col("top_users")
+    top_balance = F.when(enough, F.coalesce("top_balance", F.lit(0).cast("bigint"))).otherwise(
+        F.raise_error(F.lit("balance_concentration: fewer candidates than top users")).cast("bigint"))
+    return (joined.select("report_date", "users", "total_balance", "top_users", top_balance.alias("top_balance"))
+            .withColumn("top_share", safe_ratio("top_balance", "total_balance")))
 
 
 def balance_concentration_sql(top_fraction: float = 0.01) -> str:

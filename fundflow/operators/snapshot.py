@@ -44,14 +44,17 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> N
     """
     updates = updates.select(*TABLE_COLUMNS).withColumn("report_month", month_start("report_date"))
     combined = updates
-    if _exists(spark, table_path):
+    existing = _exists(spark, table_path)
+    if existing:
         months = updates.select("report_month").distinct()
         # One row per month: a bounded table.
         stored = spark.read.parquet(table_path).join(F.broadcast(months), "report_month", "left_semi")
         combined = combined.unionByName(stored.select(*TABLE_COLUMNS, "report_month"))
     merged = (latest_rows(combined.drop("report_month"))
-              .withColumn("report_month", month_start("report_date"))
-              .checkpoint())
+              .withColumn("report_month", month_start("report_date")))
+    if existing:
+        # The merge reads partitions it is about to overwrite: materialise it first.
+        merged = merged.checkpoint()
     (merged.repartitionByRange("report_month", "user_id").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("report_month").parquet(table_path))
 

@@ -38,6 +38,21 @@ def write_daily_fund_flow(spark: SparkSession, data_dir: str, out_dir: str) -> D
     return daily
 
 
+def read_flow_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Parse ``yyyyMMdd purchase redeem`` text lines back into daily totals."""
+    parts = F.split(F.col("value"), " ", -1)
+    return spark.read.text(path).select(
+        parse_date_key(F.get(parts, 0)).alias("report_date"),
+        F.get(parts, 1).cast("bigint").alias("purchase"), F.get(parts, 2).cast("bigint").alias("redeem"))
+
+
+def daily_fund_flow(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Daily fund flow saved as text lines; returns the saved lines parsed back."""
+    path = _out(spark, out_dir, "daily-fund-flow")
+    write_daily_fund_flow(spark, data_dir, path)
+    return read_flow_lines(spark, path)
+
+
 def export_daily_flow_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The daily flow lines as one single text file; returns the file's lines."""
     path = _out(spark, out_dir, "daily-flow-text")
@@ -55,6 +70,20 @@ def write_flow_forecast(spark: SparkSession, data_dir: str, out_dir: str, parts:
     return forecast
 
 
+def read_forecast_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read forecast CSV parts with header back into typed rows."""
+    parts = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    return parts.select(parse_date_key("report_date").alias("report_date"),
+                        *[F.col(c).cast("decimal(38,0)").cast("bigint").alias(c) for c in ("purchase", "redeem")])
+
+
+def flow_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Straight-line forecast saved as CSV with header; returns the saved rows read back."""
+    path = _out(spark, out_dir, "flow-forecast")
+    write_flow_forecast(spark, data_dir, path)
+    return read_forecast_csv(spark, path)
+
+
 def export_forecast_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Forecast parts written with headers, then merged into one headerless, date-ordered file.
 

@@ -51,7 +51,7 @@ def on_time(lateness_days: int, deadline_from: str = "report_date") -> F.Column:
 # ---------------------------------------------------------------- daily flow
 
 def stream_daily_fund_flow(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                           lateness_days: int = 3) -> DataFrame:
+                           lateness_days: int = 3, files_per_batch: int = 1) -> DataFrame:
     """Daily inflow and outflow kept current as ledger rows arrive.
 
     A streaming aggregate keyed by report day holds one state row per day
@@ -60,7 +60,7 @@ def stream_daily_fund_flow(spark: SparkSession, source: str, sink: str, checkpoi
     changed (update mode); the sink keeps every emission by batch id and the
     result takes each day's latest one.
     """
-    rows = valid_rows(read_ledger_stream(spark, source)).withColumn("_on_time", on_time(lateness_days))
+    rows = valid_rows(read_ledger_stream(spark, source, files_per_batch)).withColumn("_on_time", on_time(lateness_days))
     totals = rows.groupBy("report_date").agg(
         F.sum(F.when(F.col("_on_time"), zero_if_null("total_purchase_amt")).otherwise(0)).alias("purchase"),
         F.sum(F.when(F.col("_on_time"), zero_if_null("total_redeem_amt")).otherwise(0)).alias("redeem"),
@@ -89,7 +89,8 @@ def week_start(day: F.Column, origin: str) -> F.Column:
 
 
 def stream_weekly_active_users(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                               origin: str = "2013-07-01", lateness_days: int = 3) -> DataFrame:
+                               origin: str = "2013-07-01", lateness_days: int = 3,
+                               files_per_batch: int = 1) -> DataFrame:
     """Distinct active users per 7-day window, from arriving ledger rows.
 
     A row counts when it is active and arrived before the window's last day
@@ -102,7 +103,7 @@ def stream_weekly_active_users(spark: SparkSession, source: str, sink: str, chec
         counting = rows.filter(on_time(lateness_days, "window_end"))
         write_batch(counting.select("window_start", "window_end", "user_id").distinct(), sink, batch_id)
 
-    run_until_caught_up(read_ledger_stream(spark, source), handle, checkpoint)
+    run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
     pairs = spark.read.parquet(sink).select("window_start", "window_end", "user_id").distinct()
     return pairs.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("active_users"))
 
@@ -110,7 +111,7 @@ def stream_weekly_active_users(spark: SparkSession, source: str, sink: str, chec
 # ---------------------------------------------------------------- sessions
 
 def stream_user_sessions(spark: SparkSession, source: str, sink: str, checkpoint: str,
-                         gap: int = 2, lateness_days: int = 3) -> DataFrame:
+                         gap: int = 2, lateness_days: int = 3, files_per_batch: int = 1) -> DataFrame:
     """Users' activity sessions from arriving active, on-time rows.
 
     Each micro-batch writes per (user, day) flow of its counting rows; the
@@ -122,7 +123,7 @@ def stream_user_sessions(spark: SparkSession, source: str, sink: str, checkpoint
         per_day = counting.groupBy("user_id", "report_date").agg(F.sum(row_flow_zero_nulls()).alias("flow"))
         write_batch(per_day, sink, batch_id)
 
-    run_until_caught_up(read_ledger_stream(spark, source), handle, checkpoint)
+    run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
     days = (spark.read.parquet(sink).groupBy("user_id", "report_date").agg(F.sum("flow").alias("flow"))
             .withColumn("active", F.lit(True)))
     return sessions_from_days(days, gap)
@@ -130,7 +131,8 @@ def stream_user_sessions(spark: SparkSession, source: str, sink: str, checkpoint
 
 # ---------------------------------------------------------------- incremental merge
 
-def ledger_incremental_merge(spark: SparkSession, source: str, table: str, checkpoint: str) -> DataFrame:
+def ledger_incremental_merge(spark: SparkSession, source: str, table: str, checkpoint: str,
+                             files_per_batch: int = 1) -> DataFrame:
     """Merge arriving ledger rows into the latest-row-per-user-and-day table.
 
     Each micro-batch is upserted (greater ``loaded_at`` wins), so a replayed
@@ -139,7 +141,7 @@ def ledger_incremental_merge(spark: SparkSession, source: str, table: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         snapshot.upsert_latest(spark, snapshot.typed_ledger(batch), table)
 
-    run_until_caught_up(read_ledger_stream(spark, source), handle, checkpoint)
+    run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
     return snapshot.read_table(spark, table, snapshot.TABLE_COLUMNS)
 
 
