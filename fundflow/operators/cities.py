@@ -151,8 +151,9 @@ def city_flow_rank(ledger: DataFrame, profile: DataFrame, start: DateLike, end:
     positioned = positions_within_groups(
         totals, ["city"], [F.col("total_flow").desc_nulls_last(), F.col("user_id").asc()])
     ranked = competition_rank(positioned, ["city"], "total_flow")
-    sizes = totals.groupBy("city").agg(F.count(F.lit(1)).alias("city_users"))
-    sizes = sizes.select(F.col("city").alias("_c"), "city_users")
+    # The largest position in a city is its size; one row per city.
+    sizes = (positioned.groupBy("city").agg(F.max("position").cast("bigint").alias("city_users"))
+             .select(F.col("city").alias("_c"), "city_users"))
     return (ranked.join(F.broadcast(sizes), ranked["city"].eqNullSafe(sizes["_c"]), "inner")
             .select("city", "user_id", "total_flow", "position", "rank", "city_users"))
 

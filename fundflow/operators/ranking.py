@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_STATS = 200_000
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    return reduce(lambda a, b: a & b, [left[c].eqNullSafe(right[c]) for c in cols])
-
-
 def positions_within_groups(df: DataFrame, group: list[str], order: list[Column],
                             partitions: int | None = None) -> DataFrame:
     """Add ``position``: the 1-based place of each row within its group under ``order``.
 
+    The result also carries ``_part``, the range partition each row was
+    sorted in, for :func:`competition_rank`; drop it when not needed.
+
     ``order`` must make the order total (end it with a unique key) for the
     positions to be deterministic.  The sorted, indexed rows are checkpointed
     to the shared checkpoint folder so that both uses below read the same
@@ -51,20 +50,25 @@ def positions_within_groups(df: DataFrame, group: list[str], order: list[Column]
         lambda a, b: a & b, [tagged[g].eqNullSafe(stats[f"_s_{g}"]) for g in group], F.lit(True))
     joined = tagged.join(stats, cond, "inner")
     position = (F.col("_before") + (F.col("_idx") - F.col("_first")) + 1).cast("int")
-    return joined.select(*df.columns, position.alias("position"))
+    return joined.select(*df.columns, position.alias("position"), "_part")
 
 
 def competition_rank(positioned: DataFrame, group: list[str], value: str) -> DataFrame:
     """Add ``rank``: 1 + rows of the group with a strictly better value (ties share it).
 
-    Given exact positions ordered by ``value``, the rank of a row is the first
-    position holding its value in its group.  The per-(group, value) minimum
-    is a partial aggregate; joining it back uses null-safe keys so a null
-    value forms one tie group.
+    The rank of a row is the first position holding its value in its group.
+    Each range partition reports the first position of every (group, value)
+    it holds; a tie group can span partitions, so the minimum is taken over
+    the partitions' reports (at most one per partition and tie group).  The
+    result is joined back on (partition, group, value), so no shuffle key
+    covers more rows than one range partition, however large a tie is.
+    Keys compare null-safely, so a null value forms one tie group.
     """
-    firsts = (positioned.groupBy(*group, value).agg(F.min("position").alias("_rank"))
-              .select(*[F.col(c).alias(f"_r_{c}") for c in [*group, value]], "_rank"))
-    cond = reduce(lambda a, b: a & b,
-                  [positioned[c].eqNullSafe(firsts[f"_r_{c}"]) for c in [*group, value]])
+    keys = [*group, value]
+    per_part = positioned.groupBy("_part", *keys).agg(F.min("position").alias("_pmin"))
+    firsts = (per_part.withColumn("_rank", F.min("_pmin").over(Window.partitionBy(*keys)))
+              .select(*[F.col(c).alias(f"_r_{c}") for c in ["_part", *keys]], "_rank"))
+    cond = (positioned["_part"] == firsts["_r__part"]) & reduce(
+        lambda a, b: a & b, [positioned[c].eqNullSafe(firsts[f"_r_{c}"]) for c in keys])
     return (positioned.join(firsts, cond, "inner")
             .select(*positioned.columns, F.col("_rank").cast("int").alias("rank")))

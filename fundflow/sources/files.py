@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.dates import format_date_key, parse_date_key
 from fundflow.functions.numbers import trimmed_long
+from fundflow.sources.lines import bounded_broadcast
+
+# Split tables up to this many rows (file splits) are broadcast.
+MAX_BROADCAST_SPLITS = 200_000
 
 
 def number_lines(text: DataFrame) -> DataFrame:
@@ -31,7 +35,9 @@ def number_lines(text: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    numbered = tagged.join(splits.drop("_n"), ["file_path", "_block"])
+    # One row per file split; broadcast after a size check, else a join whose
+    # keys each cover one split.
+    numbered = tagged.join(bounded_broadcast(splits.drop("_n"), MAX_BROADCAST_SPLITS), ["file_path", "_block"])
     return numbered.select(
         "file_path", (F.col("_before") + F.col("_idx") - F.col("_first") + 1).alias("line_no"),
         F.col("value").alias("line"))

@@ -65,7 +65,7 @@ def test_positions_match_window_numbering(spark):
     rows += [(2, 7, 10_000 + i) for i in range(2000)]        # one hot group with a long tie
     df = spark.createDataFrame(rows, "g int, v long, id long")
     order = [F.col("v").desc_nulls_last(), F.col("id").asc()]
-    got = competition_rank(positions_within_groups(df, ["g"], order, partitions=6), ["g"], "v")
+    got = competition_rank(positions_within_groups(df, ["g"], order, partitions=6), ["g"], "v").drop("_part")
     w = Window.partitionBy("g").orderBy(*order)
     want = df.select("g", "v", "id", F.row_number().over(w).alias("position"),
                      F.rank().over(Window.partitionBy("g").orderBy(order[0])).alias("rank"))
