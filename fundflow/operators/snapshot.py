@@ -1,10 +1,11 @@
 """Persistent ledger tables: the latest row per user and day, and month partitions.
 
-Tables are Parquet folders partitioned by report month, written range-
-partitioned on (month, user) so every task writes one evenly sized slice.  A merge rewrites
-only the months its input touches, using dynamic partition overwrite; the
-merged rows are checkpointed first so the job never reads a partition it is
-overwriting, and a rerun of the same input leaves the table unchanged.
+Tables are Parquet folders written range-partitioned on (partition key,
+user), so every task writes one evenly sized slice.  The latest-row table is
+partitioned by report day: a merge rewrites only the days its input touches
+(late rows reach back weeks, not months), using dynamic partition overwrite.
+The merged rows are checkpointed first so the job never reads a partition it
+is overwriting, and a rerun of the same input leaves the table unchanged.
 """
 
 from __future__ import annotations
@@ -40,23 +41,22 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> N
 
     A stored row is replaced only by a row with a greater ``loaded_at`` (ties
     resolve as in :func:`latest_rows`), so merging in any order, in any batch
-    split, or replaying a batch gives the same table.
+    split, or replaying a batch gives the same table.  Only the report days
+    present in ``updates`` are read and rewritten.
     """
-    updates = updates.select(*TABLE_COLUMNS).withColumn("report_month", month_start("report_date"))
-    combined = updates
+    combined = updates.select(*TABLE_COLUMNS)
     existing = _exists(spark, table_path)
     if existing:
-        months = updates.select("report_month").distinct()
-        # One row per month: a bounded table.
-        stored = spark.read.parquet(table_path).join(F.broadcast(months), "report_month", "left_semi")
-        combined = combined.unionByName(stored.select(*TABLE_COLUMNS, "report_month"))
-    merged = (latest_rows(combined.drop("report_month"))
-              .withColumn("report_month", month_start("report_date")))
+        days = updates.select("report_date").distinct()
+        # One row per report day: a bounded table.
+        stored = spark.read.parquet(table_path).join(F.broadcast(days), "report_date", "left_semi")
+        combined = combined.unionByName(stored.select(*TABLE_COLUMNS))
+    merged = latest_rows(combined)
     if existing:
         # The merge reads partitions it is about to overwrite: materialise it first.
         merged = merged.checkpoint()
-    (merged.repartitionByRange("report_month", "user_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_month").parquet(table_path))
+    (merged.repartitionByRange("report_date", "user_id").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(table_path))
 
 
 def write_month_partitions(rows: DataFrame, table_path: str, month_col: str = "report_month",
