@@ -114,3 +114,28 @@ def test_mllib_route_agrees_with_aggregates(parity_series):
     a = _forecast_map(forecast.line_forecast(parity_series, "2014-08-31", "2014-09-01", 30, first_index=367))
     b = _forecast_map(forecast.mllib_line_forecast(parity_series, "2014-08-31", "2014-09-01", 30, first_index=367))
     assert a == b
+
+
+def test_rates_forecast_matches_numpy(spark, data_root):
+    from fundflow.plans import forecasts, reports
+    data = f"{data_root}/sf0.01"
+    days = reports.daily_flow_with_yield(spark, data).orderBy("report_date").toPandas()
+    days["day_index"] = np.arange(1, len(days) + 1)
+    train = days[(days.report_date <= D(2014, 8, 31))].dropna(subset=["seven_day_yield", "overnight_rate"])
+    x = np.column_stack([np.ones(len(train)), train.day_index, train.seven_day_yield, train.overnight_rate])
+    got = _forecast_map(forecasts.flow_forecast_with_rates(spark, data))
+    assert len(got) == 30
+    last = days[days.report_date <= D(2014, 8, 31)].iloc[-1]
+    rates = {r.rate_date: r for r in reports.rates_calendar_filled(spark, data).collect()}
+    from fundflow.operators.rates import daily_yield
+    from fundflow.sources.tables import read_yield
+    yields = {r.yield_date: r.mfd_7daily_yield for r in daily_yield(read_yield(spark, data)).collect()}
+    for k, t in enumerate(("purchase", "redeem")):
+        beta, *_ = np.linalg.lstsq(x, train[t].astype(float).values, rcond=None)
+        for h, values in got.items():
+            idx = last.day_index + (h - last.report_date).days
+            feats = [1.0, idx, yields.get(h), rates[h].interest_o_n if h in rates else None]
+            if None in feats:
+                assert values[k] is None
+            else:
+                assert abs(values[k] - np.dot(feats, beta)) <= 0.5 + 1e-6
