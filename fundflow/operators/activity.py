@@ -41,6 +41,27 @@ SELECT count(*) AS active_users FROM (
   GROUP BY user_id HAVING count(DISTINCT report_date) >= 5)"""
 
 
+def city_active_user_count(ledger: DataFrame, profile: DataFrame, start: DateLike, end: DateLike,
+                           min_days: int = 5) -> DataFrame:
+    """Active users (at least ``min_days`` active days in range) per profile city.
+
+    Activity is counted per user first, so the profile join carries one row
+    per active user; a user with profile rows in two cities counts in both,
+    and a null city is a group of its own.
+    """
+    active = (active_days_per_user(ledger, start, end).filter(F.col("active_days") >= min_days)
+              .select("user_id"))
+    cities = profile.select("user_id", "city").distinct()
+    return active.join(cities, "user_id").groupBy("city").agg(F.count(F.lit(1)).alias("active_users"))
+
+
+CITY_ACTIVE_USER_COUNT_SQL = LEDGER_CTE + """, au AS (
+  SELECT user_id FROM active WHERE report_date BETWEEN DATE '2014-08-01' AND DATE '2014-08-31'
+  GROUP BY user_id HAVING count(DISTINCT report_date) >= 5)
+SELECT city, count(*) AS active_users
+FROM au JOIN (SELECT DISTINCT user_id, city FROM user_profile) p USING (user_id) GROUP BY city"""
+
+
 def daily_active_users(ledger: DataFrame) -> DataFrame:
     """Distinct active users per report day."""
     return (active_user_days(ledger).groupBy("report_date")

@@ -61,6 +61,19 @@ def export_daily_flow_text(spark: SparkSession, data_dir: str, out_dir: str | No
     return spark.read.text(path).select(F.col("value").alias("line"))
 
 
+def compact_daily_flow_text(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                            parts: int = 4) -> DataFrame:
+    """Daily flow lines written as several parts, then merged into one file.
+
+    Returns the lines of the merged file; both folders must not exist yet.
+    """
+    root = _out(spark, out_dir, "daily-flow-compacted")
+    daily = flows.daily_totals(read_ledger(spark, data_dir))
+    files.write_text(files.flow_lines(daily).repartition(parts), f"{root}/parts")
+    files.compact_text(spark, f"{root}/parts", f"{root}/merged")
+    return spark.read.text(f"{root}/merged").select(F.col("value").alias("line"))
+
+
 def write_flow_forecast(spark: SparkSession, data_dir: str, out_dir: str, parts: int | None = None,
                         **params) -> DataFrame:
     """The straight-line forecast saved as CSV with header ``report_date,purchase,redeem``."""

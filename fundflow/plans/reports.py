@@ -129,6 +129,12 @@ def active_user_count(spark: SparkSession, data_dir: str, start: str = MONTH_STA
     return activity.active_user_count(read_ledger(spark, data_dir), start, end, min_days)
 
 
+def city_active_user_count(spark: SparkSession, data_dir: str, start: str = MONTH_START, end: str = MONTH_END,
+                           min_days: int = 5) -> DataFrame:
+    return activity.city_active_user_count(read_ledger(spark, data_dir), read_profile(spark, data_dir),
+                                           start, end, min_days)
+
+
 def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.daily_active_users(read_ledger(spark, data_dir))
 

@@ -139,3 +139,16 @@ def test_forecast_compaction_recovers_exponent_values(spark, scratch):
     assert len(parts) == 1
     with open(os.path.join(dst, parts[0])) as fh:
         assert fh.read().splitlines() == ["20140901,320463430,295371657", "20140902,321146140,296189116"]
+
+
+def test_compaction_makes_one_file_with_the_same_lines(spark, scratch):
+    src, dst = os.path.join(scratch, "parts"), os.path.join(scratch, "one")
+    lines = spark.createDataFrame([(f"l{i}",) for i in range(50)], "value string").repartition(5)
+    files.write_text(lines, src)
+    files.compact_text(spark, src, dst)
+    parts = [p for p in os.listdir(dst) if p.startswith("part-")]
+    assert len(parts) == 1
+    with open(os.path.join(dst, parts[0])) as fh:
+        assert sorted(fh.read().splitlines()) == sorted(f"l{i}" for i in range(50))
+    with pytest.raises(Exception):
+        files.compact_text(spark, src, dst)
