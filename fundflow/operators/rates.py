@@ -188,9 +188,10 @@ def flow_rate_correlation(ledger: DataFrame, fund_yield: DataFrame, bank_rates:
     stats = both.groupBy("flow", "driver").agg(
         F.count(F.lit(1)).alias("n"), F.corr("x", "y").alias("_r"),
         F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
-    grid = long.select("flow", "driver").distinct()
+    # Every (flow, driver) pair is reported, even when no day is in range.
+    grid = days.sparkSession.createDataFrame(pairs, "flow string, driver string")
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    return (grid.join(stats, ["flow", "driver"], "left")
+    return (grid.join(F.broadcast(stats), ["flow", "driver"], "left")
             .select("flow", "driver", F.coalesce("n", F.lit(0).cast("bigint")).alias("n"),
                     F.when(ok, F.col("_r")).alias("correlation")))
 

@@ -126,3 +126,14 @@ def test_daily_totals_add_up_and_ignore_partitioning(spark, data_root):
     from pyspark.sql import functions as F
     total = valid_rows(ledger).agg(F.sum(F.coalesce("total_purchase_amt", F.lit(0)))).first()[0]
     assert sum(r[1] for r in a) == total
+
+
+def test_correlation_reports_four_rows_even_without_days(spark, data_root):
+    from fundflow.operators import rates
+    from fundflow.sources.tables import read_ledger, read_rates, read_yield
+    d = f"{data_root}/sf0.01"
+    out = rates.flow_rate_correlation(read_ledger(spark, d), read_yield(spark, d), read_rates(spark, d),
+                                      "2030-01-01", "2030-12-31").collect()
+    assert sorted((r.flow, r.driver, r.n, r.correlation) for r in out) == [
+        ("purchase", "overnight_rate", 0, None), ("purchase", "seven_day_yield", 0, None),
+        ("redeem", "overnight_rate", 0, None), ("redeem", "seven_day_yield", 0, None)]
