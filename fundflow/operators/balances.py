@@ -130,27 +130,43 @@ FROM valid WHERE report_date = DATE '2014-08-31' AND tbalance IS NOT NULL GROUP
 
 def unambiguous_latest(ledger: DataFrame) -> DataFrame:
     """Latest row per (user, valid day), leaving out keys whose latest ``loaded_at``
-    is shared by rows that differ.  Returns user_id, report_date, tbalance, ybalance."""
-    others = [c for c in AMOUNT_FIELDS]
-    per_load = (valid_rows(ledger).filter(F.col("user_id").isNotNull())
-                .groupBy("user_id", "report_date", "loaded_at")
-                .agg(F.count_distinct(F.struct(*others)).alias("_variants"),
-                     F.max(F.struct("tbalance", "ybalance")).alias("_v")))
-    latest = per_load.groupBy("user_id", "report_date").agg(
-        F.max(F.struct("loaded_at", "_variants", "_v")).alias("l"))
-    return (latest.filter(F.col("l._variants") == 1)
-            .select("user_id", "report_date", F.col("l._v.tbalance").alias("tbalance"),
-                    F.col("l._v.ybalance").alias("ybalance")))
+    is shared by rows that differ.  Returns user_id, report_date, tbalance, ybalance.
+
+    One partial aggregate per (user, day) keeps two rows at the latest
+    ``loaded_at``: the greatest in column order, and the smallest (taken as the
+    greatest under a reversed encoding of each column: nulls last, then
+    bitwise-complemented values).  They coincide exactly when every row at
+    the latest ``loaded_at`` is the same.
+    """
+    cols = AMOUNT_FIELDS
+    reversed_cols = [F.struct(F.col(c).isNull().alias("n"), F.bitwise_not(F.col(c)).alias("v")).alias(c)
+                     for c in cols]
+    latest = (valid_rows(ledger).filter(F.col("user_id").isNotNull())
+              .groupBy("user_id", "report_date")
+              .agg(F.max(F.struct("loaded_at", *cols)).alias("hi"),
+                   F.max(F.struct("loaded_at", *reversed_cols)).alias("lo")))
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"hi.{c}").eqNullSafe(F.bitwise_not(F.col(f"lo.{c}.v")))
+    return latest.filter(same).select("user_id", "report_date", F.col("hi.tbalance").alias("tbalance"),
+                                      F.col("hi.ybalance").alias("ybalance"))
 
 
 def continuity_breaks(ledger: DataFrame) -> DataFrame:
-    """(user, day) whose opening balance differs from the previous calendar day's close."""
+    """(user, day) whose opening balance differs from the previous calendar day's close.
+
+    The kept rows hold one row per user and day, so a per-user window (bounded
+    by the calendar, even for the pooled account) finds the previous day's row
+    without a self-join.
+    """
     kept = unambiguous_latest(ledger)
-    prev = kept.select("user_id", F.date_add("report_date", 1).alias("report_date"),
-                       F.col("tbalance").alias("prev_tbalance"))
-    joined = kept.join(prev, ["user_id", "report_date"])
+    w = Window.partitionBy("user_id").orderBy("report_date")
+    prev_date, prev_tb = F.lag("report_date").over(w), F.lag("tbalance").over(w)
+    with_prev = kept.select("user_id", "report_date", "ybalance", prev_date.alias("_prev_date"),
+                            prev_tb.alias("prev_tbalance"))
+    adjacent = F.col("_prev_date") == F.date_sub("report_date", 1)
     broken = ~F.coalesce(F.col("ybalance") == F.col("prev_tbalance"), F.lit(False))
-    return joined.filter(broken).select("user_id", "report_date", "prev_tbalance", "ybalance")
+    return with_prev.filter(adjacent & broken).select("user_id", "report_date", "prev_tbalance", "ybalance")
 
 
 BALANCE_CONTINUITY_BREAKS_SQL = LEDGER_CTE + """, d AS (
