@@ -17,6 +17,7 @@ from fundflow.functions.numbers import safe_ratio, zero_if_null
 from fundflow.operators.ledger import (
     LATEST_CTE, LEDGER_CTE, DateLike, is_active, latest_per_user_day, valid_rows,
 )
+from fundflow.operators.ranking import positions_within_groups
 from fundflow.sources.schema import AMOUNT_FIELDS
 
 LATEST_SNAPSHOT_SQL = LATEST_CTE + """
@@ -67,8 +68,12 @@ def balance_concentration(ledger: DataFrame, top_fraction: float = 0.01, accurac
     quantile summary has a rank error of at most users / ``accuracy``, and the
     floor sits three such errors lower, so at least k rows of every day are at
     or above it while only about ``top_fraction`` of the day's rows are.  The
-    exact top k is then taken among those candidates.  The plan checks the
-    candidate count per day and fails rather than return a wrong sum.
+    candidates then get exact positions from a range-partitioned sort
+    (:func:`positions_within_groups`), so even a day holding a third of all
+    rows is spread over many tasks.  Every day with a balance has a candidate
+    (its largest balance is at or above the floor), so the report is built
+    from the candidates alone and the ledger is read once.  The plan checks
+    the candidate count per day and fails rather than return a wrong sum.
     """
     daily = latest_per_user_day(ledger).filter(F.col("tbalance").isNotNull()).select(
         "report_date", "user_id", "tbalance")
@@ -77,20 +82,25 @@ def balance_concentration(ledger: DataFrame, top_fraction: float = 0.01, accurac
         F.count(F.lit(1)).alias("users"), F.sum("tbalance").alias("total_balance"),
         F.percentile_approx("tbalance", q, accuracy).alias("_floor"))
     stats = stats.withColumn("top_users", F.ceil(F.col("users") * F.lit(top_fraction)).cast("bigint"))
-    # One row per day: a bounded table.
-    cut = F.broadcast(stats.select(F.col("report_date").alias("_d"), "_floor", "top_users"))
+    # One row per valid calendar day (at most 10,000 years of days, a few
+    # hundred in practice): a bounded table, broadcast inside the same plan so
+    # the per-(user, day) shuffle below it is shared with the candidates.
+    cut = F.broadcast(stats.select(F.col("report_date").alias("_d"), "users", "total_balance",
+                                   "_floor", "top_users"))
     candidates = (daily.join(cut, daily["report_date"] == cut["_d"])
-                  .filter(F.col("tbalance") >= F.col("_floor")))
-    w = Window.partitionBy("report_date").orderBy(F.col("tbalance").desc(), F.col("user_id").asc())
-    top = (candidates.withColumn("_pos", F.row_number().over(w))
-           .groupBy("report_date")
-           .agg(F.sum(F.when(F.col("_pos") <= F.col("top_users"), F.col("tbalance"))).alias("top_balance"),
-                F.count(F.lit(1)).alias("_candidates")))
-    joined = stats.join(top, "report_date", "left")
-    enough = F.coalesce(F.col("_candidates"), F.lit(0)) >= F.col("top_users")
+                  .filter(F.col("tbalance") >= F.col("_floor"))
+                  .select("report_date", "user_id", "tbalance", "users", "total_balance", "top_users"))
+    positioned = positions_within_groups(
+        candidates, ["report_date"], [F.col("tbalance").desc(), F.col("user_id").asc()])
+    top = positioned.groupBy("report_date").agg(
+        F.first("users").alias("users"), F.first("total_balance").alias("total_balance"),
+        F.first("top_users").alias("top_users"),
+        F.sum(F.when(F.col("position") <= F.col("top_users"), F.col("tbalance"))).alias("top_balance"),
+        F.count(F.lit(1)).alias("_candidates"))
+    enough = F.col("_candidates") >= F.col("top_users")
     top_balance = F.when(enough, F.coalesce("top_balance", F.lit(0).cast("bigint"))).otherwise(
         F.raise_error(F.lit("balance_concentration: fewer candidates than top users")).cast("bigint"))
-    return (joined.select("report_date", "users", "total_balance", "top_users", top_balance.alias("top_balance"))
+    return (top.select("report_date", "users", "total_balance", "top_users", top_balance.alias("top_balance"))
             .withColumn("top_share", safe_ratio("top_balance", "total_balance")))
 
 
