@@ -52,11 +52,18 @@ def city_avg_balance(ledger: DataFrame, profile: DataFrame, on: DateLike) -> Dat
 
 
 # The same average as Spark SQL text: the ledger and profile are bound as
-# views for the statement and the day is a named parameter.
+# views for the statement and the day is a named parameter.  Balances are
+# summed per user before the join, so the pooled account's many rows reach
+# the join as one row; the average over (row, profile row) pairs is the sum
+# of those per-user sums over the sum of their counts.
 CITY_AVG_BALANCE_STATEMENT = """
-SELECT p.city, AVG(b.tbalance) AS avg_balance
-FROM {balance} b JOIN {profile} p ON b.user_id = p.user_id
-WHERE b.report_date = :on
+WITH per_user AS (
+  SELECT user_id, SUM(tbalance) AS tb_sum, COUNT(tbalance) AS tb_n
+  FROM {balance}
+  WHERE report_date = :on
+  GROUP BY user_id)
+SELECT p.city, TRY_DIVIDE(CAST(SUM(b.tb_sum) AS DOUBLE), SUM(b.tb_n)) AS avg_balance
+FROM per_user b JOIN {profile} p ON b.user_id = p.user_id
 GROUP BY p.city
 ORDER BY avg_balance DESC NULLS LAST, p.city ASC NULLS LAST"""
 
