@@ -19,6 +19,10 @@ from fundflow.functions.numbers import row_flow, row_flow_zero_nulls, safe_ratio
 from fundflow.functions.text import normalize_sign
 from fundflow.operators.ledger import LATEST_CTE, LEDGER_CTE, DateLike, valid_rows
 from fundflow.operators.ranking import competition_rank, positions_within_groups
+from fundflow.sources.lines import bounded_broadcast
+
+# A per-city table is broadcast only below this many rows.
+MAX_BROADCAST_GROUPS = 200_000
 
 # DuckDB fragment: profile pairs of valid ledger rows.
 PAIRS_CTE = LEDGER_CTE + """, pairs AS (
@@ -158,10 +162,12 @@ def city_flow_rank(ledger: DataFrame, profile: DataFrame, start: DateLike, end:
     positioned = positions_within_groups(
         totals, ["city"], [F.col("total_flow").desc_nulls_last(), F.col("user_id").asc()])
     ranked = competition_rank(positioned, ["city"], "total_flow")
-    # The largest position in a city is its size; one row per city.
+    # The largest position in a city is its size; one row per city, broadcast
+    # after a row-count check so the ranked rows are not shuffled by city.
     sizes = (positioned.groupBy("city").agg(F.max("position").cast("bigint").alias("city_users"))
              .select(F.col("city").alias("_c"), "city_users"))
-    return (ranked.join(F.broadcast(sizes), ranked["city"].eqNullSafe(sizes["_c"]), "inner")
+    sizes = bounded_broadcast(sizes, MAX_BROADCAST_GROUPS)
+    return (ranked.join(sizes, ranked["city"].eqNullSafe(sizes["_c"]), "inner")
             .select("city", "user_id", "total_flow", "position", "rank", "city_users"))
 
 
