@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundflow.functions.dates import to_date
 from fundflow.operators import cities, flows, forecast, rates
 from fundflow.sources.tables import read_ledger, read_profile, read_rates, read_yield
 
-# The reference forecast setting: train through August 2014, forecast September.
+# The published forecast setting: train through August 2014, forecast September.
 TRAIN_END, HORIZON_START, HORIZON_DAYS = "2014-08-31", "2014-09-01", 30
 
 
@@ -62,6 +65,11 @@ def flow_forecast_weekday(spark: SparkSession, data_dir: str, train_end: str = T
 def flow_forecast_with_rates(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END,
                              horizon_start: str = HORIZON_START, days: int = HORIZON_DAYS) -> DataFrame:
     """Least squares on the day index, the fund's seven-day yield and the overnight rate."""
+    return _rates_forecast(spark, data_dir, _indexed(spark, data_dir), train_end, horizon_start, days)
+
+
+def _rates_forecast(spark: SparkSession, data_dir: str, indexed: DataFrame, train_end: str,
+                    horizon_start: str, days: int) -> DataFrame:
     fund_yield, bank_rates = read_yield(spark, data_dir), read_rates(spark, data_dir)
     yields = rates.bounded_broadcast(rates.daily_yield(fund_yield)).select(
         F.col("yield_date").alias("report_date"), F.col("mfd_7daily_yield").alias("seven_day_yield"))
@@ -69,7 +77,6 @@ def flow_forecast_with_rates(spark: SparkSession, data_dir: str, train_end: str
     def features(df: DataFrame) -> DataFrame:
         return rates.with_latest_rate(df.join(yields, "report_date", "left"), bank_rates)
 
-    indexed = _indexed(spark, data_dir)
     training = forecast.training_days(indexed, None, train_end)
     last = training.agg(F.max("report_date").alias("last_date"), F.max("day_index").alias("last_index"))
     horizon = (forecast.horizon_dates(spark, horizon_start, days).crossJoin(F.broadcast(last))
@@ -77,6 +84,31 @@ def flow_forecast_with_rates(spark: SparkSession, data_dir: str, train_end: str
     return forecast.rates_forecast(features(indexed), features(horizon), train_end)
 
 
+def forecast_variant_scores(spark: SparkSession, data_dir: str, cutoff: str = "2014-07-31", days: int = 31,
+                            recent_start: str = "2014-02-01") -> DataFrame:
+    """Hold out the ``days`` days after ``cutoff`` and score every forecast variant on them.
+
+    Each variant is refitted on the days up to the cut-off: the straight
+    line on all days (``line``), on days from ``recent_start`` (``recent``),
+    with weekday offsets (``weekday``) and with the yield and overnight rate
+    (``rates``).  Their forecasts for the held-out days are compared with the
+    actual totals (:func:`forecast.score_forecasts`), which shows which
+    variant to publish before the real horizon can be scored.  The daily
+    series is checkpointed once, so the ledger is read a single time for all
+    four fits.
+    """
+    daily = flows.daily_totals(read_ledger(spark, data_dir)).checkpoint()
+    indexed = flows.indexed_series(daily)
+    start = (to_date(cutoff) + dt.timedelta(days=1)).isoformat()
+    variants = {
+        "line": forecast.line_forecast(indexed, cutoff, start, days),
+        "recent": forecast.line_forecast(indexed, cutoff, start, days, train_start=recent_start),
+        "weekday": forecast.weekday_forecast(indexed, cutoff, start, days),
+        "rates": _rates_forecast(spark, data_dir, indexed, cutoff, start, days),
+    }
+    return forecast.score_forecasts(variants, daily)
+
+
 def forecast_backtest(spark: SparkSession, data_dir: str,
                       cutoffs: tuple[str, ...] = ("2014-04-30", "2014-05-31", "2014-06-30", "2014-07-31"),
                       days: int = HORIZON_DAYS) -> DataFrame:

@@ -139,3 +139,64 @@ def test_rates_forecast_matches_numpy(spark, data_root):
                 assert values[k] is None
             else:
                 assert abs(values[k] - np.dot(feats, beta)) <= 0.5 + 1e-6
+
+
+def test_score_forecasts_rules(spark):
+    daily = spark.createDataFrame(
+        [(D(2014, 9, 1), 100, 50), (D(2014, 9, 2), 0, 40), (D(2014, 9, 3), 200, 10)],
+        "report_date date, purchase bigint, redeem bigint")
+    # 2014-09-04 has no actual row; the redeem forecast of 2014-09-03 is missing.
+    fc = spark.createDataFrame(
+        [(D(2014, 9, 1), 110, 45), (D(2014, 9, 2), 5, 40), (D(2014, 9, 3), -20, None), (D(2014, 9, 4), 1, 1)],
+        "report_date date, purchase bigint, redeem bigint")
+    got = {(r.variant, r.target): r for r in forecast.score_forecasts({"a": fc}, daily).collect()}
+    p, r = got[("a", "purchase")], got[("a", "redeem")]
+    assert p.days == 3 and p.mae == pytest.approx((10 + 5 + 220) / 3)
+    assert p.mape == pytest.approx((10 / 100 + 220 / 200) / 2)
+    assert p.bias == pytest.approx((10 + 5 - 220) / 3)
+    assert r.days == 2 and r.mae == pytest.approx(2.5) and r.mape == pytest.approx((5 / 50) / 2)
+    assert r.bias == pytest.approx(-2.5)
+
+
+def _round_half_away(x):
+    return int(np.sign(x) * np.floor(abs(x) + 0.5))
+
+
+def test_variant_scores_match_brute_force(spark, data_root):
+    from fundflow.operators.flows import DAILY_FUND_FLOW_SQL
+    from fundflow.plans import forecasts
+    from tests.oracle import duck
+    data = f"{data_root}/sf0.01"
+    got = {(r.variant, r.target): r for r in forecasts.forecast_variant_scores(spark, data).collect()}
+    days = duck(data).sql(DAILY_FUND_FLOW_SQL + " ORDER BY report_date").df()
+    days["report_date"] = [d.date() if hasattr(d, "date") else d for d in days.report_date]
+    days["day_index"] = np.arange(1, len(days) + 1)
+    cutoff = D(2014, 7, 31)
+    train = days[days.report_date <= cutoff]
+    held = days[(days.report_date > cutoff) & (days.report_date <= D(2014, 8, 31))]
+    last = train.iloc[-1]
+
+    def design(frame, weekday):
+        cols = [np.ones(len(frame)), frame.day_index.astype(float)]
+        if weekday:
+            cols += [np.array([1.0 * (d.isoweekday() == w) for d in frame.report_date]) for w in range(2, 8)]
+        return np.column_stack(cols)
+
+    fits = {"line": (train, False), "recent": (train[train.report_date >= D(2014, 2, 1)], False),
+            "weekday": (train, True)}
+    h = held.copy()
+    h["day_index"] = [last.day_index + (d - last.report_date).days for d in h.report_date]
+    for variant, (frame, weekday) in fits.items():
+        for t in ("purchase", "redeem"):
+            beta, *_ = np.linalg.lstsq(design(frame, weekday), frame[t].astype(float).values, rcond=None)
+            fc = [_round_half_away(v) for v in design(h, weekday) @ beta]
+            err = np.array(fc, dtype=float) - h[t].astype(float).values
+            row = got[(variant, t)]
+            assert row.days == len(h)
+            assert row.mae == pytest.approx(np.abs(err).mean(), rel=1e-6)
+            assert row.bias == pytest.approx(err.mean(), rel=1e-6, abs=1e-6)
+    rates_fc = _forecast_map(forecasts.flow_forecast_with_rates(spark, data, "2014-07-31", "2014-08-01", 31))
+    for k, t in enumerate(("purchase", "redeem")):
+        errs = [abs(rates_fc[d][k] - a) for d, a in zip(held.report_date, held[t]) if rates_fc[d][k] is not None]
+        assert got[("rates", t)].days == len(errs)
+        assert got[("rates", t)].mae == pytest.approx(sum(errs) / len(errs), rel=1e-9)
