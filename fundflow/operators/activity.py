@@ -159,6 +159,50 @@ SELECT user_id, min(report_date) AS first_seen, max(report_date) AS last_seen,
 FROM valid GROUP BY user_id"""
 
 
+def daily_new_users(ledger: DataFrame) -> DataFrame:
+    """User growth: per valid ledger day, users seen and buying for the first time.
+
+    ``new_users`` counts users whose first valid ledger day it is,
+    ``first_purchasers`` users whose first direct purchase falls on it, and
+    ``total_users`` is the running count of users seen so far.  Each user is
+    reduced to one row of first days before anything is grouped by day, so
+    the day aggregates carry one row per user; every ledger day appears, with
+    0 on days that brought nobody new.  The running total is a window over
+    the daily series (one row per day).
+    """
+    valid = valid_rows(ledger)
+    firsts = valid.groupBy("user_id").agg(
+        F.min("report_date").alias("first_seen"),
+        F.min(F.when(F.col("direct_purchase_amt") > 0, F.col("report_date"))).alias("first_purchase"))
+    events = firsts.select(F.inline(F.array(
+        F.struct(F.col("first_seen").alias("report_date"), F.lit(1).alias("_new"), F.lit(0).alias("_buy")),
+        F.struct(F.col("first_purchase").alias("report_date"), F.lit(0).alias("_new"), F.lit(1).alias("_buy")))))
+    per_day = (events.filter(F.col("report_date").isNotNull()).groupBy("report_date")
+               .agg(F.sum("_new").cast("bigint").alias("new_users"),
+                    F.sum("_buy").cast("bigint").alias("first_purchasers")))
+    days = valid.select("report_date").distinct()
+    zero = F.lit(0).cast("bigint")
+    series = days.join(per_day, "report_date", "left").select(
+        "report_date", F.coalesce("new_users", zero).alias("new_users"),
+        F.coalesce("first_purchasers", zero).alias("first_purchasers"))
+    running = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
+    return series.withColumn("total_users", F.sum("new_users").over(running))
+
+
+DAILY_NEW_USERS_SQL = LEDGER_CTE + """, f AS (
+  SELECT user_id, min(report_date) AS first_seen,
+         min(report_date) FILTER (WHERE direct_purchase_amt > 0) AS first_purchase
+  FROM valid GROUP BY user_id),
+d AS (
+  SELECT v.report_date,
+    (SELECT count(*) FROM f WHERE f.first_seen = v.report_date) AS new_users,
+    (SELECT count(*) FROM f WHERE f.first_purchase = v.report_date) AS first_purchasers
+  FROM (SELECT DISTINCT report_date FROM valid) v)
+SELECT report_date, new_users, first_purchasers,
+       CAST(sum(new_users) OVER (ORDER BY report_date) AS BIGINT) AS total_users
+FROM d"""
+
+
 def cohort_retention(ledger: DataFrame) -> DataFrame:
     """Users by month of first direct purchase, and how many are active each later month.
 

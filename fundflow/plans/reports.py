@@ -151,6 +151,10 @@ def user_first_last_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.first_last_activity(read_ledger(spark, data_dir))
 
 
+def daily_new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.daily_new_users(read_ledger(spark, data_dir))
+
+
 def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.cohort_retention(read_ledger(spark, data_dir))
 

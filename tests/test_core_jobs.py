@@ -137,3 +137,16 @@ def test_correlation_reports_four_rows_even_without_days(spark, data_root):
     assert sorted((r.flow, r.driver, r.n, r.correlation) for r in out) == [
         ("purchase", "overnight_rate", 0, None), ("purchase", "seven_day_yield", 0, None),
         ("redeem", "overnight_rate", 0, None), ("redeem", "seven_day_yield", 0, None)]
+
+
+def test_daily_new_users_counts_first_days(spark):
+    rows = [
+        _r(1, "20140230", p=5, d=5),            # invalid day: never a first day
+        _r(1, "20140301", tb=10), _r(1, "20140301", tb=10), _r(1, "20140303", p=5, d=5),
+        _r(2, "20140301", p=3), _r(2, "20140302", p=3),   # credited yield only: never buys
+        _r(3, "20140303", p=9, d=9), _r(3, "20140303", p=9, d=9),
+        _r(4, "20140302"),
+    ]
+    got = {r.report_date: (r.new_users, r.first_purchasers, r.total_users)
+           for r in activity.daily_new_users(ledger_rows(spark, rows)).collect()}
+    assert got == {D(2014, 3, 1): (2, 0, 2), D(2014, 3, 2): (1, 0, 3), D(2014, 3, 3): (1, 2, 4)}

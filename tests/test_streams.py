@@ -5,7 +5,6 @@ import os
 
 from fundflow.operators import activity, snapshot
 from fundflow.operators.ledger import latest_per_user_day
-from fundflow.sources.schema import LINES_SCHEMA
 from fundflow.streaming import ledger_streams
 from tests.helpers import ledger_rows
 
