@@ -59,6 +59,42 @@ FROM b JOIN (SELECT DISTINCT user_id, city FROM user_profile) p USING (user_id)
 GROUP BY city"""
 
 
+def daily_fund_balance(ledger: DataFrame) -> DataFrame:
+    """The fund's size per day and how it moved.
+
+    From the latest row per (user, valid day): users with a row, the sum of
+    closing balances (``fund_balance``) and of opening balances, purchases,
+    redemptions and credited yield, all with nulls as 0.  ``residual`` is
+    closing minus opening minus purchases plus redemptions, 0 when every
+    kept row obeys the balance identity; ``change`` is the move from the
+    previous day with data (null on the first).  The per-(user, day) latest
+    row and the per-day sums are both partial aggregates; the change is a
+    window over the daily series (one row per day).
+    """
+    z = zero_if_null
+    per_day = latest_per_user_day(ledger).groupBy("report_date").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.sum(z("tbalance")).alias("fund_balance"), F.sum(z("ybalance")).alias("opening_balance"),
+        F.sum(z("total_purchase_amt")).alias("purchase"), F.sum(z("total_redeem_amt")).alias("redeem"),
+        F.sum(z("share_amt")).alias("yield_credited"))
+    residual = F.col("fund_balance") - F.col("opening_balance") - F.col("purchase") + F.col("redeem")
+    change = F.col("fund_balance") - F.lag("fund_balance").over(Window.orderBy("report_date"))
+    return per_day.select("*", residual.alias("residual"), change.alias("change"))
+
+
+DAILY_FUND_BALANCE_SQL = LATEST_CTE + """, d AS (
+  SELECT report_date, count(*) AS users,
+    CAST(sum(coalesce(tbalance, 0)) AS BIGINT) AS fund_balance,
+    CAST(sum(coalesce(ybalance, 0)) AS BIGINT) AS opening_balance,
+    CAST(sum(coalesce(total_purchase_amt, 0)) AS BIGINT) AS purchase,
+    CAST(sum(coalesce(total_redeem_amt, 0)) AS BIGINT) AS redeem,
+    CAST(sum(coalesce(share_amt, 0)) AS BIGINT) AS yield_credited
+  FROM latest GROUP BY report_date)
+SELECT *, fund_balance - opening_balance - purchase + redeem AS residual,
+       fund_balance - lag(fund_balance) OVER (ORDER BY report_date) AS change
+FROM d"""
+
+
 def balance_concentration(ledger: DataFrame, top_fraction: float = 0.01, accuracy: int = 10000) -> DataFrame:
     """Per day, the share of all balances held by the top ``top_fraction`` of users.
 

@@ -181,6 +181,10 @@ def city_balance_as_of(spark: SparkSession, data_dir: str, as_of: str = "2014-03
     return balances.city_balance_as_of(read_ledger(spark, data_dir), read_profile(spark, data_dir), as_of)
 
 
+def daily_fund_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return balances.daily_fund_balance(read_ledger(spark, data_dir))
+
+
 def balance_concentration(spark: SparkSession, data_dir: str, top_fraction: float = 0.01) -> DataFrame:
     return balances.balance_concentration(read_ledger(spark, data_dir), top_fraction)
 

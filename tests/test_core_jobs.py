@@ -150,3 +150,25 @@ def test_daily_new_users_counts_first_days(spark):
     got = {r.report_date: (r.new_users, r.first_purchasers, r.total_users)
            for r in activity.daily_new_users(ledger_rows(spark, rows)).collect()}
     assert got == {D(2014, 3, 1): (2, 0, 2), D(2014, 3, 2): (1, 0, 3), D(2014, 3, 3): (1, 2, 4)}
+
+
+def test_daily_fund_balance_uses_latest_rows(spark):
+    from fundflow.operators import balances
+    rows = [
+        {"user_id": 1, "report_date": "20140301", "tbalance": 100, "ybalance": 90, "total_purchase_amt": 12,
+         "share_amt": 2, "total_redeem_amt": 2, "loaded_at": dt.datetime(2014, 3, 2, 6)},
+        # a re-sent correction replaces the row above
+        {"user_id": 1, "report_date": "20140301", "tbalance": 110, "ybalance": 90, "total_purchase_amt": 22,
+         "share_amt": 2, "total_redeem_amt": 2, "loaded_at": dt.datetime(2014, 3, 3, 6)},
+        {"user_id": 2, "report_date": "20140301", "tbalance": None, "ybalance": 5, "total_purchase_amt": None},
+        # breaks the balance identity by 7
+        {"user_id": 1, "report_date": "20140303", "tbalance": 117, "ybalance": 110},
+        {"user_id": 3, "report_date": "2014-03-03", "tbalance": 1000},
+    ]
+    got = {r.report_date: r.asDict() for r in balances.daily_fund_balance(ledger_rows(spark, rows)).collect()}
+    assert set(got) == {D(2014, 3, 1), D(2014, 3, 3)}
+    first, second = got[D(2014, 3, 1)], got[D(2014, 3, 3)]
+    assert (first["users"], first["fund_balance"], first["opening_balance"], first["purchase"],
+            first["redeem"], first["yield_credited"], first["residual"], first["change"]) == (
+        2, 110, 95, 22, 2, 2, -5, None)
+    assert (second["users"], second["fund_balance"], second["residual"], second["change"]) == (1, 117, 7, 7)
