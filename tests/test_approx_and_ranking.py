@@ -1,5 +1,6 @@
 """Approximate answers against exact brute force, and distributed positions against windows."""
 
+import datetime as dt
 import math
 import random
 
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from fundflow.operators import activity, approx, cities, segments
+from fundflow.operators import activity, approx, balances, cities, segments
 from fundflow.operators.ranking import competition_rank, positions_within_groups
 from fundflow.sources.tables import read_ledger, read_profile
+from tests.helpers import ledger_rows
 
 
 @pytest.fixture(scope="module")
@@ -88,3 +90,23 @@ def test_segments_are_stable_and_complete(spark, data_root):
     centres = np.array([x[seg == s].mean(axis=0) for s in range(4)])
     nearest = np.argmin(((x[:, None, :] - centres[None]) ** 2).sum(axis=2), axis=1)
     assert (nearest == seg).mean() >= 0.97
+
+
+def test_concentration_on_a_dominant_day_with_boundary_ties(spark):
+    rng = np.random.default_rng(11)
+    rows = []
+    # 2014-03-01 holds almost every row; balances repeat so the top 1% ends inside a tie.
+    for u in range(1, 2401):
+        rows.append({"user_id": u, "report_date": "20140301", "tbalance": int(rng.integers(0, 60)) * 1000})
+    for u in range(1, 6):
+        rows.append({"user_id": u, "report_date": "20140302", "tbalance": u * 10})
+    rows.append({"user_id": 9, "report_date": "20140303", "tbalance": None})
+    got = {r.report_date: r for r in balances.balance_concentration(
+        ledger_rows(spark, rows).repartition(5)).collect()}
+    for day in ("20140301", "20140302"):
+        values = sorted((r["tbalance"] for r in rows if r["report_date"] == day), reverse=True)
+        k = -(-len(values) // 100)
+        r = got[dt.date(int(day[:4]), int(day[4:6]), int(day[6:]))]
+        assert (r.users, r.total_balance, r.top_users, r.top_balance) == (
+            len(values), sum(values), k, sum(values[:k]))
+    assert set(got) == {dt.date(2014, 3, 1), dt.date(2014, 3, 2)}
