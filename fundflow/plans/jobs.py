@@ -19,8 +19,8 @@ from fundflow.sources import files
 from fundflow.operators.flows import DAILY_CTE
 from fundflow.operators.forecast import FLOW_FORECAST_SQL
 from fundflow.operators.ledger import LEDGER_CTE
-from fundflow.sources.lines import INGEST_SQL_CTE, parse_ledger_lines
-from fundflow.sources.schema import LEDGER_FIELDS
+from fundflow.sources.lines import INGEST_SQL_CTE, classify_ledger_lines, split_classified
+from fundflow.sources.schema import LINES_SCHEMA
 from fundflow.sources.tables import read_ledger, read_lines
 
 
@@ -109,38 +109,46 @@ def export_forecast_csv(spark: SparkSession, data_dir: str, out_dir: str | None
     return lines.select(F.col("line_no").cast("bigint").alias("line_no"), "line")
 
 
-def ingest_ledger_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> tuple[str, str]:
-    """Parse ``ledger_lines`` into a typed ledger table and a quarantine table.
+def ingest_ledger_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> str:
+    """Parse ``ledger_lines`` into one table partitioned by ``status``; returns its path.
 
-    Both are overwritten, so a rerun over the same lines replaces rather than
-    duplicates.  Returns the (ledger, quarantine) table paths.
+    Each line is split and checked once: ``status=accepted`` holds the typed
+    ledger rows, ``status=quarantined`` the rejected lines with their
+    reason.  The table is overwritten, so a rerun over the same lines
+    replaces rather than duplicates.
     """
-    root = _out(spark, out_dir, "ingest")
-    accepted, quarantined = parse_ledger_lines(read_lines(spark, data_dir))
-    accepted.write.mode("overwrite").parquet(f"{root}/ledger")
-    quarantined.write.mode("overwrite").parquet(f"{root}/quarantine")
-    return f"{root}/ledger", f"{root}/quarantine"
+    path = f"{_out(spark, out_dir, 'ingest')}/lines"
+    (classify_ledger_lines(read_lines(spark, data_dir))
+     .write.mode("overwrite").partitionBy("status").parquet(path))
+    return path
+
+
+def read_ingested(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted rows, quarantined lines) of an ingested table; each read prunes to its partition."""
+    schema = classify_ledger_lines(spark.createDataFrame([], LINES_SCHEMA)).schema
+    return split_classified(spark.read.schema(schema).parquet(path))
 
 
 def ingested_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    ledger_path, _ = ingest_ledger_lines(spark, data_dir, out_dir)
-    return spark.read.parquet(ledger_path).select("line_id", *LEDGER_FIELDS)
+    accepted, _ = read_ingested(spark, ingest_ledger_lines(spark, data_dir, out_dir))
+    return accepted
 
 
 def quarantined_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    _, quarantine_path = ingest_ledger_lines(spark, data_dir, out_dir)
-    return spark.read.parquet(quarantine_path).select("line_id", "source_file", "line_no", "line", "reason")
+    _, quarantined = read_ingested(spark, ingest_ledger_lines(spark, data_dir, out_dir))
+    return quarantined
 
 
 def daily_fund_flow_from_lines(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Daily flow straight from the raw lines; rejected lines go to quarantine.
 
-    Writes ``quarantine`` (Parquet) and ``daily`` (text lines) under the
-    output folder and returns the daily totals.
+    The lines are parsed once into the ingested table (``lines``, accepted
+    and quarantined partitions) under the output folder; the daily totals
+    read two amount columns of its accepted partition and are also written
+    as text lines under ``daily``.  Returns the daily totals.
     """
     root = _out(spark, out_dir, "flow-from-lines")
-    accepted, quarantined = parse_ledger_lines(read_lines(spark, data_dir))
-    quarantined.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    accepted, _ = read_ingested(spark, ingest_ledger_lines(spark, data_dir, root))
     daily = flows.sum_by_day(accepted)
     files.write_text(files.flow_lines(daily), f"{root}/daily")
     return daily

@@ -22,6 +22,7 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows."""
     return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
 
+
 MIN_FIELDS = 9
 # Header tables up to this many files are broadcast (a few hundred bytes each).
 MAX_BROADCAST_FILES = 200_000
@@ -61,33 +62,67 @@ def _classified(lines: DataFrame, file_col: str, line_col: str, line_no_col: str
     return parts.withColumn("reason", reason)
 
 
-def _typed_fields(prefix_cols: list[str]) -> list[Column]:
-    cols = [F.col(c) for c in prefix_cols]
-    cols.append(strict_long(F.get(F.col("_f"), 0)).alias("user_id"))
-    cols.append(parse_date_key(F.get(F.col("_f"), 1)).alias("report_date"))
+def _typed_fields() -> list[Column]:
+    cols = [strict_long(F.get(F.col("_f"), 0)).alias("user_id"),
+            parse_date_key(F.get(F.col("_f"), 1)).alias("report_date")]
     for i, name in enumerate(LEDGER_FIELDS[2:], start=2):
         cols.append(strict_long(F.get(F.col("_f"), i)).alias(name))
     return cols
 
 
+ACCEPTED, QUARANTINED = "accepted", "quarantined"
+
+
+def classify_ledger_lines(lines: DataFrame, keys: tuple[str, ...] = ("line_id",),
+                          file_col: str = "source_file", line_col: str = "line",
+                          line_no_col: str = "line_no") -> DataFrame:
+    """Every body line once, with its ``status``: accepted or quarantined.
+
+    ``lines`` has one row per physical line with the file name, the 1-based
+    line number and the text; ``keys`` are carried along.  An accepted line
+    carries the 18 typed ledger columns (report_date as a date); a
+    quarantined one carries the line exactly as stored and the reason.  The
+    text is split and checked in a single pass, so a job writes both
+    outcomes with one write partitioned by ``status`` instead of parsing the
+    lines once per outcome.
+    """
+    classified = _classified(lines, file_col, line_col, line_no_col)
+    ok = F.col("reason").isNull()
+    extra = [F.col(k) for k in keys if k not in (file_col, line_no_col)]
+    return classified.select(
+        *extra, F.col(file_col).alias("source_file"), F.col(line_no_col).alias("line_no"),
+        F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("status"),
+        *[F.when(ok, c).alias(name) for c, name in zip(_typed_fields(), LEDGER_FIELDS)],
+        F.when(~ok, F.col(line_col)).alias("line"), "reason")
+
+
+def split_classified(classified: DataFrame, keys: tuple[str, ...] = ("line_id",)) -> tuple[DataFrame, DataFrame]:
+    """(accepted typed rows, quarantined lines) of classified lines.
+
+    ``keys`` name columns of the classified lines (``source_file`` and
+    ``line_no`` included when wanted).  Accepted rows hold the keys and the
+    ledger columns; quarantined ones the keys, file, line number, stored
+    line and reason.
+    """
+    accepted = classified.filter(F.col("status") == ACCEPTED).select(*keys, *LEDGER_FIELDS)
+    quarantined = classified.filter(F.col("status") == QUARANTINED).select(
+        *[k for k in keys if k not in ("source_file", "line_no")], "source_file", "line_no", "line", "reason")
+    return accepted, quarantined
+
+
 def parse_ledger_lines(lines: DataFrame, keys: tuple[str, ...] = ("line_id",),
                        file_col: str = "source_file", line_col: str = "line",
                        line_no_col: str = "line_no") -> tuple[DataFrame, DataFrame]:
     """Split raw lines into (accepted typed rows, quarantined lines).
 
-    ``lines`` has one row per physical line with the file name, the 1-based
-    line number and the text; ``keys`` are carried to both outputs.  The
-    accepted rows hold the 18 ledger columns with report_date as a date; the
-    quarantine holds the keys, file, line number, the line exactly as stored
-    and the reason.
+    The accepted rows hold ``keys`` and the 18 ledger columns with
+    report_date as a date; the quarantine holds the keys, file, line
+    number, the line exactly as stored and the reason.  Both come from
+    :func:`classify_ledger_lines`; a job that needs both should write that
+    once instead.
     """
-    classified = _classified(lines, file_col, line_col, line_no_col)
-    accepted = classified.filter(F.col("reason").isNull()).select(*_typed_fields(list(keys)))
-    quarantined = classified.filter(F.col("reason").isNotNull()).select(
-        *[F.col(k) for k in keys if k not in (file_col, line_no_col)],
-        F.col(file_col).alias("source_file"), F.col(line_no_col).alias("line_no"),
-        F.col(line_col).alias("line"), "reason")
-    return accepted, quarantined
+    renamed = tuple({file_col: "source_file", line_no_col: "line_no"}.get(k, k) for k in keys)
+    return split_classified(classify_ledger_lines(lines, keys, file_col, line_col, line_no_col), renamed)
 
 
 INGEST_SQL_CTE = """

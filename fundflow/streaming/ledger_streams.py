@@ -13,7 +13,7 @@ from fundflow.operators import snapshot
 from fundflow.operators.activity import sessions_from_days
 from fundflow.operators.ledger import is_active, valid_rows
 from fundflow.sources.files import number_lines
-from fundflow.sources.lines import parse_ledger_lines
+from fundflow.sources.lines import classify_ledger_lines, split_classified
 from fundflow.sources.schema import LEDGER_SCHEMA
 
 
@@ -147,25 +147,28 @@ def ledger_incremental_merge(spark: SparkSession, source: str, table: str, check
 
 # ---------------------------------------------------------------- raw files
 
-def stream_ingest_ledger_files(spark: SparkSession, landing: str, accepted_sink: str, quarantine_sink: str,
-                               checkpoint: str, files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+def stream_ingest_ledger_files(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+                               files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Ingest raw ledger text files as they land, each file exactly once.
 
     Each micro-batch numbers the lines of its files, drops every line equal
-    to its file's first line and empty lines, parses the rest by position and
-    writes accepted rows and quarantined lines (keyed by file name and line
-    number) to their sinks.  The file source's checkpoint remembers which
-    files are done, so a restart skips them.
+    to its file's first line and empty lines, and classifies the rest in one
+    pass; the batch is written once to ``sink``, partitioned by batch id and
+    status (accepted typed rows, quarantined lines keyed by file name and
+    line number).  The file source's checkpoint remembers which files are
+    done, so a restart skips them, and a replayed batch overwrites its own
+    partitions.  Returns (accepted rows, quarantined lines).
     """
     stream = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(landing)
               .select("value", "_metadata"))
+    keys = ("source_file", "line_no")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         numbered = number_lines(batch)
         numbered = numbered.withColumn("source_file", F.element_at(F.split("file_path", "/"), -1))
-        accepted, quarantined = parse_ledger_lines(numbered, keys=("source_file", "line_no"))
-        write_batch(accepted, accepted_sink, batch_id)
-        write_batch(quarantined, quarantine_sink, batch_id)
+        (classify_ledger_lines(numbered, keys=keys).withColumn("batch_id", F.lit(batch_id))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("batch_id", "status").parquet(sink))
 
     run_until_caught_up(stream, handle, checkpoint)
-    return spark.read.parquet(accepted_sink).drop("batch_id"), spark.read.parquet(quarantine_sink).drop("batch_id")
+    return split_classified(spark.read.parquet(sink), keys)

@@ -82,7 +82,7 @@ def test_sessions_stream_matches_batch_sessions(spark, scratch):
 
 
 def test_file_ingest_stream_processes_each_file_once(spark, scratch):
-    landing, acc, quar, cp = (os.path.join(scratch, x) for x in ("landing", "acc", "quar", "cp"))
+    landing, sink, cp = (os.path.join(scratch, x) for x in ("landing", "sink", "cp"))
     os.makedirs(landing)
     header = "user_id,report_date,tBalance,yBalance,total_purchase_amt,direct_purchase_amt,x,y,total_redeem_amt"
 
@@ -91,9 +91,9 @@ def test_file_ingest_stream_processes_each_file_once(spark, scratch):
             fh.write("\n".join([header, *body]) + "\n")
 
     land("f1.csv", ["1,20140801,1,1,1,1,0,0,0", header, "2,20140801,1"])
-    ledger_streams.stream_ingest_ledger_files(spark, landing, acc, quar, cp)
+    ledger_streams.stream_ingest_ledger_files(spark, landing, sink, cp)
     land("f2.csv", ["3,20140802,1,1,1,1,0,0,0", "", "4,20140231,1,1,1,1,0,0,0"])
-    accepted, quarantined = ledger_streams.stream_ingest_ledger_files(spark, landing, acc, quar, cp)
+    accepted, quarantined = ledger_streams.stream_ingest_ledger_files(spark, landing, sink, cp)
     assert sorted((r.source_file, r.line_no, r.user_id) for r in accepted.collect()) == [
         ("f1.csv", 2, 1), ("f2.csv", 2, 3)]
     assert sorted((r.source_file, r.line_no, r.reason) for r in quarantined.collect()) == [
