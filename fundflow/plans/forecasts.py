@@ -15,8 +15,12 @@ from fundflow.sources.tables import read_ledger, read_profile, read_rates, read_
 TRAIN_END, HORIZON_START, HORIZON_DAYS = "2014-08-31", "2014-09-01", 30
 
 
-def _indexed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return flows.indexed_series(flows.daily_totals(read_ledger(spark, data_dir)))
+def _indexed(spark: SparkSession, data_dir: str, materialize: bool = False) -> DataFrame:
+    """The indexed daily series.  ``materialize`` checkpoints the daily totals
+    (one row per day) first, for plans that use the series in more than one
+    job, so the ledger is scanned once."""
+    daily = flows.daily_totals(read_ledger(spark, data_dir))
+    return flows.indexed_series(daily.checkpoint() if materialize else daily)
 
 
 def flow_trend_coefficients(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END,
@@ -59,13 +63,14 @@ def flow_forecast_by_city(spark: SparkSession, data_dir: str, train_end: str = T
 
 def flow_forecast_weekday(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END,
                           horizon_start: str = HORIZON_START, days: int = HORIZON_DAYS) -> DataFrame:
-    return forecast.weekday_forecast(_indexed(spark, data_dir), train_end, horizon_start, days)
+    return forecast.weekday_forecast(_indexed(spark, data_dir, materialize=True), train_end, horizon_start, days)
 
 
 def flow_forecast_with_rates(spark: SparkSession, data_dir: str, train_end: str = TRAIN_END,
                              horizon_start: str = HORIZON_START, days: int = HORIZON_DAYS) -> DataFrame:
     """Least squares on the day index, the fund's seven-day yield and the overnight rate."""
-    return _rates_forecast(spark, data_dir, _indexed(spark, data_dir), train_end, horizon_start, days)
+    return _rates_forecast(spark, data_dir, _indexed(spark, data_dir, materialize=True), train_end,
+                           horizon_start, days)
 
 
 def _rates_forecast(spark: SparkSession, data_dir: str, indexed: DataFrame, train_end: str,
