@@ -140,6 +140,7 @@ def test_correlation_reports_four_rows_even_without_days(spark, data_root):
 
 
 def test_daily_new_users_counts_first_days(spark):
+    # Made-up rows, one with an impossible date.
     rows = [
         _r(1, "20140230", p=5, d=5),            # invalid day: never a first day
         _r(1, "20140301", tb=10), _r(1, "20140301", tb=10), _r(1, "20140303", p=5, d=5),
@@ -154,6 +155,7 @@ def test_daily_new_users_counts_first_days(spark):
 
 def test_daily_fund_balance_uses_latest_rows(spark):
     from fundflow.operators import balances
+    # Made-up deliveries: a correction, nulls, an identity break and a malformed date.
     rows = [
         {"user_id": 1, "report_date": "20140301", "tbalance": 100, "ybalance": 90, "total_purchase_amt": 12,
          "share_amt": 2, "total_redeem_amt": 2, "loaded_at": dt.datetime(2014, 3, 2, 6)},
