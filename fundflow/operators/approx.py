@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import sys
-import math
-
-import pandas as pd
-from pyspark import TaskContext
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.operators.cities import city_user_flow_totals
 from fundflow.operators.ledger import DateLike, active_rows
 
-# The Python code of this module runs on executors; ship it by value so the
-# workers need nothing installed beyond pandas and pyarrow.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def approx_daily_active_users(ledger: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Distinct active users per day, estimated with HyperLogLog++.
@@ -53,55 +43,25 @@ def approx_city_flow_quantiles(ledger: DataFrame, profile: DataFrame, start: Dat
                                        for i, n in enumerate(["p50", "p90", "p99"])]))
 
 
-def _lossy_counts(error: float):
-    """Lossy counting over one partition's user ids, one Arrow batch at a time.
-
-    Keeps, per user, a count ``f`` and the most it may have missed ``d``;
-    entries with f + d <= error * rows-so-far are dropped, so memory stays
-    near (1 / error) * log(error * rows) entries whatever the partition size.
-    Emits the survivors and a row with the partition's total (user_id null).
-    """
-    def run(batches):
-        state = pd.DataFrame({"f": pd.Series(dtype="int64"), "d": pd.Series(dtype="int64")})
-        seen = 0
-        for pdf in batches:
-            counts = pdf["user_id"].value_counts(dropna=False)
-            missed = math.floor(error * seen)
-            merged = state.reindex(state.index.union(counts.index))
-            merged["d"] = merged["d"].fillna(missed)
-            merged["f"] = merged["f"].fillna(0) + counts.reindex(merged.index).fillna(0)
-            seen += len(pdf)
-            state = merged[merged["f"] + merged["d"] > error * seen].astype("int64")
-        part = TaskContext.get().partitionId()
-        out = pd.DataFrame({"part": part, "user_id": state.index.astype("Int64"),
-                            "f": state["f"].values, "d": state["d"].values, "n": seen})
-        total = pd.DataFrame({"part": [part], "user_id": pd.array([None], dtype="Int64"),
-                              "f": [0], "d": [0], "n": [seen]})
-        yield pd.concat([out, total], ignore_index=True)
-    return run
-
-
-def frequent_users(ledger: DataFrame, support: float = 0.01, error: float = 0.001) -> DataFrame:
-    """Users holding more than ``support`` of all rows, with an upper-bound row estimate.
+def frequent_users(ledger: DataFrame, support: float = 0.01) -> DataFrame:
+    """Users holding more than ``support`` of all rows, with their row count.
 
-    Each partition runs lossy counting in bounded memory; the small candidate
-    lists are merged in Spark.  For each user the estimate is the sum of its
-    per-partition upper bounds plus, for partitions where it was dropped,
-    the most it can have had there (``error`` x that partition's rows), so
-    it lies between the true count and true count + ``error`` x total rows.
-    Users whose guaranteed count reaches (support - error) x total rows are
-    returned: every user above ``support`` is, none below support - error.
+    Spark's frequent-items aggregate keeps a counter summary of at most
+    1 / ``support`` entries per task and merges the summaries, so its
+    memory is bounded whatever the ledger size; every user with more than
+    ``support`` of the rows is among its candidates (it may add some that
+    are not).  The candidate list is therefore at most 1 / ``support`` ids,
+    a proven size to broadcast: the ledger is semi-joined to it and the
+    candidates' rows are counted exactly, which drops the false candidates
+    and makes each reported count exact.  Every step runs in the JVM.
     """
-    cands = ledger.select("user_id").mapInPandas(
-        _lossy_counts(error), "part int, user_id long, f long, d long, n long")
-    parts = cands.filter(F.col("user_id").isNull()).select(
-        "part", "n", F.floor(F.col("n") * error).cast("bigint").alias("slack"))
-    totals = parts.agg(F.sum("n").alias("total"), F.sum("slack").alias("all_slack"))
-    present = (cands.filter(F.col("user_id").isNotNull())
-               .join(parts.select("part", "slack"), "part")
-               .groupBy("user_id").agg(F.sum("f").alias("lower"), F.sum(F.col("f") + F.col("d")).alias("upper"),
-                                       F.sum("slack").alias("present_slack")))
-    est = (present.crossJoin(F.broadcast(totals))
-           .withColumn("rows_estimate", F.col("upper") + F.col("all_slack") - F.col("present_slack")))
-    return (est.filter(F.col("lower") >= F.lit(support - error) * F.col("total"))
-            .select("user_id", F.col("rows_estimate").cast("bigint").alias("rows_estimate")))
+    ids = ledger.select("user_id")
+    candidates = (ids.stat.freqItems(["user_id"], support)
+                  .select(F.explode("user_id_freqItems").alias("user_id")))
+    total = ids.agg(F.count(F.lit(1)).alias("_total"))
+    counts = (ids.join(F.broadcast(candidates), "user_id", "left_semi")
+              .groupBy("user_id").agg(F.count(F.lit(1)).alias("rows_estimate")))
+    # ``total`` is one row.
+    return (counts.crossJoin(F.broadcast(total))
+            .filter(F.col("rows_estimate") > F.lit(support) * F.col("_total"))
+            .select("user_id", "rows_estimate"))

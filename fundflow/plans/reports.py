@@ -252,9 +252,8 @@ def approx_city_flow_quantiles(spark: SparkSession, data_dir: str, start: str =
                                              start, end)
 
 
-def frequent_users_approx(spark: SparkSession, data_dir: str, support: float = 0.01,
-                          error: float = 0.001) -> DataFrame:
-    return approx.frequent_users(read_ledger(spark, data_dir), support, error)
+def frequent_users_approx(spark: SparkSession, data_dir: str, support: float = 0.01) -> DataFrame:
+    return approx.frequent_users(read_ledger(spark, data_dir), support)
 
 
 def user_flow_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:

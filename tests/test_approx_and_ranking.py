@@ -51,7 +51,7 @@ def test_approx_quantiles_within_rank_tolerance(spark, data_root, ledger):
 def test_frequent_users_bounds(ledger):
     n = ledger.count()
     exact = {r.user_id: r["count"] for r in ledger.groupBy("user_id").count().collect()}
-    got = {r.user_id: r.rows_estimate for r in approx.frequent_users(ledger.repartition(7), 0.01, 0.001).collect()}
+    got = {r.user_id: r.rows_estimate for r in approx.frequent_users(ledger.repartition(7), 0.01).collect()}
     for user, c in exact.items():
         if c > 0.01 * n:
             assert user in got
@@ -59,6 +59,19 @@ def test_frequent_users_bounds(ledger):
             assert user not in got
     for user, est in got.items():
         assert exact[user] <= est <= exact[user] + 0.001 * n
+    # The candidates are counted exactly.
+    assert got == {u: c for u, c in exact.items() if c > 0.01 * n}
+
+
+def test_frequent_users_with_a_dominant_user(spark):
+    # Made-up ids: user 1 holds a third of the rows, users 2 and 3 sit just
+    # above and just below 1%, the rest are spread thin.
+    ids = [1] * 3000 + [2] * 91 + [3] * 89 + [u for u in range(10, 5830)]
+    random.Random(2).shuffle(ids)
+    df = spark.createDataFrame([(u,) for u in ids], "user_id bigint").repartition(9)
+    got = {r.user_id: r.rows_estimate for r in approx.frequent_users(df, 0.01).collect()}
+    assert len(ids) == 9000
+    assert got == {1: 3000, 2: 91}
 
 
 def test_positions_match_window_numbering(spark):
