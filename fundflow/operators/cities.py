@@ -21,8 +21,10 @@ from fundflow.operators.ledger import LEDGER_CTE, DateLike, valid_rows
 from fundflow.operators.ranking import competition_rank, positions_within_groups
 from fundflow.sources.lines import bounded_broadcast
 
-# A per-city table is broadcast only below this many rows.
+# A per-city table, or the table of distinct raw star signs, is broadcast
+# only below this many rows.
 MAX_BROADCAST_GROUPS = 200_000
+MAX_BROADCAST_SIGNS = 200_000
 
 # DuckDB fragment: profile pairs of valid ledger rows.
 PAIRS_CTE = LEDGER_CTE + """, pairs AS (
@@ -312,8 +314,17 @@ FROM m LEFT JOIN l USING (user_id) GROUP BY city"""
 
 
 def with_sign(profile: DataFrame) -> DataFrame:
-    """The profile with ``constellation`` in canonical form."""
-    return profile.withColumn("constellation", normalize_sign("constellation"))
+    """The profile with ``constellation`` in canonical form.
+
+    Star signs are free text with few distinct spellings, so the Python
+    normalisation runs once per distinct raw value rather than once per
+    profile row: the distinct values are normalised and joined back on a
+    null-safe match, the mapping broadcast after a row-count check.
+    """
+    raw = profile.select(F.col("constellation").alias("_raw")).distinct()
+    mapping = bounded_broadcast(raw.select("_raw", normalize_sign("_raw").alias("_sign")), MAX_BROADCAST_SIGNS)
+    joined = profile.join(mapping, profile["constellation"].eqNullSafe(mapping["_raw"]), "left")
+    return joined.select(*[F.col("_sign").alias(c) if c == "constellation" else profile[c] for c in profile.columns])
 
 
 def constellation_user_counts(profile: DataFrame) -> DataFrame:

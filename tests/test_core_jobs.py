@@ -174,3 +174,14 @@ def test_daily_fund_balance_uses_latest_rows(spark):
             first["redeem"], first["yield_credited"], first["residual"], first["change"]) == (
         2, 110, 95, 22, 2, 2, -5, None)
     assert (second["users"], second["fund_balance"], second["residual"], second["change"]) == (1, 117, 7, 7)
+
+
+def test_star_signs_normalise_case_space_and_full_width(spark):
+    # Made-up profile rows spelling one sign several ways.
+    profile = profile_rows(spark, [
+        (1, 0, 10, "Leo"), (2, 0, 10, " leo "), (3, 1, 10, "ＬＥＯ"), (4, 1, 10, "leo　"),
+        (5, 0, 10, None), (6, 0, 10, ""), (8, 1, 10, "   "), (7, 0, 10, "Virgo"), (7, 0, 20, "LEO"),
+        (1, 0, 10, "leo"),
+    ])
+    got = {r.constellation: r.users for r in cities.constellation_user_counts(profile).collect()}
+    assert got == {"leo": 5, "virgo": 1, None: 3}
