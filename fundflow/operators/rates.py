@@ -43,21 +43,23 @@ def with_latest_rate(series: DataFrame, bank_rates: DataFrame, tenor: str = "int
     """As-of join: each ``report_date`` gets the tenor's latest non-null value on or before it.
 
     Both sides have one row per day, so the as-of match is a single ordered
-    pass over their union, carrying the last published (date, value) forward.
+    pass over their union, carrying the last published (date, value)
+    forward.  The series rows themselves go through that pass, so the
+    series is computed once (joining the matches back to it would compute
+    it, and the ledger scan behind it, a second time).
     """
     published = (rate_days(bank_rates).filter(F.col(tenor).isNotNull())
                  .select(F.col("rate_date").alias("report_date"),
                          F.struct(F.col("rate_date"), F.col(tenor).alias("v")).alias("_rate"),
                          F.lit(0).alias("_side")))
-    keys = series.select("report_date", F.lit(None).cast(published.schema["_rate"].dataType).alias("_rate"),
+    rows = series.select("*", F.lit(None).cast(published.schema["_rate"].dataType).alias("_rate"),
                          F.lit(1).alias("_side"))
     w = Window.orderBy("report_date", "_side").rowsBetween(Window.unboundedPreceding, 0)
-    matched = (published.unionByName(keys)
-               .withColumn("_asof", F.last("_rate", ignorenulls=True).over(w))
-               .filter(F.col("_side") == 1)
-               .select("report_date", F.col("_asof.v").alias("overnight_rate"),
-                       F.col("_asof.rate_date").alias("rate_date")).distinct())
-    return series.join(matched, "report_date", "left")
+    return (rows.unionByName(published, allowMissingColumns=True)
+            .withColumn("_asof", F.last("_rate", ignorenulls=True).over(w))
+            .filter(F.col("_side") == 1)
+            .select(*series.columns, F.col("_asof.v").alias("overnight_rate"),
+                    F.col("_asof.rate_date").alias("rate_date")))
 
 
 def daily_flow_with_yield(ledger: DataFrame, fund_yield: DataFrame, bank_rates: DataFrame) -> DataFrame:
