@@ -206,26 +206,37 @@ FROM d"""
 def cohort_retention(ledger: DataFrame) -> DataFrame:
     """Users by month of first direct purchase, and how many are active each later month.
 
-    The (cohort, month) grid is small (months squared); every month from the
-    cohort to the last ledger month appears, with 0 when nobody was active.
+    Every month from the cohort to the last ledger month appears, with 0
+    when nobody was active.  The ledger is read once: a partial aggregate
+    per (user, month), a per-user window (at most one row per calendar
+    month, even for the pooled account) that gives each row its user's
+    cohort, then one aggregate per (cohort, month).  What remains is small
+    (months squared): each cohort keeps its months' counts in a map with at
+    most one entry per calendar month, and its row for every month up to
+    the last ledger month is filled from that map.
     """
-    valid = valid_rows(ledger)
-    cohorts = (valid.filter(F.col("direct_purchase_amt") > 0).groupBy("user_id")
-               .agg(month_start(F.min("report_date")).alias("cohort")))
-    active_months = (valid.filter(is_active())
-                     .select("user_id", month_start("report_date").alias("month")).distinct())
-    last_month = valid.agg(month_start(F.max("report_date")).alias("last_month"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
-    grid = (sizes.crossJoin(F.broadcast(last_month))
-            .select("cohort", "cohort_users",
-                    F.explode(F.sequence("cohort", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month")))
-    counts = (cohorts.join(active_months, "user_id")
-              .filter(F.col("month") >= F.col("cohort"))
-              .groupBy("cohort", "month").agg(F.count(F.lit(1)).alias("active_users")))
-    return (grid.join(counts, ["cohort", "month"], "left")
-            .select("cohort", "month",
-                    F.months_between("month", "cohort").cast("int").alias("months_since"),
-                    "cohort_users", F.coalesce("active_users", F.lit(0).cast("bigint")).alias("active_users")))
+    per_month = (valid_rows(ledger)
+                 .groupBy("user_id", month_start("report_date").alias("month"))
+                 .agg(F.max(is_active()).alias("active"),
+                      F.max(F.coalesce(F.col("direct_purchase_amt") > 0, F.lit(False))).alias("bought")))
+    cohort = F.min(F.when(F.col("bought"), F.col("month"))).over(Window.partitionBy("user_id"))
+    counts = (per_month.withColumn("cohort", cohort)
+              .groupBy("cohort", "month")
+              .agg(F.count(F.when(F.col("active") & (F.col("month") >= F.col("cohort")), 1)).alias("active_users"),
+                   F.count(F.when(F.col("month") == F.col("cohort"), 1)).alias("joined")))
+    # Users without a purchase keep a null cohort until here, so the last
+    # month is taken over every user's months.
+    counts = counts.withColumn("last_month", F.max("month").over(Window.partitionBy()))
+    per_cohort = (counts.filter(F.col("cohort").isNotNull()).groupBy("cohort")
+                  .agg(F.sum("joined").alias("cohort_users"), F.max("last_month").alias("last_month"),
+                       F.map_from_entries(F.collect_list(F.struct("month", "active_users"))).alias("_by_month")))
+    grid = per_cohort.select(
+        "cohort", "cohort_users", "_by_month",
+        F.explode(F.sequence("cohort", "last_month", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+    return grid.select(
+        "cohort", "month", F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "cohort_users",
+        F.coalesce(F.element_at("_by_month", F.col("month")), F.lit(0).cast("bigint")).alias("active_users"))
 
 
 MONTHLY_COHORT_RETENTION_SQL = LEDGER_CTE + """, c AS (

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fundflow.operators.cities import city_user_flow_totals
@@ -51,17 +51,19 @@ def frequent_users(ledger: DataFrame, support: float = 0.01) -> DataFrame:
     memory is bounded whatever the ledger size; every user with more than
     ``support`` of the rows is among its candidates (it may add some that
     are not).  The candidate list is therefore at most 1 / ``support`` ids,
-    a proven size to broadcast: the ledger is semi-joined to it and the
-    candidates' rows are counted exactly, which drops the false candidates
-    and makes each reported count exact.  Every step runs in the JVM.
+    a proven size to broadcast.  One more pass tags each row with its user
+    if that user is a candidate and counts rows per tag: the candidates'
+    exact counts and, in the untagged group, everyone else, so the total
+    comes from the same pass.  False candidates then drop out at the
+    threshold and each reported count is exact.  Every step runs in the JVM.
     """
     ids = ledger.select("user_id")
     candidates = (ids.stat.freqItems(["user_id"], support)
-                  .select(F.explode("user_id_freqItems").alias("user_id")))
-    total = ids.agg(F.count(F.lit(1)).alias("_total"))
-    counts = (ids.join(F.broadcast(candidates), "user_id", "left_semi")
-              .groupBy("user_id").agg(F.count(F.lit(1)).alias("rows_estimate")))
-    # ``total`` is one row.
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("rows_estimate") > F.lit(support) * F.col("_total"))
+                  .select(F.explode("user_id_freqItems").alias("_cand")))
+    tagged = ids.join(F.broadcast(candidates), F.col("user_id") == F.col("_cand"), "left")
+    per_tag = tagged.groupBy(F.col("_cand").alias("user_id")).agg(F.count(F.lit(1)).alias("rows_estimate"))
+    # At most 1 / support + 1 rows: the total is a window over all of them.
+    total = F.sum("rows_estimate").over(Window.partitionBy())
+    return (per_tag.withColumn("_total", total)
+            .filter(F.col("user_id").isNotNull() & (F.col("rows_estimate") > F.lit(support) * F.col("_total")))
             .select("user_id", "rows_estimate"))

@@ -27,9 +27,14 @@ IDENTITIES = [
 def validation_summary(ledger: DataFrame, late_after_days: int = 2) -> DataFrame:
     """Rows breaking each validity rule; every rule is reported, zero or not.
 
-    Four rules are counted in one aggregate pass.  Exact repeats need a
-    group-by over every column (each group of k identical rows adds k-1).
+    Exact repeats need a group-by over every column (each group of k
+    identical rows adds k-1).  Every other rule is a function of the row's
+    columns, so it is evaluated once per distinct row and weighted by the
+    group's size: one scan and one shuffle give all five counts, and the
+    partial aggregate collapses identical rows in each task before the
+    shuffle.
     """
+    grouped = ledger.groupBy(*LEDGER_SCHEMA.fieldNames()).agg(F.count(F.lit(1)).alias("_k"))
     day = parse_date_key("report_date")
     any_null = F.lit(False)
     any_negative = F.lit(False)
@@ -37,17 +42,19 @@ def validation_summary(ledger: DataFrame, late_after_days: int = 2) -> DataFrame
         any_null = any_null | F.col(c).isNull()
         any_negative = any_negative | F.coalesce(F.col(c) < 0, F.lit(False))
     late = day.isNotNull() & (F.col("loaded_at") > day_start(F.date_add(day, late_after_days)))
-    counts = ledger.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count(F.when(day.isNull(), 1)).alias("bad_date"),
-        F.count(F.when(any_null, 1)).alias("null_amount"),
-        F.count(F.when(any_negative, 1)).alias("negative_amount"),
-        F.count(F.when(late, 1)).alias("late"))
-    repeats = (ledger.groupBy(*LEDGER_SCHEMA.fieldNames()).agg(F.count(F.lit(1)).alias("_k"))
-               .agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("exact_repeat")))
-    both = counts.crossJoin(repeats)
+
+    def rows_where(cond):
+        return F.coalesce(F.sum(F.when(cond, F.col("_k"))), F.lit(0)).cast("bigint")
+
+    counts = grouped.agg(
+        rows_where(F.lit(True)).alias("total_rows"),
+        rows_where(day.isNull()).alias("bad_date"),
+        rows_where(any_null).alias("null_amount"),
+        rows_where(any_negative).alias("negative_amount"),
+        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("exact_repeat"),
+        rows_where(late).alias("late"))
     pairs = ", ".join(f"'{r}', {r}" for r in VALIDATION_RULES)
-    return both.selectExpr(f"stack({len(VALIDATION_RULES)}, {pairs}) AS (rule, violations)", "total_rows")
+    return counts.selectExpr(f"stack({len(VALIDATION_RULES)}, {pairs}) AS (rule, violations)", "total_rows")
 
 
 LEDGER_VALIDATION_SUMMARY_SQL = """
