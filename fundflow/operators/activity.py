@@ -164,29 +164,33 @@ def daily_new_users(ledger: DataFrame) -> DataFrame:
 
     ``new_users`` counts users whose first valid ledger day it is,
     ``first_purchasers`` users whose first direct purchase falls on it, and
-    ``total_users`` is the running count of users seen so far.  Each user is
-    reduced to one row of first days before anything is grouped by day, so
-    the day aggregates carry one row per user; every ledger day appears, with
-    0 on days that brought nobody new.  The running total is a window over
-    the daily series (one row per day).
+    ``total_users`` is the running count of users seen so far; every ledger
+    day appears, with 0 on days that brought nobody new.  One aggregate with
+    two grouping sets reads the ledger once and yields both each user's
+    first days and the list of ledger days (partial aggregates, so the
+    pooled account's rows collapse in each task).  Each of its rows becomes
+    events on days, summed per day; the running total is a window over the
+    daily series (one row per day).
     """
     valid = valid_rows(ledger)
-    firsts = valid.groupBy("user_id").agg(
-        F.min("report_date").alias("first_seen"),
-        F.min(F.when(F.col("direct_purchase_amt") > 0, F.col("report_date"))).alias("first_purchase"))
+    firsts = valid.groupingSets([["user_id"], ["report_date"]], "user_id", "report_date").agg(
+        F.grouping_id().alias("_set"),
+        F.min("report_date").alias("_first_seen"),
+        F.min(F.when(F.col("direct_purchase_amt") > 0, F.col("report_date"))).alias("_first_purchase"))
+    # _set 1: one row per user (report_date aggregated away); 2: one row per day.
+    per_user = F.col("_set") == 1
     events = firsts.select(F.inline(F.array(
-        F.struct(F.col("first_seen").alias("report_date"), F.lit(1).alias("_new"), F.lit(0).alias("_buy")),
-        F.struct(F.col("first_purchase").alias("report_date"), F.lit(0).alias("_new"), F.lit(1).alias("_buy")))))
-    per_day = (events.filter(F.col("report_date").isNotNull()).groupBy("report_date")
+        F.struct(F.when(per_user, F.col("_first_seen")).alias("day"),
+                 F.lit(1).alias("_new"), F.lit(0).alias("_buy")),
+        F.struct(F.when(per_user, F.col("_first_purchase")).alias("day"),
+                 F.lit(0).alias("_new"), F.lit(1).alias("_buy")),
+        F.struct(F.when(~per_user, F.col("report_date")).alias("day"),
+                 F.lit(0).alias("_new"), F.lit(0).alias("_buy")))))
+    per_day = (events.filter(F.col("day").isNotNull()).groupBy(F.col("day").alias("report_date"))
                .agg(F.sum("_new").cast("bigint").alias("new_users"),
                     F.sum("_buy").cast("bigint").alias("first_purchasers")))
-    days = valid.select("report_date").distinct()
-    zero = F.lit(0).cast("bigint")
-    series = days.join(per_day, "report_date", "left").select(
-        "report_date", F.coalesce("new_users", zero).alias("new_users"),
-        F.coalesce("first_purchasers", zero).alias("first_purchasers"))
     running = Window.orderBy("report_date").rowsBetween(Window.unboundedPreceding, 0)
-    return series.withColumn("total_users", F.sum("new_users").over(running))
+    return per_day.withColumn("total_users", F.sum("new_users").over(running))
 
 
 DAILY_NEW_USERS_SQL = LEDGER_CTE + """, f AS (
