@@ -20,7 +20,7 @@ from fundflow.operators.flows import DAILY_CTE
 from fundflow.operators.forecast import FLOW_FORECAST_SQL
 from fundflow.operators.ledger import LEDGER_CTE
 from fundflow.sources.lines import INGEST_SQL_CTE, classify_ledger_lines, split_classified
-from fundflow.sources.schema import LINES_SCHEMA
+from fundflow.sources.schema import INGESTED_SCHEMA
 from fundflow.sources.tables import read_ledger, read_lines
 
 
@@ -125,8 +125,7 @@ def ingest_ledger_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def read_ingested(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """(accepted rows, quarantined lines) of an ingested table; each read prunes to its partition."""
-    schema = classify_ledger_lines(spark.createDataFrame([], LINES_SCHEMA)).schema
-    return split_classified(spark.read.schema(schema).parquet(path))
+    return split_classified(spark.read.schema(INGESTED_SCHEMA).parquet(path))
 
 
 def ingested_ledger(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

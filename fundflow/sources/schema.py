@@ -46,6 +46,15 @@ LINES_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+# Ingested raw lines, one table partitioned by ``status``: accepted lines
+# carry the typed ledger columns, quarantined ones the stored line and why.
+INGESTED_SCHEMA = T.StructType(
+    [T.StructField("line_id", T.LongType()), T.StructField("source_file", T.StringType()),
+     T.StructField("line_no", T.LongType()), T.StructField("status", T.StringType())]
+    + list(TYPED_LEDGER_SCHEMA.fields)
+    + [T.StructField("line", T.StringType()), T.StructField("reason", T.StringType())]
+)
+
 YIELD_SCHEMA = T.StructType([
     T.StructField("mfd_date", T.StringType()),
     T.StructField("mfd_daily_yield", T.DoubleType()),

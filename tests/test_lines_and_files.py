@@ -152,3 +152,10 @@ def test_compaction_makes_one_file_with_the_same_lines(spark, scratch):
         assert sorted(fh.read().splitlines()) == sorted(f"l{i}" for i in range(50))
     with pytest.raises(Exception):
         files.compact_text(spark, src, dst)
+
+
+def test_ingested_table_schema_matches_classified_lines(lines):
+    from fundflow.sources.lines import classify_ledger_lines
+    from fundflow.sources.schema import INGESTED_SCHEMA
+    got = [(f.name, f.dataType) for f in classify_ledger_lines(lines).schema.fields]
+    assert got == [(f.name, f.dataType) for f in INGESTED_SCHEMA.fields]
