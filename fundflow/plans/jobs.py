@@ -114,12 +114,13 @@ def ingest_ledger_lines(spark: SparkSession, data_dir: str, out_dir: str | None
 
     Each line is split and checked once: ``status=accepted`` holds the typed
     ledger rows, ``status=quarantined`` the rejected lines with their
-    reason.  The table is overwritten, so a rerun over the same lines
-    replaces rather than duplicates.
+    reason.  A run replaces only the status partitions it writes, so a
+    rerun over the same lines replaces rather than duplicates.
     """
     path = f"{_out(spark, out_dir, 'ingest')}/lines"
     (classify_ledger_lines(read_lines(spark, data_dir))
-     .write.mode("overwrite").partitionBy("status").parquet(path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("status").parquet(path))
     return path
 
 

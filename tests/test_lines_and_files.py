@@ -159,3 +159,11 @@ def test_ingested_table_schema_matches_classified_lines(lines):
     from fundflow.sources.schema import INGESTED_SCHEMA
     got = [(f.name, f.dataType) for f in classify_ledger_lines(lines).schema.fields]
     assert got == [(f.name, f.dataType) for f in INGESTED_SCHEMA.fields]
+
+
+def test_ingest_rerun_replaces(spark, data_root, scratch):
+    from fundflow.plans import jobs
+    out = f"{scratch}/ingest"
+    first = [df.count() for df in jobs.read_ingested(spark, jobs.ingest_ledger_lines(spark, f"{data_root}/odd", out))]
+    again = [df.count() for df in jobs.read_ingested(spark, jobs.ingest_ledger_lines(spark, f"{data_root}/odd", out))]
+    assert first == again and first[0] > 0
