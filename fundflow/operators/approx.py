@@ -67,3 +67,9 @@ def frequent_users(ledger: DataFrame, support: float = 0.01) -> DataFrame:
     return (per_tag.withColumn("_total", total)
             .filter(F.col("user_id").isNotNull() & (F.col("rows_estimate") > F.lit(support) * F.col("_total")))
             .select("user_id", "rows_estimate"))
+
+
+# The exact answer the approximation returns: every user above 1% of rows.
+FREQUENT_USERS_SQL = """
+SELECT user_id, count(*) AS rows_estimate FROM balance_ledger GROUP BY user_id
+HAVING count(*) > CAST(0.01 AS DOUBLE) * (SELECT count(*) FROM balance_ledger)"""
