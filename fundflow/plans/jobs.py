@@ -18,7 +18,7 @@ from fundflow.session import work_path
 from fundflow.sources import files
 from fundflow.operators.flows import DAILY_CTE
 from fundflow.operators.forecast import FLOW_FORECAST_SQL
-from fundflow.operators.ledger import LEDGER_CTE
+from fundflow.operators.ledger import LEDGER_CTE, rejected_rows
 from fundflow.sources.lines import INGEST_SQL_CTE, classify_ledger_lines, split_classified
 from fundflow.sources.schema import INGESTED_SCHEMA
 from fundflow.sources.tables import read_ledger, read_lines
@@ -168,8 +168,7 @@ def ledger_partitioned_table(spark: SparkSession, data_dir: str, out_dir: str |
     if months:
         typed = typed.filter(F.col("report_month").isin([F.lit(m).cast("date") for m in months]))
     snapshot.write_month_partitions(typed, f"{root}/table")
-    bad = ledger.filter(parse_date_key("report_date").isNull())
-    bad.write.mode("overwrite").parquet(f"{root}/rejected")
+    rejected_rows(ledger).write.mode("overwrite").parquet(f"{root}/rejected")
     return snapshot.read_table(spark, f"{root}/table", [*snapshot.TABLE_COLUMNS, "report_month"])
 
 
