@@ -35,15 +35,18 @@ def segment_users(ledger: DataFrame, k: int = 4, seed: int = 7, max_iter: int =
     """Cluster users into ``k`` segments with k-means on standardised signed-log features.
 
     The per-user feature table is checkpointed to the shared folder before
-    the iterative fit, so every iteration reads it instead of re-running the
-    ledger aggregation, and a lost executor recovers from the checkpoint.
+    anything is fitted, so the scaler's statistics, the scaling and every
+    k-means iteration read it instead of re-running the ledger aggregation
+    (the ledger is read once), and a lost executor recovers from the
+    checkpoint.
     """
     feats = user_features(ledger)
     logged = feats.select("user_id", *SEGMENT_FEATURES,
-                          *[signed_log(F.col(c).cast("double")).alias(f"_l_{c}") for c in SEGMENT_FEATURES])
+                          *[signed_log(F.col(c).cast("double")).alias(f"_l_{c}") for c in SEGMENT_FEATURES]
+                          ).checkpoint()
     assembled = VectorAssembler(inputCols=[f"_l_{c}" for c in SEGMENT_FEATURES], outputCol="_raw").transform(logged)
     scaled = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True) \
-        .fit(assembled).transform(assembled).checkpoint()
+        .fit(assembled).transform(assembled)
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="segment").fit(scaled)
     return model.transform(scaled).select("user_id", F.col("segment").cast("int").alias("segment"),
                                           *SEGMENT_FEATURES)
