@@ -23,10 +23,12 @@ The join is exact, and every step is spread over tasks:
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,6 +37,9 @@ from fundflow.llm.text import (
     ascii_lower, let, row_key, saved, shingle_hashes, small_side, with_copies, words,
 )
 
+# The search runs on executors; ship it by value so they need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Shingle hashes below this are a quarter of all; their frequencies are counted.
 COUNTED_BELOW = -(1 << 63) + (1 << 62)
 # Sets in one slab of a block.

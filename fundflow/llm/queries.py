@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.llm import decontamination, mixing, near_duplicates, quality_rules
+from fundflow.llm import (
+    decontamination, html_text, license_scan, mixing, near_duplicates, quality_rules, token_counts, token_files, toxicity, warc,
+)
+from fundflow.llm.encoding import tokenizer_path
 from fundflow.llm.text import read_documents
 
 
@@ -38,3 +41,38 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of 0.85 over four-word shingles."""
     groups = near_duplicates.near_duplicate_groups(read_documents(spark, data_dir), width=4, percent=85)
     return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page as its WARC record tells, after writing the archives and their index."""
+    records = warc.write_archives(_table(spark, data_dir, "pages"))
+    return warc.read_archives(warc.write_index(records))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from the labels that are not held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    known = _table(spark, data_dir, "labels").filter(~held_out)
+    scored = toxicity.toxicity(read_documents(spark, data_dir), known)
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.5).cast("int").alias("predicted"), F.size("passages").alias("n_passages"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All visible text of each page, laid out in lines."""
+    return html_text.extract_text(_table(spark, data_dir, "pages"), "page_id", "url")
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place and checksum of each document's ids in the token files, read back from them."""
+    return token_files.read_token_files(token_files.write_token_files(read_documents(spark, data_dir), tokenizer_path()))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices in the documents."""
+    return license_scan.find_licenses(read_documents(spark, data_dir))
+
+
+def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens in each line of the documents, counted in the encoding of the whole text."""
+    return token_counts.count_tokens(read_documents(spark, data_dir), tokenizer_path())
