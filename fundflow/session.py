@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -49,6 +50,10 @@ def checkpoint_root(spark: SparkSession, required: bool = True) -> str | None:
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    if not path and required and spark.sparkContext.master.split("[")[0] == "local":
+        # One machine runs everything: a fresh folder of its own will do.
+        path = tempfile.mkdtemp(prefix="run-")
+        spark.sparkContext.setCheckpointDir(path)
     if not path and required:
         raise RuntimeError(
             "no shared work folder: set spark.checkpoint.dir or call "
