@@ -36,6 +36,7 @@ from fundflow.llm.components import connected_components
 from fundflow.llm.text import (
     ascii_lower, let, row_key, saved, shingle_hashes, small_side, with_copies, words,
 )
+from fundflow.operators.ranking import positions_within_groups
 
 # The search runs on executors; ship it by value so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -168,9 +169,8 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
 
 def _search_blocks(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     # A slab holds sets of similar size, so pairs of slabs too far apart in size are left out.
-    slabs = members.withColumn("slab", F.floor((F.row_number().over(
-        Window.partitionBy("block").orderBy("n_shingles", "node")) - 1) / SLAB).cast("int"))
-    slabs = saved(slabs, "slabs")
+    placed = positions_within_groups(members, ["block"], [F.col("n_shingles"), F.col("node")])
+    slabs = saved(placed.withColumn("slab", F.floor((F.col("position") - 1) / SLAB).cast("int")), "slabs")
     spans = slabs.groupBy("block", "slab").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
     low, high = spans.alias("low"), spans.alias("high")
     pairs = (low.join(high, (F.col("low.block") == F.col("high.block")) & (F.col("low.slab") <= F.col("high.slab"))

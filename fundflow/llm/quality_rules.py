@@ -30,13 +30,13 @@ from fundflow.llm.text import let, row_key, saved, shingle_hashes, small_side, w
 
 REPEAT_WINDOW = 5
 SHARES = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.075, 0.05]
-# A rule's metric, and the cutoffs above which it may reject, loosest first.
+# A rule's metric as SQL, and the cutoffs above which it may reject, loosest first.
 RULES = {
-    "symbols_per_word": (F.try_divide("n_symbols", "n_words"), [3.0, 2.0, 1.5, 1.0, *SHARES]),
-    "duplicate_line_share": (F.try_divide("n_dup_lines", "n_lines"), SHARES),
-    "repeated_word_share": (F.try_divide("n_repeat_words", "n_words"), SHARES),
-    "capitals_per_word": (F.try_divide("n_capital_runs", "n_words"), [3.0, 2.0, 1.5, 1.0, *SHARES]),
-    "word_length": (F.try_divide("word_chars", "n_words"), [40.0, 30.0, 25.0, 20.0, 17.0, 15.0, 13.0, 12.0, 11.0, 10.0]),
+    "symbols_per_word": ("try_divide(n_symbols, n_words)", [3.0, 2.0, 1.5, 1.0, *SHARES]),
+    "duplicate_line_share": ("try_divide(n_dup_lines, n_lines)", SHARES),
+    "repeated_word_share": ("try_divide(n_repeat_words, n_words)", SHARES),
+    "capitals_per_word": ("try_divide(n_capital_runs, n_words)", [3.0, 2.0, 1.5, 1.0, *SHARES]),
+    "word_length": ("try_divide(word_chars, n_words)", [40.0, 30.0, 25.0, 20.0, 17.0, 15.0, 13.0, 12.0, 11.0, 10.0]),
 }
 
 
@@ -113,7 +113,7 @@ def select_cutoffs(good: DataFrame, max_false_rejection: float = 0.01, error: fl
     """
     rate = max_false_rejection / len(RULES)
     exceeded = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("step"), F.lit(c).alias("cutoff"),
-                                  (metric > c).alias("over"))
+                                  (F.expr(metric) > c).alias("over"))
                          for rule, (metric, cutoffs) in RULES.items() for i, c in enumerate(cutoffs)])
     tests = (good.select("stratum", F.explode(exceeded).alias("_t")).groupBy("stratum", "_t.rule", "_t.step", "_t.cutoff")
              .agg(F.count(F.lit(1)).alias("n"), F.count_if("_t.over").alias("k")))
@@ -151,7 +151,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words:
     judged = measured.join(small_side(cutoffs), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
     rejected = F.lit(False)
     for rule, (metric, _) in RULES.items():
-        rejected = rejected | F.coalesce(metric > F.col(rule), F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(metric) > F.col(rule), F.lit(False))
     return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).select(*measured.columns, "kept")
 
 
