@@ -27,7 +27,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundflow.llm.text import saved, small_side
+from fundflow.llm.text import let, saved, shingle_hashes, small_side, words
 
 # The scan runs on executors; ship it by value so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -42,15 +42,18 @@ def _forms(word):
     return F.array(F.concat(word, F.lit(" ")), *[F.substring(word, 1, n) for n in STEMS])
 
 
-def learn_scores(texts: DataFrame, prior: float = 50.0, min_documents: int = 5, min_evidence: float = 3.0,
-                 max_forms: int = 200_000) -> tuple[dict[str, float], float]:
+# Score of a token without a form of its own: what ends a passage when toxic words get far apart.
+OTHER = -0.1
+
+
+def learn_scores(texts: DataFrame, prior: float = 50.0, min_documents: int = 5, max_forms: int = 200_000) -> tuple[dict[str, float], float]:
     """Scores of word forms, and the score of any other token.
 
     ``texts`` has ``text`` and ``toxic`` (0 or 1).  A form counts once per
     document.  Forms are kept if they occur in ``min_documents`` documents and
-    their log-odds lie ``min_evidence`` standard errors above zero.  Those are
-    few, as toxic language is; more than ``max_forms`` raise an error rather
-    than be cut.
+    their log-odds lie further above zero, in standard errors, than the highest
+    of as many forms would by chance.  Those are few, as toxic language is; more
+    than ``max_forms`` raise an error rather than be cut.
     """
     found = texts.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(
         F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), 0), _forms)))).alias("form"))
@@ -59,18 +62,20 @@ def learn_scores(texts: DataFrame, prior: float = 50.0, min_documents: int = 5,
     totals = texts.agg(F.sum("toxic").alias("nt"), F.count(F.lit(1)).alias("nd")).first()
     toxic, documents = totals["nt"] or 0, totals["nd"] or 0
     if not toxic or toxic == documents:
-        return {}, -0.01
+        return {}, OTHER
     # Of the prior's documents, as many hold the form as in the whole corpus.
     share = F.col("n") / documents
     in_toxic = (F.col("t") + prior * share) / (toxic + prior)
     in_clean = (F.col("n") - F.col("t") + prior * share) / (documents - toxic + prior)
     score = F.log(in_toxic / in_clean)
     error = F.sqrt(1 / (F.col("t") + prior * share) + 1 / (F.col("n") - F.col("t") + prior * share))
-    forms = counts.select("form", score.alias("score"), (score / error).alias("z")).filter(
-        (F.col("z") >= min_evidence) & (F.col("score") > 0.5)).limit(max_forms + 1).toPandas()
+    counts = saved(counts, "word-forms")
+    chance = math.sqrt(2 * math.log(max(2, counts.count())))
+    forms = (counts.select("form", score.alias("score"), (score / error).alias("z")).filter(F.col("z") >= chance)
+             .limit(max_forms + 1).toPandas())
     if len(forms) > max_forms:
-        raise ValueError(f"more than {max_forms} toxic word forms; raise min_evidence or max_forms")
-    return dict(zip(forms["form"], forms["score"].astype(float))), -0.01
+        raise ValueError(f"more than {max_forms} toxic word forms; raise max_forms")
+    return dict(zip(forms["form"], forms["score"].astype(float))), OTHER
 
 
 def segments(scores: list[tuple[int, float]], other: float) -> list[tuple[int, int, float]]:
@@ -154,15 +159,19 @@ def calibrate(scanned: DataFrame) -> tuple[float, float]:
 
     ``scanned`` holds scanned clean documents.  Their best segment less the
     logarithm of their length over the scale follows a Gumbel distribution;
-    the parameters come from its mean and deviation.
+    its parameters come from the median and the 99th percentile, which single
+    mislabelled documents don't move.
     """
     best = F.coalesce(F.array_max(F.transform("passages", lambda p: p["score"])), F.lit(0.0))
-    row = scanned.filter("n_tokens > 0").agg(F.avg(best).alias("mean"), F.stddev_pop(best).alias("deviation"),
-                                              F.avg(F.log("n_tokens")).alias("length")).first()
-    if row["mean"] is None:
+    row = scanned.filter("n_tokens > 0").agg(F.percentile_approx(best, [0.5, 0.99], 10_000).alias("best"),
+                                              F.percentile_approx(F.log("n_tokens"), 0.5, 10_000).alias("length")).first()
+    if row["best"] is None:
         return 1.0, 0.0
-    scale = math.pi / math.sqrt(6) / max(row["deviation"], 0.25)
-    return scale, scale * row["mean"] - 0.5772156649 - row["length"]
+    middle, high = row["best"]
+    # Quantiles of the standard Gumbel distribution.
+    quantile = lambda q: -math.log(-math.log(q))
+    scale = (quantile(0.99) - quantile(0.5)) / max(high - middle, 1.0)
+    return scale, scale * middle - quantile(0.5) - row["length"]
 
 
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 1e-3) -> DataFrame:
@@ -178,8 +187,10 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 1e-3) -> Dat
     """
     known = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.max("toxic").cast("int").alias("toxic")))
+    # Copies would make any of their words look telling: of texts with the same MinHash one is learned from.
+    sketch = F.array_min(let(words(F.lower("text")), lambda tokens: shingle_hashes(tokens, 5)))
     learning = saved(docs.select("doc_id", "text").join(small_side(saved(known, "toxic-labels")), F.col("doc_id") == F.col("_id"))
-                     .select("text", "toxic"), "toxic-texts")
+                     .select("text", "toxic", sketch.alias("sketch")).dropDuplicates(["toxic", "sketch"]), "toxic-texts")
     scores, other = learn_scores(learning)
     scale, location = calibrate(scan_texts(learning.filter("toxic = 0"), scores, other))
     scanned = scan_texts(docs, scores, other, "doc_id")
