@@ -198,9 +198,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     ``docs`` has ``doc_id`` and ``text``; other columns are not read.  A row's
     set holds its distinct shingles of ``width`` words, or all words as one if
     there are fewer.  Rows link when their sets' Jaccard similarity is at least
-    ``percent`` percent.  Returns ``doc_id``, the content key, ``n_shingles`` and
-    ``component_id``, the smallest ``doc_id`` reachable by links.  A null, empty
-    or blank text has an empty set and links with nothing, also not with its like.
+    ``percent`` percent.  Returns ``doc_id``, the content key, ``n_shingles``,
+    ``component_id``, the smallest ``doc_id`` reachable by links, and ``group``, a
+    number that tells groups apart even if ids repeat.  A null, empty or blank
+    text has an empty set, no group, and links with nothing, also not with its like.
     """
     stored = docs.select("doc_id", *row_key("doc_id", "text"), _shingle_set(width).alias("_set"))
     n = F.size("_set")
@@ -222,11 +223,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     named = groups.join(linked, "first", "left").withColumn("component", F.coalesce("component", "first"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
     named = saved(named.join(least, "component").select(F.col("set_a").alias("_a"), F.col("set_b").alias("_b"), "component_id",
-                                                        F.lit(True).alias("_filled")), "named-sets")
+                                                        F.col("component").alias("group")), "named-sets")
     return (table.join(small_side(named), (F.col("set_a") == F.col("_a")) & (F.col("set_b") == F.col("_b"))
                        & (F.col("n_shingles") > 0), "left")
             .select("doc_id", "key_a", "key_b", F.col("n_shingles").cast("long").alias("n_shingles"),
-                    F.when(F.col("_filled"), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
+                    F.when(F.col("group").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"), "group"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -235,9 +236,9 @@ def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> Data
     Rows without words are groups of one and all stay.
     """
     groups = saved(near_duplicate_groups(docs, width, percent), "near-duplicates")
-    alone = (groups.filter("n_shingles = 0 OR component_id IS NULL").groupBy("key_a", "key_b")
+    alone = (groups.filter("group IS NULL").groupBy("key_a", "key_b")
              .agg(F.count(F.lit(1)).alias("copies")))
-    best = (groups.filter("n_shingles > 0 AND component_id IS NOT NULL").groupBy("component_id")
+    best = (groups.filter("group IS NOT NULL").groupBy("group")
             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "key_a", "key_b")).alias("_best"))
             .select("_best.key_a", "_best.key_b", F.lit(1).alias("copies")))
     rows = groups.groupBy("key_a", "key_b").agg(F.count(F.lit(1)).alias("n_rows"))
