@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DATE_KEY_PATTERN = "^[0-9]{8}$"
+DATE_KEY_PATTERN = r"^[0-9]{8}\z"
 
 
 def as_column(c: Column | str) -> Column:

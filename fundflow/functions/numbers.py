@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fundflow.functions.dates import as_column
 
 # An integer field: optional minus, then ASCII digits only.
-INTEGER_PATTERN = "^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def strict_long(c: Column | str) -> Column:

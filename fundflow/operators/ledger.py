@@ -13,6 +13,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from fundflow.functions.dates import date_key, parse_date_key, to_date
 from fundflow.sources.schema import AMOUNT_FIELDS
@@ -29,8 +30,22 @@ def valid_rows(ledger: DataFrame, start: DateLike | None = None,
     into the Parquet scan so row groups outside the range are skipped (every
     valid key in the range sorts between the two bound keys), then exactly on
     the parsed date.
+
+    A ledger whose ``report_date`` is already a date (a table this library wrote,
+    a CSV file it read) is filtered on that date.  If it is partitioned by
+    ``report_month``, the range also picks the partitions.
     """
     raw = F.col("report_date")
+    if isinstance(ledger.schema["report_date"].dataType, DateType):
+        by_month = "report_month" in ledger.columns
+        rows = ledger.filter(raw.isNotNull())
+        if start is not None:
+            rows = rows.filter(raw >= F.lit(to_date(start)))
+            rows = rows.filter(F.col("report_month") >= F.lit(to_date(start).replace(day=1))) if by_month else rows
+        if end is not None:
+            rows = rows.filter(raw <= F.lit(to_date(end)))
+            rows = rows.filter(F.col("report_month") <= F.lit(to_date(end))) if by_month else rows
+        return rows
     if start is not None:
         ledger = ledger.filter(raw >= date_key(start))
     if end is not None:

@@ -12,12 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from fundflow.functions.dates import month_start
 from fundflow.operators.ledger import latest_rows, valid_rows
-from fundflow.sources.schema import AMOUNT_FIELDS
+from fundflow.sources.schema import AMOUNT_FIELDS, LEDGER_SCHEMA
 
 TABLE_COLUMNS = ["user_id", "report_date", *AMOUNT_FIELDS, "loaded_at"]
+TABLE_SCHEMA = StructType([StructField(f.name, DateType()) if f.name == "report_date" else f for f in LEDGER_SCHEMA]
+                          + [StructField("report_month", DateType())])
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -47,9 +50,9 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> N
     combined = updates.select(*TABLE_COLUMNS)
     existing = _exists(spark, table_path)
     if existing:
-        days = updates.select("report_date").distinct()
-        # One row per report day: a bounded table.
-        stored = spark.read.parquet(table_path).join(F.broadcast(days), "report_date", "left_semi")
+        # At most one value per calendar day; as literals they pick the partitions to read.
+        days = [r[0] for r in updates.select("report_date").distinct().collect()]
+        stored = read_table(spark, table_path, TABLE_COLUMNS).filter(F.col("report_date").isin(days))
         combined = combined.unionByName(stored.select(*TABLE_COLUMNS))
     merged = latest_rows(combined)
     if existing:
@@ -59,17 +62,17 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> N
      .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(table_path))
 
 
-def write_month_partitions(rows: DataFrame, table_path: str, month_col: str = "report_month",
-                           spread_col: str = "user_id") -> None:
+def write_month_partitions(rows: DataFrame, table_path: str, month_col: str = "report_month") -> None:
     """Overwrite only the months present in ``rows`` of a month-partitioned table.
 
-    Rows are range-partitioned on (month, user) first: each task writes one
-    contiguous slice, mostly of a single month, so files are few and evenly
-    sized and no month lands in a single task.
+    Rows are range-partitioned on (month, hash of the row) first: each task
+    writes one slice, mostly of a single month, so files are few and evenly
+    sized, also where one user has most of a month's rows.
     """
-    (rows.repartitionByRange(month_col, spread_col).write.mode("overwrite")
+    (rows.repartitionByRange(F.col(month_col), F.xxhash64(*rows.columns)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(month_col).parquet(table_path))
 
 
 def read_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(table_path).select(*columns)
+    """Columns of a written table; the stated schema also reads one without rows."""
+    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*columns)

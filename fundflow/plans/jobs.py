@@ -185,7 +185,7 @@ def user_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     summary = balances.user_monthly_summary(read_ledger(spark, data_dir))
     snapshot.write_month_partitions(summary, path, month_col="month")
     cols = ["user_id", "month", "purchase", "redeem", "share", "active_days", "closing_date", "closing_balance"]
-    return spark.read.parquet(path).select(*cols)
+    return spark.read.schema(summary.schema).parquet(path).select(*cols)
 
 
 # DuckDB reference SQL for the jobs' results.

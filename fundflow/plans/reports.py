@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundflow.operators import activity, approx, balances, cities, flows, quality, rates, segments
-from fundflow.operators.ledger import latest_per_user_day
 from fundflow.sources.tables import read_ledger, read_profile, read_rates, read_yield
 
 # Default analysis windows: the last month of the ledger for flows and
@@ -168,11 +167,6 @@ def orphan_ledger_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.orphan_ledger_users(read_ledger(spark, data_dir), read_profile(spark, data_dir))
 
 
-def ledger_latest_snapshot_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest row per (user, day) as a lazy view (no table written)."""
-    return latest_per_user_day(read_ledger(spark, data_dir))
-
-
 def user_balance_as_of(spark: SparkSession, data_dir: str, as_of: str = "2014-06-30") -> DataFrame:
     return balances.balance_as_of(read_ledger(spark, data_dir), as_of)
 

@@ -46,10 +46,9 @@ def number_lines(text: DataFrame) -> DataFrame:
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every text file under ``path`` with file name and line number.
 
-    The ledger's text is plain ASCII with ``\\n`` line ends (a trailing ``\\r``
-    before it is consumed as part of the line end).
+    Only ``\\n`` ends a line; a carriage return stays part of it.
     """
-    numbered = number_lines(spark.read.text(path))
+    numbered = number_lines(spark.read.text(path, lineSep="\n"))
     return numbered.select(F.element_at(F.split("file_path", "/"), -1).alias("source_file"),
                            "line_no", "line", "file_path")
 

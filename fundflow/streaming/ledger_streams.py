@@ -159,7 +159,7 @@ def stream_ingest_ledger_files(spark: SparkSession, landing: str, sink: str, che
     done, so a restart skips them, and a replayed batch overwrites its own
     partitions.  Returns (accepted rows, quarantined lines).
     """
-    stream = (spark.readStream.format("text").option("maxFilesPerTrigger", files_per_batch).load(landing)
+    stream = (spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).load(landing)
               .select("value", "_metadata"))
     keys = ("source_file", "line_no")
 

@@ -3,8 +3,12 @@
 import datetime as dt
 import os
 
-from fundflow.operators import snapshot
-from fundflow.operators.ledger import latest_per_user_day
+from fundflow.functions.numbers import strict_long
+from fundflow.operators import activity, cities, flows, snapshot
+from fundflow.operators.ledger import latest_per_user_day, valid_rows
+from fundflow.plans import jobs
+from fundflow.sources.files import load_csv_by_header
+from fundflow.sources.tables import read_ledger, read_profile
 from tests.helpers import ledger_rows
 
 T = dt.datetime
@@ -59,3 +63,37 @@ def test_month_partitions_replace_only_touched_months(spark, scratch):
     snapshot.write_month_partitions(typed.filter("report_month = date'2014-09-01'"), path)
     months = snapshot.read_table(spark, path, ["report_month"]).groupBy("report_month").count().collect()
     assert {(r.report_month, r["count"]) for r in months} == {(dt.date(2014, 8, 1), 3), (dt.date(2014, 9, 1), 2)}
+
+
+def test_analyses_agree_on_raw_typed_and_csv_ledgers(spark, data_root, scratch):
+    data_dir = f"{data_root}/sf0.001"
+    raw, profile = read_ledger(spark, data_dir), read_profile(spark, data_dir)
+    table = jobs.ledger_partitioned_table(spark, data_dir)
+    raw.write.option("header", True).csv(f"{scratch}/csv")
+    text = load_csv_by_header(spark, f"{scratch}/csv")
+    for analysis in (
+        flows.daily_totals,
+        lambda ledger: activity.active_user_count(ledger, "2014-08-01", "2014-08-31", 5),
+        lambda ledger: cities.city_avg_balance(ledger, profile, on="2014-03-01"),
+    ):
+        expected = sorted(analysis(raw).collect(), key=str)
+        assert expected and sorted(analysis(table).collect(), key=str) == expected
+        assert sorted(analysis(text).collect(), key=str) == expected
+
+
+def test_date_ranges_pick_month_partitions(spark, data_root):
+    table = jobs.ledger_partitioned_table(spark, f"{data_root}/sf0.001")
+    plan = valid_rows(table, "2014-08-01", "2014-08-31")._jdf.queryExecution().executedPlan().toString()
+    assert "report_month" in plan.split("PartitionFilters:")[1].split("PushedFilters")[0]
+
+
+def test_tables_from_an_empty_ledger_have_no_rows(spark, data_root, scratch):
+    read_ledger(spark, f"{data_root}/sf0.001").limit(0).write.parquet(f"{scratch}/balance_ledger.parquet")
+    for job in (jobs.ledger_partitioned_table, jobs.ledger_latest_snapshot, jobs.user_monthly_summary):
+        assert job(spark, scratch).count() == 0
+
+
+def test_integers_end_with_their_digits(spark):
+    # Made-up fields with line ends inside.
+    row = spark.createDataFrame([("12", "12\r", "12\n", "-7")], "a string, b string, c string, d string")
+    assert tuple(row.select(*[strict_long(c) for c in row.columns]).first()) == (12, None, None, -7)
