@@ -20,12 +20,6 @@ def strict_long(c: Column | str) -> Column:
     return F.when(c.rlike(INTEGER_PATTERN), c.try_cast("bigint"))
 
 
-def is_strict_long_or_empty(c: Column | str) -> Column:
-    """True when a text field is null, empty or a strict 64-bit integer."""
-    c = as_column(c)
-    return c.isNull() | (c == "") | strict_long(c).isNotNull()
-
-
 def trimmed_long(c: Column | str) -> Column:
     """Integer after trimming surrounding spaces, else null (lenient reader)."""
     return strict_long(F.trim(as_column(c)))

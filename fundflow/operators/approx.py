@@ -7,22 +7,25 @@ from pyspark.sql import functions as F
 
 from fundflow.operators.cities import city_user_flow_totals
 from fundflow.operators.ledger import DateLike, active_rows
+from fundflow.session import checkpoint_root
 
 
 def approx_daily_active_users(ledger: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
     """Distinct active users per day, estimated with HyperLogLog++.
 
     Each task ships one fixed-size sketch per day instead of its distinct
-    (user, day) pairs.  Days whose estimate is below ``exact_below`` are
-    recounted exactly from their own rows only (a semi-join on a one-row-per-
-    day list), so small counts are exact while large ones stay cheap.
+    (user, day) pairs.  Days whose estimate is below ``exact_below`` are then
+    recounted exactly; that reads the ledger again, but only between the first
+    and the last such day, and not at all if there is none.
     """
-    active = active_rows(ledger).select("report_date", "user_id")
-    estimates = active.groupBy("report_date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("estimate"))
-    small_days = estimates.filter(F.col("estimate") < exact_below).select("report_date")
-    # One row per calendar day at most: a bounded broadcast.
-    exact = (active.join(F.broadcast(small_days), "report_date", "left_semi")
+    checkpoint_root(ledger.sparkSession)
+    estimates = active_rows(ledger).groupBy("report_date").agg(
+        F.approx_count_distinct("user_id", rsd).alias("estimate")).checkpoint()
+    # At most one value per calendar day.
+    small_days = [row.report_date for row in estimates.filter(F.col("estimate") < exact_below).collect()]
+    if not small_days:
+        return estimates.select("report_date", F.col("estimate").cast("bigint").alias("active_users_approx"))
+    exact = (active_rows(ledger, min(small_days), max(small_days)).filter(F.col("report_date").isin(small_days))
              .groupBy("report_date").agg(F.count_distinct("user_id").alias("exact")))
     return (estimates.join(exact, "report_date", "left")
             .select("report_date", F.coalesce("exact", "estimate").cast("bigint").alias("active_users_approx")))

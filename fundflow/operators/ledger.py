@@ -58,35 +58,6 @@ def valid_rows(ledger: DataFrame, start: DateLike | None = None,
     return out
 
 
-# Distinct invalid report_date keys are turned into a scan filter only up to
-# this many; past it the rejected rows are found by the date rule alone.
-MAX_FILTER_KEYS = 10_000
-
-
-def rejected_rows(ledger: DataFrame, max_keys: int = MAX_FILTER_KEYS) -> DataFrame:
-    """Rows whose report_date is not a valid ``yyyyMMdd`` date, every column kept.
-
-    Whether a row is rejected depends on its key alone.  The distinct
-    invalid keys are found from the report_date column (a one-column scan
-    and a small aggregate); when there are at most ``max_keys`` of them
-    (checked), the full rows are read with those keys as an ``IN`` filter,
-    which the Parquet reader pushes down to row-group statistics and
-    dictionaries, so only row groups holding an invalid key are read.
-    With more distinct keys the rows are filtered by the rule on a full
-    scan.  Both ways return exactly the rows the rule rejects.
-    """
-    invalid = parse_date_key("report_date").isNull()
-    keys = (ledger.filter(invalid).select("report_date").distinct()
-            .limit(max_keys + 1).collect())
-    if len(keys) > max_keys:
-        return ledger.filter(invalid)
-    values = [r.report_date for r in keys if r.report_date is not None]
-    wanted = F.col("report_date").isin(values) if values else F.lit(False)
-    if any(r.report_date is None for r in keys):
-        wanted = wanted | F.col("report_date").isNull()
-    return ledger.filter(wanted & invalid)
-
-
 def is_active() -> Column:
     """A row is active when the user bought directly or redeemed that day.
 
@@ -121,7 +92,7 @@ def latest_rows(typed: DataFrame) -> DataFrame:
     them in column order wins, so the result is deterministic and the same
     whatever order or batches the rows come in.  ``max`` over a struct is a
     partial aggregate: each task keeps only its latest row per key before
-    the shuffle, so the pooled account's many rows per day cost nothing.
+    the shuffle, which then carries one row per task for a user's many rows of a day.
     """
     latest = F.max(F.struct("loaded_at", *AMOUNT_FIELDS)).alias("latest")
     return (typed.groupBy("user_id", "report_date").agg(latest)

@@ -1,33 +1,30 @@
 """Persistent ledger tables: the latest row per user and day, and month partitions.
 
-Tables are Parquet folders written range-partitioned on (partition key,
-user), so every task writes one evenly sized slice.  The latest-row table is
-partitioned by report day: a merge rewrites only the days its input touches
-(late rows reach back weeks, not months), using dynamic partition overwrite.
-The merged rows are checkpointed first so the job never reads a partition it
-is overwriting, and a rerun of the same input leaves the table unchanged.
+Tables are Parquet folders.  Before a write, rows are rebalanced by partition
+key: Spark splits large partitions and joins small ones by their size, so files
+are few and even, also where one user has most of a month's rows.
+
+The latest-row table never overwrites what it holds.  A merge writes the report
+days that its input touches under a new version, and a day's current rows are
+those of its newest version.  A day appears by one folder rename, so a merge that
+stops half-way leaves every day whole, either old or merged, and running it again
+completes it.  Older versions may be deleted once no reader uses them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
-from fundflow.functions.dates import month_start
+from fundflow.functions.dates import month_start, parse_date_key
 from fundflow.operators.ledger import latest_rows, valid_rows
 from fundflow.sources.schema import AMOUNT_FIELDS, LEDGER_SCHEMA
 
 TABLE_COLUMNS = ["user_id", "report_date", *AMOUNT_FIELDS, "loaded_at"]
-TABLE_SCHEMA = StructType([StructField(f.name, DateType()) if f.name == "report_date" else f for f in LEDGER_SCHEMA]
-                          + [StructField("report_month", DateType())])
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+LATEST_SCHEMA = StructType([StructField(f.name, DateType()) if f.name == "report_date" else f for f in LEDGER_SCHEMA])
+TABLE_SCHEMA = StructType([*LATEST_SCHEMA, StructField("rejected_date", StringType()),
+                           StructField("report_month", DateType())])
 
 
 def typed_ledger(ledger: DataFrame, require_user: bool = True) -> DataFrame:
@@ -39,40 +36,71 @@ def typed_ledger(ledger: DataFrame, require_user: bool = True) -> DataFrame:
     return (rows.select(*TABLE_COLUMNS, month_start("report_date").alias("report_month")))
 
 
+def dated_ledger(ledger: DataFrame) -> DataFrame:
+    """Every row of a raw ledger typed for the month table.
+
+    A row whose day is not a valid ``yyyyMMdd`` date has no report_date and no
+    report_month; ``rejected_date`` keeps what it says.
+    """
+    day = parse_date_key("report_date")
+    return (ledger.withColumns({"rejected_date": F.when(day.isNull(), F.col("report_date")), "report_date": day})
+            .select(*TABLE_COLUMNS, "rejected_date", month_start("report_date").alias("report_month")))
+
+
+def _newest_days(spark: SparkSession, table_path: str) -> tuple[int, dict[str, str]]:
+    """The table's last version, and the folder with the current rows of each report day."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table_path}/version=*/report_date=*")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or []
+    folders = sorted((int(p.getParent().getName().split("=")[1]), p.getName().split("=")[1], p.toString())
+                     for p in (status.getPath() for status in found))
+    return (folders[-1][0] if folders else 0), {day: folder for _, day, folder in folders}
+
+
+def _read_days(spark: SparkSession, table_path: str, folders: list[str]) -> DataFrame:
+    if not folders:
+        return spark.createDataFrame([], LATEST_SCHEMA).select(*TABLE_COLUMNS)
+    return (spark.read.schema(LATEST_SCHEMA).option("basePath", table_path).parquet(*folders)
+            .select(*TABLE_COLUMNS))
+
+
+def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current rows of a latest-row table; later merges do not change what is read."""
+    return _read_days(spark, table_path, list(_newest_days(spark, table_path)[1].values()))
+
+
 def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
     """Merge typed ledger rows into the latest-row table at ``table_path``.
 
     A stored row is replaced only by a row with a greater ``loaded_at`` (ties
     resolve as in :func:`latest_rows`), so merging in any order, in any batch
     split, or replaying a batch gives the same table.  Only the report days
-    present in ``updates`` are read and rewritten.
+    present in ``updates`` are read and written.  One merge may run at a time.
     """
+    version, stored = _newest_days(spark, table_path)
     combined = updates.select(*TABLE_COLUMNS)
-    existing = _exists(spark, table_path)
-    if existing:
-        # At most one value per calendar day; as literals they pick the partitions to read.
-        days = [r[0] for r in updates.select("report_date").distinct().collect()]
-        stored = read_table(spark, table_path, TABLE_COLUMNS).filter(F.col("report_date").isin(days))
-        combined = combined.unionByName(stored.select(*TABLE_COLUMNS))
-    merged = latest_rows(combined)
-    if existing:
-        # The merge reads partitions it is about to overwrite: materialise it first.
-        merged = merged.checkpoint()
-    (merged.repartitionByRange("report_date", "user_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_date").parquet(table_path))
+    if stored:
+        # At most one value per calendar day.
+        touched = [str(row.report_date) for row in updates.select("report_date").distinct().collect()]
+        folders = [stored[day] for day in touched if day in stored]
+        combined = combined.unionByName(_read_days(spark, table_path, folders))
+    (latest_rows(combined).hint("rebalance", F.col("report_date")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("report_date")
+     .parquet(f"{table_path}/version={version + 1}"))
 
 
 def write_month_partitions(rows: DataFrame, table_path: str, month_col: str = "report_month") -> None:
-    """Overwrite only the months present in ``rows`` of a month-partitioned table.
-
-    Rows are range-partitioned on (month, hash of the row) first: each task
-    writes one slice, mostly of a single month, so files are few and evenly
-    sized, also where one user has most of a month's rows.
-    """
-    (rows.repartitionByRange(F.col(month_col), F.xxhash64(*rows.columns)).write.mode("overwrite")
+    """Overwrite only the months present in ``rows`` of a month-partitioned table."""
+    (rows.hint("rebalance", F.col(month_col)).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(month_col).parquet(table_path))
 
 
 def read_table(spark: SparkSession, table_path: str, columns: list[str]) -> DataFrame:
-    """Columns of a written table; the stated schema also reads one without rows."""
-    return spark.read.schema(TABLE_SCHEMA).parquet(table_path).select(*columns)
+    """Columns of the month table's loaded rows; the stated schema also reads a table without rows."""
+    return (spark.read.schema(TABLE_SCHEMA).parquet(table_path).filter(F.col("report_month").isNotNull())
+            .select(*columns))
+
+
+def read_rejected(spark: SparkSession, table_path: str) -> DataFrame:
+    """Rows that the month table set aside, with the day as they state it in ``rejected_date``."""
+    return (spark.read.schema(TABLE_SCHEMA).parquet(table_path).filter(F.col("report_month").isNull())
+            .drop("report_date", "report_month"))

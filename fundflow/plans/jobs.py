@@ -18,7 +18,7 @@ from fundflow.session import work_path
 from fundflow.sources import files
 from fundflow.operators.flows import DAILY_CTE
 from fundflow.operators.forecast import FLOW_FORECAST_SQL
-from fundflow.operators.ledger import LEDGER_CTE, rejected_rows
+from fundflow.operators.ledger import LEDGER_CTE
 from fundflow.sources.lines import INGEST_SQL_CTE, classify_ledger_lines, split_classified
 from fundflow.sources.schema import INGESTED_SCHEMA
 from fundflow.sources.tables import read_ledger, read_lines
@@ -158,17 +158,17 @@ def ledger_partitioned_table(spark: SparkSession, data_dir: str, out_dir: str |
                              months: list[str] | None = None) -> DataFrame:
     """Load the ledger into a table partitioned by report month.
 
-    Bad-date rows are set aside under ``rejected``; valid rows (repeats and
-    corrections kept) go to ``table``, replacing only the months this run
-    loads (all months present, or the given ``months``).
+    Valid rows (repeats and corrections kept) replace only the months this run
+    loads: all months present, or the given ``months``.  The same write sets
+    bad-date rows aside in the partition without a month, which
+    :func:`fundflow.operators.snapshot.read_rejected` reads.
     """
     root = _out(spark, out_dir, "ledger-by-month")
-    ledger = read_ledger(spark, data_dir)
-    typed = snapshot.typed_ledger(ledger, require_user=False)
+    rows = snapshot.dated_ledger(read_ledger(spark, data_dir))
     if months:
-        typed = typed.filter(F.col("report_month").isin([F.lit(m).cast("date") for m in months]))
-    snapshot.write_month_partitions(typed, f"{root}/table")
-    rejected_rows(ledger).write.mode("overwrite").parquet(f"{root}/rejected")
+        month = F.col("report_month")
+        rows = rows.filter(month.isNull() | month.isin([F.lit(m).cast("date") for m in months]))
+    snapshot.write_month_partitions(rows, f"{root}/table")
     return snapshot.read_table(spark, f"{root}/table", [*snapshot.TABLE_COLUMNS, "report_month"])
 
 
@@ -176,7 +176,7 @@ def ledger_latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
     """Upsert the ledger into the latest-row-per-user-and-day table; returns the table."""
     path = _out(spark, out_dir, "latest-snapshot")
     snapshot.upsert_latest(spark, snapshot.typed_ledger(read_ledger(spark, data_dir)), path)
-    return snapshot.read_table(spark, path, snapshot.TABLE_COLUMNS)
+    return snapshot.read_latest(spark, path)
 
 
 def user_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

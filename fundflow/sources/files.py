@@ -7,12 +7,13 @@ refuse an existing folder, tables overwrite only the partitions they own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import format_date_key, parse_date_key
 from fundflow.functions.numbers import trimmed_long
-from fundflow.sources.lines import bounded_broadcast
+from fundflow.session import checkpoint_root
+from fundflow.sources.lines import MAX_BROADCAST_FILES, bounded_broadcast, strip_one_cr
 
 # Split tables up to this many rows (file splits) are broadcast.
 MAX_BROADCAST_SPLITS = 200_000
@@ -26,11 +27,15 @@ def number_lines(text: DataFrame) -> DataFrame:
     within a task.  So a row's number is its offset from the first row of its
     split plus the lines of the file's earlier splits, which a small table of
     per-split counts provides.  No file is ever read whole into one row.
+
+    The lines are checkpointed first: counts and numbers must come from the
+    same splits, and a second read may split the files otherwise.
     """
+    checkpoint_root(text.sparkSession)
     tagged = text.select(
         "value", F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_idx"))
+        F.monotonically_increasing_id().alias("_idx")).checkpoint()
     splits = tagged.groupBy("file_path", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_first"))
     earlier = Window.partitionBy("file_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,22 +59,29 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_csv_by_header(spark: SparkSession, path: str) -> DataFrame:
-    """Read ledger CSV files by header name, all strings, then cast the used columns.
-
-    Integers are taken after trimming spaces (optional minus, ASCII digits,
-    64 bits) and otherwise null; report dates must be valid ``yyyyMMdd``.
-    Spark's CSV reader drops each file's first line as the header and keeps
-    a header line repeated mid-file as an ordinary (all-null) row.
+    """Read ledger CSV files by header name, then cast the used columns.
+
+    Each file's first line names its own columns (in any order and letter
+    case), and every later non-empty line is a row, also one of spaces only or
+    a repeated header.  Fields are separated by commas, without quoting.
+    Missing fields are null.  Integers are taken after trimming spaces
+    (optional minus, ASCII digits, 64 bits) and otherwise null; report dates
+    must be valid ``yyyyMMdd``.
     """
-    raw = (spark.read.option("header", True).option("inferSchema", False)
-           .option("mode", "PERMISSIVE").csv(path))
-    return raw.select(
-        trimmed_long("user_id").alias("user_id"),
-        parse_date_key("report_date").alias("report_date"),
-        trimmed_long("tBalance").alias("tbalance"),
-        trimmed_long("total_purchase_amt").alias("total_purchase_amt"),
-        trimmed_long("direct_purchase_amt").alias("direct_purchase_amt"),
-        trimmed_long("total_redeem_amt").alias("total_redeem_amt"))
+    lines = read_numbered_lines(spark, path).withColumn("line", strip_one_cr(F.col("line")))
+    names = F.transform(F.split(F.lower("line"), ",", -1), lambda name: F.trim(name))
+    headers = lines.filter("line_no = 1").select(F.col("file_path").alias("_hfile"), names.alias("_names"))
+    rows = (lines.filter("line_no > 1 AND length(line) > 0")
+            .join(bounded_broadcast(headers, MAX_BROADCAST_FILES), F.col("file_path") == F.col("_hfile"))
+            .select("_names", F.explode(F.array(F.split("line", ",", -1))).alias("_fields")))
+
+    def field(name: str) -> Column:
+        return F.get("_fields", (F.array_position("_names", name) - 1).cast("int"))
+
+    amounts = ["tbalance", "total_purchase_amt", "direct_purchase_amt", "total_redeem_amt"]
+    return rows.select(trimmed_long(field("user_id")).alias("user_id"),
+                       parse_date_key(field("report_date")).alias("report_date"),
+                       *[trimmed_long(field(name)).alias(name) for name in amounts])
 
 
 def load_csv_inferred(spark: SparkSession, path: str) -> DataFrame:

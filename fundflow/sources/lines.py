@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import parse_date_key
-from fundflow.functions.numbers import is_strict_long_or_empty, strict_long
+from fundflow.functions.numbers import strict_long
 from fundflow.sources.schema import LEDGER_FIELDS
 
 
@@ -48,26 +48,20 @@ def _classified(lines: DataFrame, file_col: str, line_col: str, line_no_col: str
     body = (with_text.join(headers, with_text[file_col] == headers["_hfile"], "left")
             .filter((F.col("_text") != "") & ~F.coalesce(F.col("_text") == F.col("_header"), F.lit(False)))
             .drop("_hfile", "_header"))
-    # The fields come out of a one-row explode: predicates on them then stay
-    # above the Generate instead of being pushed down with ``split`` inlined
-    # into every check, so each line is split exactly once.
+    # Fields and their typed values each come out of a one-row explode: what
+    # uses them then stays above the Generate instead of having ``split`` or the
+    # casts inlined, so each line is split and each field parsed exactly once.
     fields = F.explode(F.array(F.split(F.col("_text"), ",", -1))).alias("_f")
-    parts = body.select("*", fields).withColumn("_n", F.size("_f"))
-    numbers_ok = strict_long(F.get(F.col("_f"), 0)).isNotNull()
-    for i in range(2, len(LEDGER_FIELDS)):
-        numbers_ok = numbers_ok & is_strict_long_or_empty(F.get(F.col("_f"), i))
-    reason = (F.when(F.col("_n") < MIN_FIELDS, "short")
-              .when(parse_date_key(F.get(F.col("_f"), 1)).isNull(), "bad_date")
-              .when(~numbers_ok, "bad_number"))
-    return parts.withColumn("reason", reason)
-
-
-def _typed_fields() -> list[Column]:
-    cols = [strict_long(F.get(F.col("_f"), 0)).alias("user_id"),
-            parse_date_key(F.get(F.col("_f"), 1)).alias("report_date")]
+    typed = F.struct(*[(parse_date_key if name == "report_date" else strict_long)(F.get("_f", F.lit(i))).alias(name)
+                       for i, name in enumerate(LEDGER_FIELDS)])
+    parts = body.select("*", fields).select("*", F.explode(F.array(typed)).alias("_typed"))
+    bad_number = F.col("_typed.user_id").isNull()
     for i, name in enumerate(LEDGER_FIELDS[2:], start=2):
-        cols.append(strict_long(F.get(F.col("_f"), i)).alias(name))
-    return cols
+        bad_number = bad_number | (F.col(f"_typed.{name}").isNull() & (F.get("_f", F.lit(i)) != ""))
+    reason = (F.when(F.size("_f") < MIN_FIELDS, "short")
+              .when(F.col("_typed.report_date").isNull(), "bad_date")
+              .when(bad_number, "bad_number"))
+    return parts.withColumn("reason", reason)
 
 
 ACCEPTED, QUARANTINED = "accepted", "quarantined"
@@ -92,7 +86,7 @@ def classify_ledger_lines(lines: DataFrame, keys: tuple[str, ...] = ("line_id",)
     return classified.select(
         *extra, F.col(file_col).alias("source_file"), F.col(line_no_col).alias("line_no"),
         F.when(ok, F.lit(ACCEPTED)).otherwise(F.lit(QUARANTINED)).alias("status"),
-        *[F.when(ok, c).alias(name) for c, name in zip(_typed_fields(), LEDGER_FIELDS)],
+        *[F.when(ok, F.col(f"_typed.{name}")).alias(name) for name in LEDGER_FIELDS],
         F.when(~ok, F.col(line_col)).alias("line"), "reason")
 
 

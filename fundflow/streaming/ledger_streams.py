@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,14 +24,14 @@ def read_ledger_stream(spark: SparkSession, source: str, files_per_batch: int =
             .option("maxFilesPerTrigger", files_per_batch).parquet(source))
 
 
-def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None] | None,
-                        checkpoint: str, output_mode: str = "append") -> None:
+def run_until_caught_up(stream: DataFrame, handler: Callable[[DataFrame, int], None],
+                        checkpoint: str) -> None:
     """Process everything available now in micro-batches, then stop.
 
     ``checkpoint`` records committed batches: running again later picks up
     only files that arrived since.
     """
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     query = writer.foreachBatch(handler).trigger(availableNow=True).start()
     query.awaitTermination()
     if query.exception() is not None:
@@ -50,38 +51,70 @@ def on_time(lateness_days: int, deadline_from: str = "report_date") -> F.Column:
 
 # ---------------------------------------------------------------- daily flow
 
+DAY_CHANGES = "report_date date, purchase bigint, redeem bigint, on_time_rows bigint, rows bigint, seen_until timestamp_ntz, batch_id int"
+FINAL_DAYS = "report_date date, purchase bigint, redeem bigint, on_time_rows bigint, batch_id int"
+
+
 def stream_daily_fund_flow(spark: SparkSession, source: str, sink: str, checkpoint: str,
                            lateness_days: int = 3, files_per_batch: int = 1) -> DataFrame:
-    """Daily inflow and outflow kept current as ledger rows arrive.
+    """Daily inflow and outflow kept current as ledger rows arrive in ``loaded_at`` order.
 
-    A streaming aggregate keyed by report day holds one state row per day
-    (bounded by the calendar).  Rows past the lateness bound are not summed
-    but counted in ``dropped_late``.  Each micro-batch emits the days it
-    changed (update mode); the sink keeps every emission by batch id and the
-    result takes each day's latest one.
+    Each micro-batch writes what it adds to each day (``changes``, a few rows).
+    Once the stream has seen a row loaded at or after a day's lateness bound, the
+    day is final: its totals are written once (``final``) and never change.
+    Rows past the bound, or arriving when their day is final, are not summed but
+    counted in ``dropped_late``.  A replayed batch replaces its own rows.
     """
-    rows = valid_rows(read_ledger_stream(spark, source, files_per_batch)).withColumn("_on_time", on_time(lateness_days))
-    totals = rows.groupBy("report_date").agg(
-        F.sum(F.when(F.col("_on_time"), zero_if_null("total_purchase_amt")).otherwise(0)).alias("purchase"),
-        F.sum(F.when(F.col("_on_time"), zero_if_null("total_redeem_amt")).otherwise(0)).alias("redeem"),
-        F.count(F.when(F.col("_on_time"), 1)).alias("on_time_rows"),
-        F.count(F.when(~F.col("_on_time"), 1)).alias("dropped_late"))
-    run_until_caught_up(totals, lambda df, batch_id: write_batch(df, sink, batch_id), checkpoint, "update")
-    return daily_flow_result(spark, sink)
-
-
-def daily_flow_result(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest emitted totals per day, for days with at least one on-time row."""
-    emitted = spark.read.parquet(sink)
-    latest = emitted.groupBy("report_date").agg(
-        F.max(F.struct("batch_id", "purchase", "redeem", "on_time_rows", "dropped_late")).alias("l"))
-    return (latest.filter(F.col("l.on_time_rows") > 0)
-            .select("report_date", F.col("l.purchase").alias("purchase"), F.col("l.redeem").alias("redeem"),
-                    F.col("l.dropped_late").alias("dropped_late")))
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = valid_rows(batch).withColumn("_on_time", on_time(lateness_days))
+        added = rows.groupBy("report_date").agg(
+            F.sum(F.when(F.col("_on_time"), zero_if_null("total_purchase_amt")).otherwise(0)).alias("purchase"),
+            F.sum(F.when(F.col("_on_time"), zero_if_null("total_redeem_amt")).otherwise(0)).alias("redeem"),
+            F.count(F.when(F.col("_on_time"), 1)).alias("on_time_rows"), F.count("loaded_at").alias("rows"),
+            F.max("loaded_at").alias("seen_until"))
+        write_batch(added.coalesce(1), f"{sink}/changes", batch_id)
+        changes = spark.read.schema(DAY_CHANGES).parquet(f"{sink}/changes").filter(F.col("batch_id") <= batch_id)
+        before, now = changes.agg(F.max(F.when(F.col("batch_id") < batch_id, F.col("seen_until"))),
+                                  F.max("seen_until")).first()
+        if now is not None:
+            closed = open_days(changes, before, lateness_days).filter(~still_open(now, lateness_days))
+            write_batch(day_totals(closed).drop("rows").coalesce(1), f"{sink}/final", batch_id)
+
+    run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
+    return daily_flow_result(spark, sink, lateness_days)
+
+
+def still_open(seen_until: dt.datetime, lateness_days: int) -> F.Column:
+    """Whether rows of a day may still be on time when rows up to ``seen_until`` have arrived."""
+    return F.lit(str(seen_until)).cast("timestamp_ntz") < day_start(F.date_add("report_date", 1 + lateness_days))
+
+
+def open_days(changes: DataFrame, seen_until: dt.datetime | None, lateness_days: int) -> DataFrame:
+    return changes if seen_until is None else changes.filter(still_open(seen_until, lateness_days))
+
+
+def day_totals(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("report_date").agg(
+        *[F.sum(c).alias(c) for c in ("purchase", "redeem", "on_time_rows", "rows")])
+
+
+def daily_flow_result(spark: SparkSession, sink: str, lateness_days: int = 3) -> DataFrame:
+    """Totals per day with at least one on-time row: final ones as written, open ones summed so far."""
+    changes = spark.read.schema(DAY_CHANGES).parquet(f"{sink}/changes")
+    seen_until = changes.agg(F.max("seen_until")).first()[0]
+    flows = day_totals(open_days(changes, seen_until, lateness_days)).drop("rows")
+    if seen_until is not None:
+        flows = flows.unionByName(spark.read.schema(FINAL_DAYS).parquet(f"{sink}/final").drop("batch_id"))
+    arrived = changes.groupBy("report_date").agg(F.sum("rows").alias("rows"))
+    return (flows.filter("on_time_rows > 0").join(arrived, "report_date")
+            .select("report_date", "purchase", "redeem", (F.col("rows") - F.col("on_time_rows")).alias("dropped_late")))
 
 
 # ---------------------------------------------------------------- weekly active users
 
+ACTIVE_PAIRS = "window_start date, window_end date, user_id bigint"
+
+
 def week_start(day: F.Column, origin: str) -> F.Column:
     """Start of the 7-day window holding ``day``; windows start at ``origin``."""
     offset = F.datediff(day, F.lit(origin).cast("date"))
@@ -104,12 +137,15 @@ def stream_weekly_active_users(spark: SparkSession, source: str, sink: str, chec
         write_batch(counting.select("window_start", "window_end", "user_id").distinct(), sink, batch_id)
 
     run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
-    pairs = spark.read.parquet(sink).select("window_start", "window_end", "user_id").distinct()
+    pairs = spark.read.schema(ACTIVE_PAIRS).parquet(sink).select("window_start", "window_end", "user_id").distinct()
     return pairs.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("active_users"))
 
 
 # ---------------------------------------------------------------- sessions
 
+ACTIVE_DAYS = "user_id bigint, report_date date, flow bigint"
+
+
 def stream_user_sessions(spark: SparkSession, source: str, sink: str, checkpoint: str,
                          gap: int = 2, lateness_days: int = 3, files_per_batch: int = 1) -> DataFrame:
     """Users' activity sessions from arriving active, on-time rows.
@@ -124,7 +160,7 @@ def stream_user_sessions(spark: SparkSession, source: str, sink: str, checkpoint
         write_batch(per_day, sink, batch_id)
 
     run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
-    days = (spark.read.parquet(sink).groupBy("user_id", "report_date").agg(F.sum("flow").alias("flow"))
+    days = (spark.read.schema(ACTIVE_DAYS).parquet(sink).groupBy("user_id", "report_date").agg(F.sum("flow").alias("flow"))
             .withColumn("active", F.lit(True)))
     return sessions_from_days(days, gap)
 
@@ -142,7 +178,7 @@ def ledger_incremental_merge(spark: SparkSession, source: str, table: str, check
         snapshot.upsert_latest(spark, snapshot.typed_ledger(batch), table)
 
     run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
-    return snapshot.read_table(spark, table, snapshot.TABLE_COLUMNS)
+    return snapshot.read_latest(spark, table)
 
 
 # ---------------------------------------------------------------- raw files

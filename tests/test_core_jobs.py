@@ -187,27 +187,25 @@ def test_star_signs_normalise_case_space_and_full_width(spark):
     assert got == {"leo": 5, "virgo": 1, None: 3}
 
 
-def test_rejected_rows_by_key_filter_and_by_rule(spark):
-    from fundflow.operators.ledger import rejected_rows
+def test_month_table_sets_bad_date_rows_aside(spark, scratch):
+    from fundflow.operators import snapshot
     # Made-up rows: a null key, malformed and impossible dates, repeats.
     rows = [_r(1, "20140301"), _r(2, None), _r(3, "2014-03-01"), _r(3, "2014-03-01"),
             _r(4, "20140230"), _r(5, "2014030"), _r(6, "20140302"), _r(7, "")]
-    ledger = ledger_rows(spark, rows)
+    snapshot.write_month_partitions(snapshot.dated_ledger(ledger_rows(spark, rows)), scratch)
     want = sorted([(2, None), (3, "2014-03-01"), (3, "2014-03-01"), (4, "20140230"), (5, "2014030"), (7, "")],
                   key=repr)
-    for max_keys in (10, 2):   # pushed-down key filter, then the rule alone
-        got = sorted(((r.user_id, r.report_date) for r in rejected_rows(ledger, max_keys).collect()), key=repr)
-        assert got == want
-    assert rejected_rows(ledger_rows(spark, [_r(1, "20140301")])).count() == 0
+    assert sorted(((r.user_id, r.rejected_date) for r in snapshot.read_rejected(spark, scratch).collect()), key=repr) == want
+    assert sorted(r.user_id for r in snapshot.read_table(spark, scratch, ["user_id"]).collect()) == [1, 6]
 
 
-def test_rejected_rows_match_sql_on_odd_tables(spark, data_root):
-    from fundflow.operators.ledger import rejected_rows
-    from fundflow.sources.tables import read_ledger
+def test_rejected_rows_match_sql_on_odd_tables(spark, data_root, scratch):
+    from fundflow.operators import snapshot
+    from fundflow.plans import jobs
     from tests.oracle import compare, duck
     data = f"{data_root}/odd"
-    sql = """SELECT * FROM balance_ledger WHERE NOT coalesce(regexp_full_match(report_date, '[0-9]{8}')
+    sql = """SELECT * EXCLUDE (report_date), report_date AS rejected_date FROM balance_ledger
+             WHERE NOT coalesce(regexp_full_match(report_date, '[0-9]{8}')
              AND try_strptime(report_date, '%Y%m%d') IS NOT NULL, false)"""
-    df = rejected_rows(read_ledger(spark, data))
-    assert "In(report_date" in df._jdf.queryExecution().executedPlan().toString()
-    assert not compare(df, duck(data), sql)
+    jobs.ledger_partitioned_table(spark, data, scratch)
+    assert not compare(snapshot.read_rejected(spark, f"{scratch}/table"), duck(data), sql)

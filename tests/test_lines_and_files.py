@@ -106,6 +106,18 @@ def test_csv_by_header_casts_leniently(spark, scratch):
                    (9, None, 5, None, None, None)]
 
 
+def test_each_csv_file_has_its_own_header(spark, scratch):
+    folder = os.path.join(scratch, "csv")
+    os.makedirs(folder)
+    for name, text in (("a.csv", "user_id,report_date,tBalance\n1,20140801,5\n   \n\n"),
+                       ("b.csv", "report_date,total_redeem_amt,USER_ID\n20140802,7,2,9\n")):
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    got = sorted((tuple(r) for r in files.load_csv_by_header(spark, folder).collect()), key=str)
+    assert got == [(1, dt.date(2014, 8, 1), 5, None, None, None), (2, dt.date(2014, 8, 2), None, None, None, 7),
+                   (None, None, None, None, None, None)]
+
+
 def test_text_sink_refuses_existing_folder(spark, scratch):
     df = spark.createDataFrame([("a",)], "value string")
     path = os.path.join(scratch, "out")

@@ -45,6 +45,45 @@ def test_daily_flow_stream_with_restart(spark, scratch):
                    D(2014, 8, 6): (0, 1, 0), D(2014, 8, 9): (3, 0, 0)}
 
 
+def test_passed_days_are_final_and_still_count_late_rows(spark, scratch):
+    src, sink, cp = (os.path.join(scratch, x) for x in ("src", "sink", "cp"))
+    _arrive(spark, src, "a", FIRST)
+    _arrive(spark, src, "b", SECOND)
+    glob = os.path.join(src, "*", "*.parquet")
+    ledger_streams.stream_daily_fund_flow(spark, glob, sink, cp)
+    final = spark.read.parquet(f"{sink}/final")
+    assert [(r.report_date, r.purchase, r.redeem) for r in final.collect()] == [
+        (D(2014, 8, 1), 11, 5), (D(2014, 8, 2), 4, 0)]
+    _arrive(spark, src, "c", [_r(1, "20140801", T(2014, 8, 7), p=9, d=9)])
+    out = ledger_streams.stream_daily_fund_flow(spark, glob, sink, cp)
+    first = out.filter("report_date = date'2014-08-01'").first()
+    assert (first.purchase, first.redeem, first.dropped_late) == (11, 5, 2)
+    assert spark.read.parquet(f"{sink}/final").filter("report_date = date'2014-08-01'").count() == 1
+
+
+def test_streams_resume_after_a_stop(spark, scratch):
+    batches = (("a", FIRST), ("b", SECOND), ("c", THIRD))
+    for job in (ledger_streams.stream_weekly_active_users, ledger_streams.stream_user_sessions,
+                ledger_streams.ledger_incremental_merge):
+        results = []
+        for stops in (True, False):
+            src, sink, cp = (os.path.join(scratch, job.__name__, str(stops), x) for x in ("src", "sink", "cp"))
+            for name, rows in batches:
+                _arrive(spark, src, name, rows)
+                if stops or name == "c":
+                    out = job(spark, os.path.join(src, "*", "*.parquet"), sink, cp)
+            results.append(sorted(tuple(r) for r in out.collect()))
+        assert results[0] == results[1] and results[0]
+
+
+def test_streams_of_an_empty_ledger_have_no_rows(spark, scratch):
+    _arrive(spark, scratch, "src", [])
+    for job in (ledger_streams.stream_daily_fund_flow, ledger_streams.stream_weekly_active_users,
+                ledger_streams.stream_user_sessions, ledger_streams.ledger_incremental_merge):
+        root = os.path.join(scratch, job.__name__)
+        assert job(spark, f"{scratch}/src", f"{root}/sink", f"{root}/cp").count() == 0
+
+
 def test_incremental_merge_equals_snapshot(spark, scratch):
     src, table, cp = (os.path.join(scratch, x) for x in ("src", "table", "cp"))
     for name, rows in (("a", FIRST), ("b", SECOND), ("c", THIRD)):
@@ -55,7 +94,7 @@ def test_incremental_merge_equals_snapshot(spark, scratch):
     assert sorted(tuple(r) for r in out.collect()) == expected
     # Replaying every batch into the same table changes nothing.
     snapshot.upsert_latest(spark, snapshot.typed_ledger(ledger_rows(spark, FIRST)), table)
-    again = snapshot.read_table(spark, table, snapshot.TABLE_COLUMNS)
+    again = snapshot.read_latest(spark, table)
     assert sorted(tuple(r) for r in again.collect()) == expected
 
 
@@ -98,3 +137,15 @@ def test_file_ingest_stream_processes_each_file_once(spark, scratch):
         ("f1.csv", 2, 1), ("f2.csv", 2, 3)]
     assert sorted((r.source_file, r.line_no, r.reason) for r in quarantined.collect()) == [
         ("f1.csv", 4, "short"), ("f2.csv", 4, "bad_date")]
+
+
+def test_file_ingest_keeps_carriage_returns(spark, scratch):
+    landing, sink, cp = (os.path.join(scratch, x) for x in ("landing", "sink", "cp"))
+    os.makedirs(landing)
+    # Made-up lines with doubled and single carriage returns.
+    with open(os.path.join(landing, "f.csv"), "w", newline="") as fh:
+        fh.write("user_id,report_date\r\n1,20140801,1,1,1,1,0,0,0\r\r\n2,2014\r\n3,20140802,1,1,1,1,0,0,0\r\n")
+    accepted, quarantined = ledger_streams.stream_ingest_ledger_files(spark, landing, sink, cp)
+    assert [(r.line_no, r.user_id) for r in accepted.collect()] == [(4, 3)]
+    assert sorted((r.line_no, r.line, r.reason) for r in quarantined.collect()) == [
+        (2, "1,20140801,1,1,1,1,0,0,0\r\r", "bad_number"), (3, "2,2014\r", "short")]

@@ -26,7 +26,7 @@ def _rows(spark):
 
 
 def _table(spark, path):
-    return sorted(tuple(r) for r in snapshot.read_table(spark, path, snapshot.TABLE_COLUMNS).collect())
+    return sorted(tuple(r) for r in snapshot.read_latest(spark, path).collect())
 
 
 def test_upsert_in_any_order_and_batches(spark, scratch):
@@ -55,6 +55,47 @@ def test_rerun_changes_nothing(spark, scratch):
     assert _table(spark, path) == first
 
 
+def test_a_merge_stopped_half_way_loses_nothing(spark, scratch):
+    path = os.path.join(scratch, "t")
+    typed = snapshot.typed_ledger(_rows(spark))
+    earlier = typed.filter("loaded_at <= timestamp'2014-08-06 00:00:00'")
+    snapshot.upsert_latest(spark, earlier, path)
+    before = _table(spark, path)
+    # The stop leaves unfinished files and only the first of two days in place.
+    os.makedirs(os.path.join(path, "version=2", ".spark-staging-0", "report_date=2014-09-01"))
+    assert _table(spark, path) == before
+    snapshot.upsert_latest(spark, typed.filter("report_date = date'2014-08-01'"), path)
+    assert [r[2] for r in _table(spark, path)] == [7]
+    snapshot.upsert_latest(spark, typed, path)
+    assert _table(spark, path) == sorted(tuple(r) for r in latest_per_user_day(_rows(spark)).collect())
+
+
+def test_a_merge_reads_only_the_days_it_touches(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "t")
+    typed = snapshot.typed_ledger(_rows(spark))
+    snapshot.upsert_latest(spark, typed, path)
+    read, folders = snapshot._read_days, []
+    monkeypatch.setattr(snapshot, "_read_days", lambda s, t, days: folders.extend(days) or read(s, t, days))
+    snapshot.upsert_latest(spark, typed.filter("report_date = date'2014-09-01'"), path)
+    assert [os.path.basename(f) for f in folders] == ["report_date=2014-09-01"]
+
+
+def test_a_user_with_most_of_a_month_is_spread_over_files(spark, scratch):
+    rows = spark.range(200_000).selectExpr(
+        "1L AS user_id", "date'2014-08-01' AS report_date", "xxhash64(id) AS tbalance", "date'2014-08-01' AS report_month")
+    settings = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k", "spark.sql.shuffle.partitions": "8"}
+    old = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        snapshot.write_month_partitions(rows, scratch)
+    finally:
+        for key, value in old.items():
+            spark.conf.set(key, value)
+    sizes = [r["count"] for r in spark.read.parquet(scratch).groupBy("_metadata.file_path").count().collect()]
+    assert len(sizes) >= 4 and max(sizes) < 100_000
+
+
 def test_month_partitions_replace_only_touched_months(spark, scratch):
     path = os.path.join(scratch, "months")
     typed = snapshot.typed_ledger(_rows(spark))
