@@ -6,17 +6,17 @@ documents so that, within each stratum (a language, say), good documents are
 rejected at a rate of at most ``max_false_rejection`` with confidence
 ``1 - error``:
 
-* The allowed rate is shared evenly among the rules, so that their union keeps
-  to it.
-* For each stratum and rule the cutoffs are tested from the loosest to the
-  strictest.  A cutoff passes if so few good documents exceed it that the exact
-  binomial probability of so few, were the true rate above the allowed one, is
-  within the error share.  Testing stops at the first failure, so the sequence
-  needs no further correction.
-* The error is divided by the number of strata and rules (Bonferroni).
-
-A rule for which no cutoff passes, for want of labels for instance, rejects
-nothing in that stratum.  All steps are DataFrame operations.
+* The settings of all rules together form one sequence, from the loosest to the
+  strictest; each rejects whatever those before it reject.
+* For each stratum the settings are tested in that order.  One passes if it
+  rejects so few good documents that the exact binomial probability of so few,
+  were the true rate above the allowed one, is within the error share.  Testing
+  stops at the first failure, so the sequence needs no further correction.
+* The error is divided by the number of strata (Bonferroni).
+
+A stratum in which no setting passes, for want of labels for instance, has only
+the base rule: with four strata, a rate of 1% and an error of 5% it takes 436
+good documents.  All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -29,15 +29,18 @@ from pyspark.sql import functions as F
 from fundflow.llm.text import let, row_key, saved, shingle_hashes, small_side, with_copies, words
 
 REPEAT_WINDOW = 5
-SHARES = [0.9, 0.8, 0.7, 0.6, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.075, 0.05]
-# A rule's metric as SQL, and the cutoffs above which it may reject, loosest first.
+# A rule's metric as SQL, and the cutoffs above which it rejects, one for each setting.  Symbols tighten first,
+# as prose has hardly any; repeated lines and passages also occur in good texts.
+SHARES = [0.9, 0.9, 0.8, 0.8, 0.7, 0.7, 0.6, 0.6, 0.5, 0.5, 0.4, 0.35, 0.3, 0.25, 0.2, 0.15, 0.1, 0.075, 0.05]
 RULES = {
-    "symbols_per_word": ("try_divide(n_symbols, n_words)", [3.0, 2.0, 1.5, 1.0, *SHARES]),
+    "symbols_per_word": ("try_divide(n_symbols, n_words)", [3.0, 2.0, 1.5, 1.0, 0.7, 0.5, 0.3, 0.2, 0.1, *[0.05] * 10]),
     "duplicate_line_share": ("try_divide(n_dup_lines, n_lines)", SHARES),
     "repeated_word_share": ("try_divide(n_repeat_words, n_words)", SHARES),
-    "capitals_per_word": ("try_divide(n_capital_runs, n_words)", [3.0, 2.0, 1.5, 1.0, *SHARES]),
-    "word_length": ("try_divide(word_chars, n_words)", [40.0, 30.0, 25.0, 20.0, 17.0, 15.0, 13.0, 12.0, 11.0, 10.0]),
+    "capitals_per_word": ("try_divide(n_capital_runs, n_words)", [3.0, 2.0, 1.5, 1.0, 0.9, 0.8, 0.7, 0.6, 0.5, *SHARES[9:]]),
+    "word_length": ("try_divide(word_chars, n_words)", [40.0, 30.0, 25.0, 20.0, 20.0, 17.0, 17.0, 15.0, 15.0, 15.0,
+                                                        13.0, 13.0, 12.0, 12.0, 11.0, 11.0, 10.0, 10.0, 10.0]),
 }
+SETTINGS = len(SHARES)
 
 
 def _words_in_repeats(hashes: Column) -> Column:
@@ -106,26 +109,31 @@ def binomial_at_most(k: Column, n: Column, rate: float) -> Column:
                        lambda total, i: total + term(i))
 
 
-def select_cutoffs(good: DataFrame, max_false_rejection: float = 0.01, error: float = 0.05) -> DataFrame:
-    """A row per ``stratum`` with the chosen cutoff of each rule, null where none passes.
+def settings_met() -> Column:
+    """How many settings, from the loosest on, a row of metrics meets; all stricter ones reject it."""
+    def met(metric: str, cutoffs: list[float]) -> Column:
+        value = F.coalesce(F.expr(metric), F.lit(0.0))
+        return F.size(F.filter(F.array(*[F.lit(c) for c in cutoffs]), lambda c: value <= c))
+
+    return F.least(*[met(metric, cutoffs) for metric, cutoffs in RULES.values()])
+
+
+def select_settings(good: DataFrame, max_false_rejection: float = 0.01, error: float = 0.05) -> DataFrame:
+    """The strictest ``setting`` (from 0) that passes for each ``stratum``; strata where none does are left out.
 
     ``good`` has the metrics and the ``stratum`` of the labelled good documents.
     """
-    rate = max_false_rejection / len(RULES)
-    exceeded = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(i).alias("step"), F.lit(c).alias("cutoff"),
-                                  (F.expr(metric) > c).alias("over"))
-                         for rule, (metric, cutoffs) in RULES.items() for i, c in enumerate(cutoffs)])
-    tests = (good.select("stratum", F.explode(exceeded).alias("_t")).groupBy("stratum", "_t.rule", "_t.step", "_t.cutoff")
-             .agg(F.count(F.lit(1)).alias("n"), F.count_if("_t.over").alias("k")))
-    strata = tests.select(F.col("stratum")).distinct().agg(F.count(F.lit(1)).alias("_strata"))
+    met = good.select("stratum", settings_met().alias("_met"))
+    counts = met.groupBy("stratum").agg(
+        F.count(F.lit(1)).alias("n"), F.array(*[F.count_if(F.col("_met") <= i) for i in range(SETTINGS)]).alias("_rejected"))
+    tests = counts.select("stratum", "n", F.posexplode("_rejected").alias("setting", "k"))
     # One row: the number of strata.
-    tests = tests.crossJoin(F.broadcast(strata))
-    allowed = F.lit(error) / (F.col("_strata") * len(RULES))
-    likely = F.col("k") >= F.col("n") * rate
-    passes = F.when(likely, False).otherwise(binomial_at_most(F.when(likely, 0).otherwise(F.col("k")), F.col("n"), rate) <= allowed)
-    sequence = Window.partitionBy("stratum", "rule").orderBy("step")
-    unbroken = tests.withColumn("_passes", passes).withColumn("_all", F.min("_passes").over(sequence)).filter("_all")
-    return (unbroken.groupBy("stratum").pivot("rule", list(RULES)).agg(F.min("cutoff")))
+    tests = tests.crossJoin(F.broadcast(counts.agg(F.count(F.lit(1)).alias("_strata"))))
+    likely = F.col("k") >= F.col("n") * max_false_rejection
+    chance = binomial_at_most(F.when(likely, 0).otherwise(F.col("k")), F.col("n"), max_false_rejection)
+    # Stricter settings reject no fewer, so none passes after a failure.
+    return (tests.filter(~likely & (chance <= F.lit(error) / F.col("_strata")))
+            .groupBy("stratum").agg(F.max("setting").alias("setting")))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words: int = 10, max_repeat_percent: int = 20,
@@ -136,7 +144,7 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words:
     ``doc_id`` and ``quality`` (1 for good); other columns are not read.
     ``base_failed`` marks texts of fewer than ``min_words`` words or with more
     than ``max_repeat_percent`` percent of their words in repeated passages;
-    ``kept`` those that neither fail it nor exceed a selected cutoff.  A null
+    ``kept`` those that neither fail it nor exceed a cutoff of the selected setting.  A null
     stratum is one of its own.  A document labelled both ways counts as not
     good.  Without labels only the base rule rejects.
     """
@@ -147,11 +155,10 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words:
     good_ids = (labels.groupBy(F.col("doc_id").alias("_id")).agg(F.min("quality").alias("_quality"))
                 .filter("_quality = 1 AND _id IS NOT NULL"))
     good = measured.filter("NOT base_failed").join(good_ids, F.col("doc_id") == F.col("_id"), "left_semi")
-    cutoffs = saved(select_cutoffs(good, max_false_rejection, error), "quality-cutoffs").withColumnRenamed("stratum", "_stratum")
-    judged = measured.join(small_side(cutoffs), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
-    rejected = F.lit(False)
-    for rule, (metric, _) in RULES.items():
-        rejected = rejected | F.coalesce(F.expr(metric) > F.col(rule), F.lit(False))
+    settings = saved(select_settings(good, max_false_rejection, error), "quality-settings")
+    settings = settings.withColumnRenamed("stratum", "_stratum")
+    judged = measured.join(small_side(settings), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
+    rejected = F.coalesce(settings_met() <= F.col("setting"), F.lit(False))
     return judged.withColumn("kept", ~F.col("base_failed") & ~rejected).select(*measured.columns, "kept")
 
 

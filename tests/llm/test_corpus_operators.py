@@ -136,6 +136,18 @@ def test_quality_rules_keep_good_and_reject_marked_texts(spark):
     assert all(kept[i] for i, _ in good) and not any(kept[i] for i, _ in bad) and not kept[9999]
 
 
+def test_quality_rules_need_few_labels_in_each_language(spark):
+    # Invented texts; the last language has too few labels to bound its losses.
+    rng = random.Random(10)
+    good = [(1000 * k + i, made_up(rng, 50), lang) for k, (lang, n) in enumerate({"en": 900, "fr": 440, "de": 440, "es": 300}.items())
+            for i in range(n)]
+    bad = [(9000 + i, " ".join(f"{w}#" for w in made_up(rng, 50).split()), ["en", "fr", "de", "es"][i % 4]) for i in range(20)]
+    table = spark.createDataFrame(good + bad, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(r[0], 1) for r in good], "doc_id long, quality int")
+    kept = {r.doc_id for r in quality_rules.judge(table, labels).filter("kept").collect()}
+    assert kept == {r[0] for r in good} | {r[0] for r in bad if r[2] == "es"}
+
+
 def test_repeated_passages_and_lines(spark):
     text = "a b c d e f\na b c d e g\na b c d e f\n\n"
     row = quality_rules.text_metrics(spark.createDataFrame([(text,)], "text string")).first()
