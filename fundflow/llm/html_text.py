@@ -37,6 +37,8 @@ IMPLIED_ENDS = {
     "tbody": ("tbody thead tfoot tr td th caption", ("table",)), "tfoot": ("tbody thead tr td th", ("table",)),
     "thead": ("caption", ("table",)), "option": ("option", ("select",)), "body": ("head", ()),
 }
+# Any other start tag, and any text, ends an open head.
+IN_HEAD = frozenset("html head title meta link base style script noscript template".split())
 HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -68,6 +70,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in IMPLIED_ENDS:
             ends, within = IMPLIED_ENDS[tag]
             self._close(tuple(ends.split()), within)
@@ -92,6 +96,8 @@ class TreeBuilder(HTMLParser):
             self._close((tag,), ("table",) if tag not in ("table", "html", "body", "div", "article") else ())
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and SPACE.sub("", data):
+            self.open.pop()
         self.open[-1].children.append(data)
 
 

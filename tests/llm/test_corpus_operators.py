@@ -192,6 +192,11 @@ def test_layout_of_visible_text():
     assert "deep" in html_text.render("<div>" * 5000 + "deep") and "deep" in html_text.render("<ul><li>" * 2000 + "deep")
 
 
+def test_content_ends_an_open_head():
+    assert html_text.render("<head><title>T</title><p>Text") == "Text"
+    assert html_text.render("<html><head>\n<meta charset=utf-8><title>T</title>\nText <b>too</b>") == "Text too"
+
+
 ODD_TEXTS = ["", " ", " a  b   c ", "a\n  b", "x \n y", "don't\t\t we ", "\n\n", "é 日本 😀", "<|endoftext|> a", "a\x1c b"]
 
 
