@@ -58,11 +58,11 @@ class TreeBuilder(HTMLParser):
         self.root = Element("html")
         self.open = [self.root]
 
-    def _close(self, tags: tuple[str, ...], within: tuple[str, ...]) -> None:
+    def _close(self, tags: tuple[str, ...], within: tuple[str, ...], implied: bool = True) -> None:
         for i in range(len(self.open) - 1, 0, -1):
             if self.open[i].tag in tags:
-                # The outermost of them: a row's end also ends its cell.
-                while i > 1 and self.open[i - 1].tag in tags:
+                # An implied end is that of the outermost of them: a new row also ends the last one's cell.
+                while implied and i > 1 and self.open[i - 1].tag in tags:
                     i -= 1
                 del self.open[i:]
                 return
@@ -93,7 +93,7 @@ class TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
-            self._close((tag,), ("table",) if tag not in ("table", "html", "body", "div", "article") else ())
+            self._close((tag,), ("table",) if tag not in ("table", "html", "body", "div", "article") else (), implied=False)
 
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and SPACE.sub("", data):

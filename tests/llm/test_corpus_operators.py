@@ -197,6 +197,11 @@ def test_content_ends_an_open_head():
     assert html_text.render("<html><head>\n<meta charset=utf-8><title>T</title>\nText <b>too</b>") == "Text too"
 
 
+def test_end_tag_closes_one_element():
+    assert html_text.render("<div hidden><div>a</div><div>b</div></div>c") == "c"
+    assert html_text.render("<table><tr><td>a<tr><td>b</td></tr></table>") == "a\nb"
+
+
 ODD_TEXTS = ["", " ", " a  b   c ", "a\n  b", "x \n y", "don't\t\t we ", "\n\n", "é 日本 😀", "<|endoftext|> a", "a\x1c b"]
 
 
