@@ -25,17 +25,20 @@ from pyspark.sql import DataFrame
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = frozenset("head script style template noscript title meta link object iframe svg math canvas audio video "
-                   "datalist select textarea".split())
+UNSEEN = frozenset("head script style template noscript title meta link object iframe canvas audio video datalist "
+                   # parts of formulas and drawings that are not shown
+                   "annotation annotation-xml mphantom defs desc metadata symbol clippath mask marker pattern".split())
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre figure hr".split())
 BLOCK = SPACED | frozenset("address article aside body caption center dd details dialog div dt fieldset figcaption footer "
-                           "form header html legend li main nav option section summary tbody tfoot thead tr".split())
+                           "form header html legend li main nav section summary tbody tfoot thead tr".split())
+# These have lines of their own too, but may stand in a paragraph.
+OWN_LINES = BLOCK | frozenset("option text textarea".split())
 # A start tag ends an open element of these kinds, unless one of the second kinds is nearer.
 IMPLIED_ENDS = {
     "li": ("li", ("ul", "ol", "menu")), "dt": ("dt dd", ("dl",)), "dd": ("dt dd", ("dl",)),
     "tr": ("tr td th caption", ("table",)), "td": ("td th", ("tr", "table")), "th": ("td th", ("tr", "table")),
     "tbody": ("tbody thead tfoot tr td th caption", ("table",)), "tfoot": ("tbody thead tr td th", ("table",)),
-    "thead": ("caption", ("table",)), "option": ("option", ("select",)), "body": ("head", ()),
+    "thead": ("caption", ("table",)), "option": ("option", ("select",)), "optgroup": ("option optgroup", ("select",)), "body": ("head", ()),
 }
 # Any other start tag, and any text, ends an open head.
 IN_HEAD = frozenset("html head title meta link base style script noscript template".split())
@@ -44,10 +47,12 @@ SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 class Element:
-    __slots__ = ("tag", "children", "hidden", "start")
+    __slots__ = ("tag", "children", "hidden", "start", "foreign")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1):
+    def __init__(self, tag: str, hidden: bool = False, start: int = 1, foreign: bool = False):
         self.tag, self.children, self.hidden, self.start = tag, [], hidden, start
+        # In a formula or drawing, where any element may close itself.
+        self.foreign = foreign
 
 
 class TreeBuilder(HTMLParser):
@@ -57,6 +62,8 @@ class TreeBuilder(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("html")
         self.open = [self.root]
+        # Whether the last select shows one option only, and which.
+        self.one_option, self.shown = False, None
 
     def _close(self, tags: tuple[str, ...], within: tuple[str, ...], implied: bool = True) -> None:
         for i in range(len(self.open) - 1, 0, -1):
@@ -81,15 +88,29 @@ class TreeBuilder(HTMLParser):
         hidden = (tag in UNSEEN or "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style") or ""))
                   or (tag == "input" and (values.get("type") or "").lower() == "hidden"))
         start = values.get("start") or ""
-        element = Element(tag, hidden, int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1)
+        parent = self.open[-1]
+        foreign = tag in ("svg", "math") or (parent.foreign and parent.tag != "foreignobject")
+        element = Element(tag, hidden, int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1, foreign)
+        if tag == "select":
+            self.one_option, self.shown = "multiple" not in values and (values.get("size") or "1").strip() in ("0", "1"), None
+        elif tag == "option" and self.one_option:
+            self._choose(element, values)
         self.open[-1].children.append(element)
         if tag not in VOID:
             self.open.append(element)
 
+    def _choose(self, option: Element, values: dict[str, str | None]) -> None:
+        """A closed select shows its last selected option, or else the first that is not disabled."""
+        option.hidden = not ("selected" in values or (self.shown is None and "disabled" not in values))
+        if not option.hidden:
+            if self.shown is not None:
+                self.shown.hidden = True
+            self.shown = option
+
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if tag not in VOID and tag in ("svg", "math", "path"):
-            self.handle_endtag(tag)
+        if tag not in VOID and self.open[-1].foreign:
+            self.open.pop()
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in VOID:
@@ -198,10 +219,10 @@ def _render(children: list, out: _Lines) -> None:
             continue
         elif node.tag == "br":
             out.end_line()
-        elif node.tag in BLOCK:
+        elif node.tag in OWN_LINES:
             spaced = node.tag in SPACED
             out.end_block(spaced)
-            if node.tag == "pre":
+            if node.tag in ("pre", "textarea"):
                 text = "".join(_texts(node)).strip("\n")
                 if text.strip():
                     out.add([line.rstrip() for line in text.split("\n")])

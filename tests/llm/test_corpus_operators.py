@@ -202,6 +202,16 @@ def test_end_tag_closes_one_element():
     assert html_text.render("<table><tr><td>a<tr><td>b</td></tr></table>") == "a\nb"
 
 
+def test_formulas_drawings_and_form_fields_are_visible():
+    assert html_text.render("<p>Let <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>no</annotation></semantics></math>.") == "Let x=2."
+    assert html_text.render("<svg><title>no</title><defs/><defs><text>no</text></defs><text>A</text><text>B</text></svg>c") == "A\nB\nc"
+    assert html_text.render("<textarea>a\n  b</textarea>") == "a\n  b"
+    assert html_text.render("<p><select><option>no<option selected>yes<option>no</select>") == "yes"
+    assert html_text.render("<select><option disabled>no<option>yes<option>no</select>") == "yes"
+    assert html_text.render("<select multiple><option>a<option>b</select>") == "a\nb"
+    assert html_text.render("<p hidden><select><option>no</select></p>c") == "c"
+
+
 ODD_TEXTS = ["", " ", " a  b   c ", "a\n  b", "x \n y", "don't\t\t we ", "\n\n", "é 日本 😀", "<|endoftext|> a", "a\x1c b"]
 
 
