@@ -33,6 +33,27 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE = 5
 BANDS = 24
 
+BSD_TERMS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met")
+BSD_CLAUSES = [
+    "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.",
+    "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following "
+    "disclaimer in the documentation and/or other materials provided with the distribution.",
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission."]
+
+
+def _bsd(clauses: int) -> list[str]:
+    """The licence with its first clauses, with and without their numbers."""
+    chosen = BSD_CLAUSES[:clauses]
+    return [" ".join([BSD_TERMS, *listed, "THIS SOFTWARE IS PROVIDED BY"])
+            for listed in (chosen, [f"{i}. {clause}" for i, clause in enumerate(chosen, 1)])]
+
+
+ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"
+ECLIPSE = "This program and the accompanying materials are made available under the terms of the Eclipse Public License "
+
 # Notices by which files state their licence, by SPDX identifier.
 NOTICES = {
     "Apache-2.0": [
@@ -44,9 +65,23 @@ NOTICES = {
         "Licensed under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
         "documentation files (the \"Software\"), to deal in the Software without restriction"],
-    "BSD-3-Clause": [
-        "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
-        "the following conditions are met"],
+    # The opening sentence alone does not tell which.
+    "BSD": [BSD_TERMS],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License", *_bsd(2)],
+    "BSD-3-Clause": ["Licensed under the BSD 3-Clause License", *_bsd(3)],
+    "ISC": [
+        "Licensed under the ISC License",
+        ISC_GRANT + ", provided that the above copyright notice and this permission notice appear in all copies."],
+    "0BSD": [ISC_GRANT + ". THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES"],
+    "AGPL-3.0": [
+        "licensed under the GNU Affero General Public License, version 3",
+        "GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-3.0": [
+        "licensed under the GNU Lesser General Public License, version 3",
+        "GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"],
+    "LGPL-2.1": [
+        "licensed under the GNU Lesser General Public License, version 2.1",
+        "GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"],
     "GPL-3.0": [
         "licensed under the GNU General Public License, version 3",
         "GNU General Public License as published by the Free Software Foundation, either version 3 of the License"],
@@ -57,6 +92,20 @@ NOTICES = {
     "CC-BY-4.0": ["Licensed under CC BY 4.0", "Creative Commons Attribution 4.0 International License"],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International License"],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International License"],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0", "Creative Commons Attribution-NoDerivatives 4.0 International License"],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"],
+    "CC0-1.0": ["Licensed under CC0 1.0", "CC0 1.0 Universal Public Domain Dedication"],
+    "EPL-2.0": [ECLIPSE + "2.0", ECLIPSE + "v2.0", ECLIPSE + "v. 2.0"],
+    "EPL-1.0": [ECLIPSE + "v1.0"],
+    "BSL-1.0": ["Distributed under the Boost Software License, Version 1.0."],
+    "Zlib": [
+        "This software is provided 'as-is', without any express or implied warranty. In no event will the authors be held "
+        "liable for any damages arising from the use of this software."],
+    "CDDL-1.0": ["The contents of this file are subject to the terms of the Common Development and Distribution License"],
+    "EUPL-1.2": ["Licensed under the EUPL, Version 1.2"],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
 }
 
@@ -72,16 +121,20 @@ class NoticeSearch:
         self.notices, self.min_containment = [(name, np.unique(s), len(s)) for name, s in notices], min_containment
         random = np.random.default_rng(seed)
         self.factors = random.integers(1, 1 << 63, bands, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-        # By window length, for each band: the notices' minima in order, and whose they are.
+        # By window length, for each band: the notices' minima, whose they are, and which low 16 bits they have.
         self.levels: dict[int, list[int]] = {}
         for i, (_, _, n) in enumerate(self.notices):
             window = 1
             while 3 * window - 1 <= n:
                 window *= 2
             self.levels.setdefault(window, []).append(i)
-        self.minima = {w: [(lambda m: (np.sort(m), np.array(ids)[np.argsort(m)]))(
-            np.array([self._hash(self.notices[i][1], f).min() for i in ids])) for f in self.factors]
-            for w, ids in self.levels.items()}
+        self.minima = {w: [self._minima(ids, f) for f in self.factors] for w, ids in self.levels.items()}
+
+    def _minima(self, ids: list[int], factor: np.uint64) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        minima = np.array([self._hash(self.notices[i][1], factor).min() for i in ids])
+        marks = np.zeros(1 << 16, dtype=bool)
+        marks[minima.astype(np.uint16)] = True
+        return minima, np.array(ids), marks
 
     @staticmethod
     def _hash(shingles: np.ndarray, factor: np.uint64) -> np.ndarray:
@@ -104,17 +157,18 @@ class NoticeSearch:
                 if length not in self.levels:
                     continue
                 mins = blocks if length == 1 or len(blocks) < 2 else np.minimum(blocks[:-1], blocks[1:])
-                wanted, owners = self.minima[length][int(np.flatnonzero(self.factors == factor)[0])]
-                for value in np.unique(wanted):
-                    for at in np.flatnonzero(mins == value).tolist():
-                        found.update((at * size, int(i)) for i in owners[wanted == value])
+                wanted, owners, marks = self.minima[length][int(np.flatnonzero(self.factors == factor)[0])]
+                # The low bits rule out nearly all places, however many notices there are.
+                for at in np.flatnonzero(marks[mins.astype(np.uint16)]).tolist():
+                    found.update((at * size, int(i)) for i in owners[wanted == mins[at]])
         return found
 
     def search(self, shingles: np.ndarray, begins: np.ndarray) -> list[tuple[int, str, int, int, float]]:
         """Text number, notice, first and last shingle and containment of each match.
 
         ``shingles`` holds several texts one after the other, ``begins`` where each
-        begins and the last ends.  Of overlapping matches the fullest stays.
+        begins and the last ends.  Of overlapping matches the one with the most
+        shingles stays: relatives share much of their text.
         """
         matches = {}
         for at, i in self.candidates(shingles):
@@ -126,11 +180,13 @@ class NoticeSearch:
                 places = np.flatnonzero(np.isin(shingles[low:high], notice)) + low if low < high else []
                 if not len(places):
                     continue
-                part = len(np.unique(shingles[places])) / len(notice)
-                if part >= self.min_containment:
-                    matches[t, name, int(places[0] - begins[t]), int(places[-1] - begins[t])] = part
+                held = len(np.unique(shingles[places]))
+                if held >= self.min_containment * len(notice):
+                    match = t, name, int(places[0] - begins[t]), int(places[-1] - begins[t])
+                    matches[match] = max(matches.get(match, (0, 0.0)), (held, held / len(notice)))
         kept: list[tuple[int, str, int, int, float]] = []
-        for (t, name, first, last), part in sorted(matches.items(), key=lambda m: (m[0][0], -m[1], m[0][2] - m[0][3], m[0][1:])):
+        for (t, name, first, last), (_, part) in sorted(
+                matches.items(), key=lambda m: (m[0][0], -m[1][0], -m[1][1], m[0][2] - m[0][3], m[0][1:])):
             own = len(kept)
             while own and kept[own - 1][0] == t:
                 own -= 1

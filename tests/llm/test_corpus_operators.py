@@ -276,6 +276,18 @@ def test_licences_are_found_where_they_stand(spark):
     assert {(r.doc_id, r.license) for r in found} == {(i, name) for i, (name, _) in enumerate(notices)}
 
 
+def test_related_licences_are_told_apart(spark):
+    gnu = "under the terms of the GNU {} as published by the Free Software Foundation, either version 3 of the License, or later"
+    bsd = "{}:\n1. {}\n2. {}\n".format(license_scan.BSD_TERMS, *license_scan.BSD_CLAUSES[:2])
+    third = "3. Neither the name of Example Ltd nor the names of its contributors may be used to endorse or promote products " \
+            "derived from this software without specific prior written permission. "
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS"
+    texts = {"GPL-3.0": gnu.format("General Public License"), "AGPL-3.0": gnu.format("Affero General Public License"),
+             "LGPL-3.0": gnu.format("Lesser General Public License"), "BSD-2-Clause": bsd + end, "BSD-3-Clause": bsd + third + end}
+    found = license_scan.find_licenses(spark.createDataFrame(list(enumerate(texts.values())), "doc_id long, text string"))
+    assert sorted((r.doc_id, r.license) for r in found.collect()) == list(enumerate(texts))
+
+
 def test_empty_tables_give_empty_results(spark, empty):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     benchmark = spark.createDataFrame([], "item_id long, text string")
