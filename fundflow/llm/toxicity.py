@@ -35,6 +35,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOKEN = re.compile(r"\w+")
 # Lengths of the word beginnings that are scored beside whole words.
 STEMS = (4, 5)
+# MinHash values that near copies have in common.
+SKETCH = 4
 
 
 def _forms(word):
@@ -174,6 +176,21 @@ def calibrate(scanned: DataFrame) -> tuple[float, float]:
     return scale, scale * middle - quantile(0.5) - row["length"]
 
 
+def _mixed(seed: int):
+    return lambda h: F.xxhash64(h, F.lit(seed))
+
+
+def without_near_copies(texts: DataFrame) -> DataFrame:
+    """One text of each class and MinHash sketch: copies would make any of their words look telling.
+
+    ``texts`` has ``text`` and ``toxic``.  Near copies mostly share all of the sketch's
+    values, texts with merely a passage in common hardly ever.  The first in text order stays.
+    """
+    sketch = let(let(words(F.lower("text")), lambda tokens: shingle_hashes(tokens, 5)), lambda hashes: F.array(
+        *[F.array_min(F.transform(hashes, _mixed(k))) for k in range(SKETCH)]))
+    return texts.groupBy("toxic", sketch.alias("_sketch")).agg(F.min("text").alias("text")).select("text", "toxic")
+
+
 def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 1e-3) -> DataFrame:
     """Toxic passages and a score for each row of ``docs``.
 
@@ -187,10 +204,8 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 1e-3) -> Dat
     """
     known = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.max("toxic").cast("int").alias("toxic")))
-    # Copies would make any of their words look telling: of texts with the same MinHash one is learned from.
-    sketch = F.array_min(let(words(F.lower("text")), lambda tokens: shingle_hashes(tokens, 5)))
-    learning = saved(docs.select("doc_id", "text").join(small_side(saved(known, "toxic-labels")), F.col("doc_id") == F.col("_id"))
-                     .select("text", "toxic", sketch.alias("sketch")).dropDuplicates(["toxic", "sketch"]), "toxic-texts")
+    labelled = docs.select("doc_id", "text").join(small_side(saved(known, "toxic-labels")), F.col("doc_id") == F.col("_id"))
+    learning = saved(without_near_copies(labelled), "toxic-texts")
     scores, other = learn_scores(learning)
     scale, location = calibrate(scan_texts(learning.filter("toxic = 0"), scores, other))
     scanned = scan_texts(docs, scores, other, "doc_id")

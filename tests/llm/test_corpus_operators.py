@@ -184,6 +184,14 @@ def test_toxicity_on_unseen_texts(spark):
     assert rows[700][1][passage.start:passage.end].startswith("zorgh")
 
 
+def test_texts_with_a_common_passage_are_all_learned_from(spark):
+    rng = random.Random(8)
+    passage = made_up(rng, 40)
+    texts = [f"{passage} {made_up(rng, 40)}" for _ in range(12)]
+    table = spark.createDataFrame([(t, 0) for t in texts + texts[:5]], "text string, toxic int")
+    assert sorted(r.text for r in toxicity.without_near_copies(table).collect()) == sorted(texts)
+
+
 def test_layout_of_visible_text():
     page = ("<head><title>no</title></head><p>One<p>two <b>bold</b><ul><li>x<li>y</ul><table><tr><th>Name<th>Qty<tr><td>Pie<td>3"
             "</table><div style='display: none'>no</div>a<br>b<ol start=3><li>q</ol><script>no</script>&lt;end")
