@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.llm import (
-    decontamination, html_text, license_scan, mixing, near_duplicates, quality_rules, token_counts, token_files, toxicity, warc,
+    decontamination, html_text, license_scan, mixing, near_duplicates, quality_rules, sharding, token_counts, token_files,
+    toxicity, warc,
 )
 from fundflow.llm.encoding import tokenizer_path
 from fundflow.llm.text import read_documents
@@ -76,3 +77,14 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tokens in each line of the documents, counted in the encoding of the whole text."""
     return token_counts.count_tokens(read_documents(spark, data_dir), tokenizer_path())
+
+
+def sharded_documents(spark: SparkSession, data_dir: str, shards: int = 16) -> DataFrame:
+    """Place of each document in equal shards, read back from them, and its shard if there were one more."""
+    docs = read_documents(spark, data_dir)
+    text = F.coalesce("document.text", F.lit(""))
+    stored = sharding.read_shards(spark, sharding.write_shards(docs, [1.0] * shards), docs.schema).withColumns(
+        {"doc_id": F.col("document.doc_id"), "text": text})
+    return stored.select("doc_id", (F.octet_length("text") + 1).cast("long").alias("size"), F.crc32(F.col("text").cast("binary")).alias("text_crc32"),
+                         F.lit("key").alias("law"), "shard", "slot",
+                         sharding.shard_of(sharding.record_key(), [1.0] * (shards + 1)).alias("grown_shard"))
