@@ -19,7 +19,7 @@ from fundflow.llm.text import small_side
 from fundflow.session import work_path
 
 # Text bytes that one stored file holds on average.
-FILE_BYTES = 256 << 20
+FILE_BYTES = 128 << 20
 
 
 def shard_of(key: Column, weights: Sequence[float]) -> Column:
@@ -50,7 +50,7 @@ def write_shards(docs: DataFrame, weights: Sequence[float], folder: str | None =
     key = record_key()
     (docs.select(shard_of(key, weights).alias("shard"), F.pmod(F.xxhash64(key, "text"), F.lit(files)).alias("file"),
                  key.alias("key"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document"))
-     .repartition(files * len(weights), "shard", "file").sortWithinPartitions("shard", "file", "key").drop("file", "key")
+     .repartitionById(files * len(weights), F.col("shard") * files + F.col("file").cast("int")).sortWithinPartitions("shard", "file", "key").drop("file", "key")
      .write.partitionBy("shard").parquet(folder))
     return folder
 
