@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fundflow.functions.dates import month_start
 from fundflow.functions.numbers import row_flow_zero_nulls
-from fundflow.operators.ledger import LEDGER_CTE, DateLike, active_user_days, is_active, valid_rows
+from fundflow.operators.ledger import LEDGER_CTE, DateLike, active_rows, active_user_days, is_active, valid_rows
 
 
 def active_days_per_user(ledger: DataFrame, start: DateLike, end: DateLike) -> DataFrame:
@@ -89,6 +89,55 @@ SELECT month, count(*) FILTER (WHERE days >= 5) AS active_users, count(*) AS any
 FROM um GROUP BY month"""
 
 
+def monthly_user_movement(ledger: DataFrame) -> DataFrame:
+    """Active users of every month: new, stayed from the month before, returned after a break; and who left.
+
+    Months run from the first to the last with an active row, those without any
+    included.  Each user's active months are looked at once: a month tells how the
+    user came into it, and the month after it that they left unless they stayed.
+    """
+    months = (active_rows(ledger).select("user_id", month_start("report_date").alias("month")).distinct())
+    by_user = Window.partitionBy("user_id").orderBy("month")
+    before, after = F.lag("month").over(by_user), F.lead("month").over(by_user)
+    came = F.when(before.isNull(), "new").when(before == F.add_months("month", -1), "stayed").otherwise("returned")
+    stays = F.coalesce(after == F.add_months("month", 1), F.lit(False))
+    steps = months.select("user_id", "month", came.alias("came"), stays.alias("stays")).select(F.inline(F.array(
+        F.struct("month", F.col("came").alias("step")),
+        F.when(~F.col("stays"), F.struct(F.add_months("month", 1).alias("month"), F.lit("left").alias("step"))))))
+    # One row per month, numbered over an unbroken calendar.
+    counts = steps.filter("step IS NOT NULL").groupBy("month").agg(
+        *[F.count(F.when(F.col("step") == s, 1)).alias(f"{s}_users") for s in ("new", "stayed", "returned", "left")])
+    active = F.col("new_users") + F.col("stayed_users") + F.col("returned_users")
+    following = F.lead("month").over(Window.orderBy("month"))
+    filled = counts.withColumns({"active_users": active, "next": following}).withColumn("empty_months", F.when(
+        F.add_months("month", 1) < F.col("next"),
+        F.sequence(F.add_months("month", 1), F.add_months("next", -1), F.expr("INTERVAL 1 MONTH"))))
+    columns = ["active_users", "new_users", "stayed_users", "returned_users", "left_users"]
+    quiet = F.transform("empty_months", lambda m: F.struct(m.alias("month"), *[F.lit(0).cast("long").alias(c) for c in columns]))
+    # The month after the last only says that users left it.
+    return (filled.filter("next IS NOT NULL OR active_users > 0")
+            .select(F.inline(F.concat(F.array(F.struct("month", *columns)), F.coalesce(quiet, F.array())))))
+
+
+MONTHLY_USER_MOVEMENT_SQL = LEDGER_CTE + """, um AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('month', report_date) AS DATE) AS month FROM active),
+f AS (SELECT user_id, min(month) AS first FROM um GROUP BY 1),
+cal AS (SELECT CAST(unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH)) AS DATE) AS month FROM um),
+j AS (
+  SELECT um.month, um.user_id, first, p.user_id IS NOT NULL AS before
+  FROM um JOIN f ON um.user_id IS NOT DISTINCT FROM f.user_id
+  LEFT JOIN um p ON p.user_id IS NOT DISTINCT FROM um.user_id AND p.month = um.month - INTERVAL 1 MONTH),
+l AS (
+  SELECT CAST(a.month + INTERVAL 1 MONTH AS DATE) AS month, count(*) AS n
+  FROM um a WHERE NOT EXISTS (SELECT 1 FROM um b WHERE b.user_id IS NOT DISTINCT FROM a.user_id
+                              AND b.month = a.month + INTERVAL 1 MONTH) GROUP BY 1)
+SELECT cal.month, count(j.month) AS active_users, count(*) FILTER (WHERE j.month = first) AS new_users,
+       count(*) FILTER (WHERE before) AS stayed_users,
+       count(*) FILTER (WHERE j.month > first AND NOT before) AS returned_users,
+       coalesce(any_value(l.n), 0) AS left_users
+FROM cal LEFT JOIN j ON j.month = cal.month LEFT JOIN l ON l.month = cal.month GROUP BY cal.month"""
+
+
 def activity_sessions(ledger: DataFrame, gap: int = 2) -> DataFrame:
     """Runs of active days per user separated by gaps of at most ``gap`` days.
 

@@ -174,9 +174,11 @@ SELECT CAST(CASE WHEN tbalance < 0 THEN -1 WHEN tbalance = 0 THEN 0 ELSE length(
 FROM valid WHERE report_date = DATE '2014-08-31' AND tbalance IS NOT NULL GROUP BY 1"""
 
 
-def unambiguous_latest(ledger: DataFrame) -> DataFrame:
-    """Latest row per (user, valid day), leaving out keys whose latest ``loaded_at``
-    is shared by rows that differ.  Returns user_id, report_date, tbalance, ybalance.
+def latest_with_clarity(ledger: DataFrame) -> DataFrame:
+    """Latest row per (user, valid day): user_id, report_date, tbalance, ybalance and ``clear``.
+
+    ``clear`` is false where rows that differ share the latest ``loaded_at``, so
+    that none of them is known to be the current one.
 
     One partial aggregate per (user, day) keeps two rows at the latest
     ``loaded_at``: the greatest in column order, and the smallest (taken as the
@@ -194,8 +196,13 @@ def unambiguous_latest(ledger: DataFrame) -> DataFrame:
     same = F.lit(True)
     for c in cols:
         same = same & F.col(f"hi.{c}").eqNullSafe(F.bitwise_not(F.col(f"lo.{c}.v")))
-    return latest.filter(same).select("user_id", "report_date", F.col("hi.tbalance").alias("tbalance"),
-                                      F.col("hi.ybalance").alias("ybalance"))
+    return latest.select("user_id", "report_date", F.col("hi.tbalance").alias("tbalance"),
+                         F.col("hi.ybalance").alias("ybalance"), same.alias("clear"))
+
+
+def unambiguous_latest(ledger: DataFrame) -> DataFrame:
+    """Latest row per (user, valid day), leaving out days of which it is not clear which row is current."""
+    return latest_with_clarity(ledger).filter("clear").drop("clear")
 
 
 def continuity_breaks(ledger: DataFrame) -> DataFrame:

@@ -378,3 +378,22 @@ PROFILE_CONFLICTS_SQL = """
 SELECT user_id, count(*) AS profile_rows, count(DISTINCT coalesce(CAST(city AS VARCHAR), '<null>')) AS cities
 FROM user_profile GROUP BY user_id
 HAVING count(DISTINCT (coalesce(CAST(city AS VARCHAR), '<null>'), coalesce(CAST(sex AS VARCHAR), '<null>'))) > 1"""
+
+
+def clean_profiles(profile: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(one row per user whose profile rows agree, the rows of all other users as delivered).
+
+    Rows agree if sex, city and normalised star sign are the same, nulls included.
+    Nothing is chosen or merged for users whose rows contradict each other.
+    """
+    details = F.struct("sex", "city", "constellation")
+    users = with_sign(profile).groupBy("user_id").agg(F.min(details).alias("least"), F.max(details).alias("most"))
+    same = F.col("least").eqNullSafe(F.col("most"))
+    contradictory = users.filter(~same).select(F.col("user_id").alias("_user"))
+    return (users.filter(same).select("user_id", "least.*"),
+            profile.join(contradictory, F.col("user_id").eqNullSafe(F.col("_user")), "left_semi"))
+
+
+CLEAN_USER_PROFILES_SQL = f"""
+WITH p AS (SELECT DISTINCT user_id, sex, city, {SIGN_SQL} AS constellation FROM user_profile)
+SELECT * FROM p WHERE (SELECT count(*) FROM p q WHERE q.user_id IS NOT DISTINCT FROM p.user_id) = 1"""

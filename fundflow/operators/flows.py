@@ -46,6 +46,38 @@ SELECT report_date,
        CAST(sum(coalesce(total_redeem_amt, 0)) AS BIGINT) AS redeem
 FROM valid GROUP BY report_date"""
 
+def totals_as_known(ledger: DataFrame) -> DataFrame:
+    """Each report day's totals as they stood after every day on which rows of it arrived.
+
+    ``known_on`` is the date of ``loaded_at``.  The changes are what arrived that day,
+    ``latest`` marks a report day's last state, and later arrivals add states without
+    altering earlier ones.  The ledger is reduced to one row per (report day, arrival
+    day) before the running totals, so a day's window holds a row per arrival day.
+    """
+    arrived = (valid_rows(ledger).groupBy("report_date", F.to_date("loaded_at").alias("known_on"))
+               .agg(F.sum(zero_if_null("total_purchase_amt")).alias("purchase_change"),
+                    F.sum(zero_if_null("total_redeem_amt")).alias("redeem_change")))
+    by_arrival = Window.partitionBy("report_date").orderBy("known_on")
+    so_far = by_arrival.rowsBetween(Window.unboundedPreceding, 0)
+    return arrived.select(
+        "report_date", "known_on", F.sum("purchase_change").over(so_far).alias("purchase"),
+        F.sum("redeem_change").over(so_far).alias("redeem"), "purchase_change", "redeem_change",
+        F.lead("known_on").over(by_arrival).isNull().alias("latest"))
+
+
+DAILY_FLOW_AS_KNOWN_SQL = LEDGER_CTE + """, a AS (
+  SELECT DISTINCT report_date, CAST(loaded_at AS DATE) AS known_on FROM valid)
+SELECT a.report_date, a.known_on,
+       CAST(sum(coalesce(total_purchase_amt, 0)) AS BIGINT) AS purchase,
+       CAST(sum(coalesce(total_redeem_amt, 0)) AS BIGINT) AS redeem,
+       CAST(sum(CASE WHEN CAST(loaded_at AS DATE) = known_on THEN coalesce(total_purchase_amt, 0) ELSE 0 END) AS BIGINT)
+         AS purchase_change,
+       CAST(sum(CASE WHEN CAST(loaded_at AS DATE) = known_on THEN coalesce(total_redeem_amt, 0) ELSE 0 END) AS BIGINT)
+         AS redeem_change,
+       known_on = (SELECT max(b.known_on) FROM a b WHERE b.report_date = a.report_date) AS latest
+FROM a JOIN valid v ON v.report_date = a.report_date AND CAST(v.loaded_at AS DATE) <= a.known_on
+GROUP BY 1, 2"""
+
 # Daily totals as a reusable CTE for the series queries.
 DAILY_CTE = LEDGER_CTE + """, daily AS (
   SELECT report_date,

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import to_date
-from fundflow.operators import cities, flows, forecast, rates
+from fundflow.operators import cities, flows, forecast, outlook, rates
 from fundflow.sources.tables import read_ledger, read_profile, read_rates, read_yield
 
 # The published forecast setting: train through August 2014, forecast September.
@@ -121,6 +121,29 @@ def forecast_backtest(spark: SparkSession, data_dir: str,
     return forecast.backtest(flows.indexed_series(daily), daily, list(cutoffs), days)
 
 
+# Candidates for the first training day, and the cut-offs they are tried at.
+WINDOW_STARTS = tuple(f"{year}-{month:02d}-01" for year, months in ((2013, range(7, 13)), (2014, range(1, 6))) for month in months)
+WINDOW_CUTOFFS = ("2014-05-31", "2014-06-30", "2014-07-31")
+
+
+def training_window_search(spark: SparkSession, data_dir: str, starts: tuple[str, ...] = WINDOW_STARTS,
+                           cutoffs: tuple[str, ...] = WINDOW_CUTOFFS, days: int = HORIZON_DAYS) -> DataFrame:
+    """How well the recent-window forecast did for each month from which it could have been trained."""
+    indexed = _indexed(spark, data_dir, materialize=True)
+    return forecast.training_window_search(indexed, list(starts), list(cutoffs), days)
+
+
 def flow_anomaly_days(spark: SparkSession, data_dir: str, lookback: int = 28,
                       threshold: float = 3.0) -> DataFrame:
     return forecast.anomaly_days(flows.daily_totals(read_ledger(spark, data_dir)), lookback, threshold)
+
+
+def redemption_next_month(spark: SparkSession, data_dir: str, month: str = "2014-08-01") -> DataFrame:
+    """Each user's chance of redeeming in ``month``, learned from the months before, and what they did."""
+    return outlook.redemption_scores(read_ledger(spark, data_dir), month)
+
+
+def cash_reserve_simulation(spark: SparkSession, data_dir: str, start: str = "2014-03-01", end: str = TRAIN_END,
+                            days: int = HORIZON_DAYS) -> DataFrame:
+    """Reserve that covers the next days' net outflow with 95 and 99 percent certainty, judging by the days since ``start``."""
+    return outlook.cash_reserve(flows.daily_totals(read_ledger(spark, data_dir)), start, end, days)

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundflow.functions.dates import format_date_key, parse_date_key
-from fundflow.operators import balances, flows, snapshot
-from fundflow.plans import forecasts
+from fundflow.functions.dates import format_date_key, month_start, parse_date_key
+from fundflow.operators import activity, balances, cities, flows, forecast, snapshot
+from fundflow.plans import forecasts, reports
 from fundflow.session import work_path
 from fundflow.sources import files
 from fundflow.operators.flows import DAILY_CTE
@@ -21,7 +21,7 @@ from fundflow.operators.forecast import FLOW_FORECAST_SQL
 from fundflow.operators.ledger import LEDGER_CTE
 from fundflow.sources.lines import INGEST_SQL_CTE, classify_ledger_lines, split_classified
 from fundflow.sources.schema import INGESTED_SCHEMA
-from fundflow.sources.tables import read_ledger, read_lines
+from fundflow.sources.tables import read_ledger, read_lines, read_profile
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -188,6 +188,51 @@ def user_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(summary.schema).parquet(path).select(*cols)
 
 
+def clean_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Profiles as a table of one row per user (``clean``); contradictory users' rows go to ``quarantine``.
+
+    Returns the clean table.
+    """
+    root = _out(spark, out_dir, "user-profiles")
+    clean, contradictory = cities.clean_profiles(read_profile(spark, data_dir))
+    clean.write.mode("errorifexists").parquet(f"{root}/clean")
+    contradictory.write.mode("errorifexists").parquet(f"{root}/quarantine")
+    return spark.read.schema(clean.schema).parquet(f"{root}/clean")
+
+
+def _measures(name: str, result: DataFrame, *measures: str) -> DataFrame:
+    """A report's value columns as rows of (report, report_date, city, user_id, measure, value)."""
+    keys = [F.col(k) if k in result.columns else F.lit(None).cast(kind).alias(k)
+            for k, kind in (("report_date", "date"), ("city", "bigint"), ("user_id", "bigint"))]
+    values = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures])
+    return result.select(F.lit(name).alias("report"), *keys, F.inline(values))
+
+
+def csv_ledger_reports(spark: SparkSession, csv_dir: str, profile: DataFrame, out_dir: str | None = None,
+                       balance_on: str = "2014-03-01", start: str = reports.MONTH_START,
+                       end: str = reports.MONTH_END) -> DataFrame:
+    """The core reports from the ledger's CSV files in ``csv_dir``, by way of a stored table.
+
+    The files are read by their headers and stored once, typed and partitioned by
+    report month, under ``table``; rows without a valid day are set aside in the
+    partition without a month.  Every report then reads the columns and months it
+    needs from that table.  Rows without a user count in the daily totals and the
+    forecast only.  Returns one row per result row and value column.
+    """
+    path = f"{_out(spark, out_dir, 'csv-reports')}/table"
+    loaded = files.load_csv_by_header(spark, csv_dir).withColumn("report_month", month_start("report_date"))
+    snapshot.write_month_partitions(loaded, path)
+    stored = spark.read.schema(loaded.schema).parquet(path).filter(F.col("report_month").isNotNull())
+    users = stored.filter(F.col("user_id").isNotNull())
+    daily = flows.daily_totals(stored).checkpoint()
+    line = forecast.line_forecast(flows.indexed_series(daily), forecasts.TRAIN_END, forecasts.HORIZON_START, forecasts.HORIZON_DAYS)
+    return (_measures("daily_fund_flow", daily, "purchase", "redeem")
+            .unionByName(_measures("active_user_count", activity.active_user_count(users, start, end), "active_users"))
+            .unionByName(_measures("city_avg_balance", cities.city_avg_balance(users, profile, balance_on), "avg_balance"))
+            .unionByName(_measures("top_users_per_city", cities.top_users_per_city(users, profile, start, end), "total_flow"))
+            .unionByName(_measures("flow_forecast", line, "purchase", "redeem")))
+
+
 # DuckDB reference SQL for the jobs' results.
 EXPORT_DAILY_FLOW_TEXT_SQL = DAILY_CTE + """
 SELECT strftime(report_date, '%Y%m%d') || ' ' || purchase || ' ' || redeem AS line FROM daily"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundflow.operators import activity, approx, balances, cities, flows, quality, rates, segments
+from fundflow.operators import activity, approx, balances, cities, flows, holdings, quality, rates, segments
 from fundflow.sources.tables import read_ledger, read_profile, read_rates, read_yield
 
 # Default analysis windows: the last month of the ledger for flows and
@@ -252,3 +252,23 @@ def frequent_users_approx(spark: SparkSession, data_dir: str, support: float = 0
 
 def user_flow_segments(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     return segments.segment_users(read_ledger(spark, data_dir), k)
+
+
+def money_holding_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdings.money_holding_time(read_ledger(spark, data_dir))
+
+
+def average_daily_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdings.average_daily_balance(read_ledger(spark, data_dir))
+
+
+def balance_gap_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holdings.balance_gap_breaks(read_ledger(spark, data_dir), read_yield(spark, data_dir))
+
+
+def daily_flow_as_known(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flows.totals_as_known(read_ledger(spark, data_dir))
+
+
+def monthly_user_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return activity.monthly_user_movement(read_ledger(spark, data_dir))
