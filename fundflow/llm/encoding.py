@@ -44,30 +44,24 @@ class Encoder:
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
-    def _learn(self, pieces: set[str], known: dict[str, bytes], before: str) -> dict[str, bytes]:
-        if len(known) > MAX_PIECES:
-            known.clear()
+    def _learn(self, pieces: set[str], known: dict[str, bytes], before: str) -> None:
         # Pieces that may follow each other as they do in a text are encoded in one go.
-        joined, length = [], 0
-        for piece in pieces:
+        joined = [p for p in pieces if p and not p[-1].isspace() and (before or p[0] == " ") and "<|" not in p]
+        for piece in pieces.difference(joined):
             text = before + piece
-            if text[:1] == " " and not text[-1].isspace() and "<|" not in text:
-                joined.append((piece, text, length))
-                length += len(text)
-            else:
-                known[piece] = self._all(text, self.tokenizer.encode(text, add_special_tokens=False)).astype("<i4").tobytes()
+            known[piece] = self._all(text, self.tokenizer.encode(text, add_special_tokens=False)).astype("<i4").tobytes()
         if joined:
-            text = "".join(t for _, t, _ in joined)
+            text = before + before.join(joined)
             encoded = self.tokenizer.encode(text, add_special_tokens=False)
-            starts = np.fromiter((a for a, _ in encoded.offsets), dtype=np.int64, count=len(encoded.ids))
-            edges = np.searchsorted(starts, [at for _, _, at in joined] + [length]).tolist()
+            places = np.zeros(len(joined) + 1, dtype=np.int64)
+            np.cumsum(np.fromiter(map(len, joined), dtype=np.int64, count=len(joined)) + len(before), out=places[1:])
+            starts = np.fromiter((a for a, _ in encoded.offsets), dtype=np.int64, count=len(encoded))
+            edges = np.searchsorted(starts, places)
             value = self._all(text, encoded)
             if self.offsets:
-                value -= np.repeat([at for _, _, at in joined], np.diff(edges))
-            stored = value.astype("<i4").tobytes()
-            for i, (piece, _, _) in enumerate(joined):
-                known[piece] = stored[4 * edges[i]:4 * edges[i + 1]]
-        return known
+                value -= np.repeat(places[:-1], np.diff(edges))
+            stored, cuts = value.astype("<i4").tobytes(), (4 * edges).tolist()
+            known.update(zip(joined, [stored[a:b] for a, b in zip(cuts, cuts[1:])]))
 
     def _all(self, text: str, encoded) -> np.ndarray:
         if not self.offsets:
@@ -76,13 +70,12 @@ class Encoder:
         return np.array([a + (b - a > 1 and text[a].isspace()) for a, b in encoded.offsets], dtype=np.int64)
 
     def _values(self, pieces: list[str], known: dict[str, bytes], before: str) -> list[bytes]:
-        values = list(map(known.get, pieces))
-        if None in values:
-            new = [i for i, value in enumerate(values) if value is None]
-            learned = self._learn({pieces[i] for i in new}, known, before)
-            for i in new:
-                values[i] = learned[pieces[i]]
-        return values
+        if len(known) > MAX_PIECES:
+            known.clear()
+        new = set(pieces).difference(known)
+        if new:
+            self._learn(new, known, before)
+        return list(map(known.__getitem__, pieces))
 
     def _pieces(self, text: str) -> tuple[list[str], str]:
         if INNER_SPACE.search(text):
