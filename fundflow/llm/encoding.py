@@ -13,6 +13,7 @@ import re
 import sys
 
 import numpy as np
+import regex
 from pyspark import cloudpickle
 
 # Encoding runs on executors; ship it by value so they need not have the package installed.
@@ -22,6 +23,13 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces remembered at a time, about 200 MB.
 MAX_PIECES = 1_000_000
 BEFORE_WORD = re.compile(r"(?<=\S)(?= )")
+# How a byte-level pre-tokenizer splits text, and the characters that stand for bytes in its vocabulary:
+# printable ones for themselves, the others numbered from 256.
+TOKEN_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+STAND_INS = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - PRINTABLE))}
+# The same, with each line end set apart.
+TRANSLATED = STAND_INS | {10: f"\n{STAND_INS[10]}\n"}
 # A space within or at the end of a run of white space does not start a piece.
 INNER_SPACE = re.compile(r"\s (?:\s|$)")
 
@@ -41,6 +49,11 @@ class Encoder:
         if not isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel):
             raise ValueError(f"not a byte-level tokenizer: {path}")
         self.offsets = offsets
+        # Encodes words that are split and written in stand-ins already.
+        self.by_word = Tokenizer(self.tokenizer.model)
+        self.by_word.pre_tokenizer = pre_tokenizers.CharDelimiterSplit("\n")
+        self.line_end = self.tokenizer.token_to_id(STAND_INS[10])
+        self.words: dict[str, bytes] = {}
         self.first: dict[str, bytes] = {}
         self.later: dict[str, bytes] = {}
 
@@ -50,7 +63,9 @@ class Encoder:
         for piece in pieces.difference(joined):
             text = before + piece
             known[piece] = self._all(text, self.tokenizer.encode(text, add_special_tokens=False)).astype("<i4").tobytes()
-        if joined:
+        if joined and not self.offsets:
+            self._learn_words(joined, known, before)
+        elif joined:
             text = before + before.join(joined)
             encoded = self.tokenizer.encode(text, add_special_tokens=False)
             places = np.zeros(len(joined) + 1, dtype=np.int64)
@@ -58,11 +73,32 @@ class Encoder:
             starts = np.fromiter((a for a, _ in encoded.offsets), dtype=np.int64, count=len(encoded))
             edges = np.searchsorted(starts, places)
             value = self._all(text, encoded)
-            if self.offsets:
-                value -= np.repeat(places[:-1], np.diff(edges))
+            value -= np.repeat(places[:-1], np.diff(edges))
             stored, cuts = value.astype("<i4").tobytes(), (4 * edges).tolist()
             known.update(zip(joined, [stored[a:b] for a, b in zip(cuts, cuts[1:])]))
 
+    def _learn_words(self, pieces: list[str], known: dict[str, bytes], before: str) -> None:
+        """Put pieces together from their words, such as a word and the full stop after it; only new words are encoded."""
+        plain = [p for p in pieces if p.isalpha()]
+        mixed = [(p, TOKEN_WORDS.findall(before + p)) for p in pieces if not p.isalpha()]
+        if len(self.words) > MAX_PIECES // 4:
+            self.words.clear()
+        new = {w for _, words in mixed for w in words}.difference(self.words)
+        for word in [w for w in new if "\n" in w]:
+            new.remove(word)
+            self.words[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<i4").tobytes()
+        alone = [*[before + p for p in plain], *new]
+        if alone:
+            # Line ends, of which no word has any, become a token of their own that shows where words end.
+            text = "\n".join(alone).encode().decode("latin-1").translate(TRANSLATED)
+            ids = np.array(self.by_word.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<i4")
+            ends = 4 * np.flatnonzero(ids == self.line_end)
+            stored, starts, ends = ids.tobytes(), [0, *(ends + 4).tolist()], [*ends.tolist(), 4 * len(ids)]
+            values = [stored[a:b] for a, b in zip(starts, ends)]
+            known.update(zip(plain, values))
+            self.words.update(zip(alone[len(plain):], values[len(plain):]))
+        known.update((p, b"".join([self.words[w] for w in words])) for p, words in mixed)
+
     def _all(self, text: str, encoded) -> np.ndarray:
         if not self.offsets:
             return np.array(encoded.ids, dtype=np.int64)

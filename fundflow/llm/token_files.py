@@ -46,7 +46,7 @@ NO_ID = -(1 << 63)
 class TokenFileWriter:
     """Writes one file; ``stream`` is any binary stream."""
 
-    def __init__(self, stream, width: int, level: int = 3):
+    def __init__(self, stream, width: int, level: int = 1):
         self.stream, self.dtype = stream, f"<u{width}"
         self.compressor = zstandard.ZstdCompressor(level=level, write_content_size=True)
         self.entries: list[tuple[int, int, int]] = []
