@@ -2,6 +2,7 @@
 
 import math
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -220,7 +221,8 @@ def test_formulas_drawings_and_form_fields_are_visible():
     assert html_text.render("<p hidden><select><option>no</select></p>c") == "c"
 
 
-ODD_TEXTS = ["", " ", " a  b   c ", "a\n  b", "x \n y", "don't\t\t we ", "\n\n", "é 日本 😀", "<|endoftext|> a", "a\x1c b"]
+ODD_TEXTS = ["", " ", " a  b   c ", "a\n  b", "x \n y", "don't\t\t we ", "\n\n", "é 日本 😀", "<|endoftext|> a", "a\x1c b", "it's 5'll we're",
+             "½ x½½ 12a b9", "日本語 です。 \u00a0x y\u0301 ", "'s 's''s", "ab\x00 \x7f \x85z", "end.\nNext end, (next)"]
 
 
 def test_encoder_equals_whole_text_encoding():
@@ -236,8 +238,10 @@ def test_token_files_return_every_document(spark, docs, rows):
     files = token_files.write_token_files(docs, tokenizer_path())
     found = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
     assert sorted((r.doc_id is not None, r.doc_id or 0) for r in found) == [(r.doc_id is not None, r.doc_id or 0) for r in found]
-    encoder = Encoder(tokenizer_path())
-    assert Counter((r.doc_id, r.n_tokens) for r in found) == Counter((r[0], len(encoder.ids(r[1] or "")) + 1) for r in rows)
+    tokenizer = Encoder(tokenizer_path()).tokenizer
+    plain = [(r[0], [*tokenizer.encode(r[1] or "", add_special_tokens=False).ids, 2]) for r in rows]
+    assert Counter((r.doc_id, r.n_tokens, r.ids_crc32) for r in found) == Counter(
+        (doc_id, len(ids), zlib.crc32(np.array(ids, dtype="<u4").tobytes())) for doc_id, ids in plain)
     total = 0
     for r in found:
         assert r.start == total
