@@ -72,7 +72,7 @@ def daily_fund_balance(ledger: DataFrame) -> DataFrame:
     window over the daily series (one row per day).
     """
     z = zero_if_null
-    per_day = latest_per_user_day(ledger).groupBy("report_date").agg(
+    per_day = latest_per_user_day(ledger, "share_amt").groupBy("report_date").agg(
         F.count(F.lit(1)).alias("users"),
         F.sum(z("tbalance")).alias("fund_balance"), F.sum(z("ybalance")).alias("opening_balance"),
         F.sum(z("total_purchase_amt")).alias("purchase"), F.sum(z("total_redeem_amt")).alias("redeem"),
@@ -111,7 +111,7 @@ def balance_concentration(ledger: DataFrame, top_fraction: float = 0.01, accurac
     from the candidates alone and the ledger is read once.  The plan checks
     the candidate count per day and fails rather than return a wrong sum.
     """
-    daily = latest_per_user_day(ledger).filter(F.col("tbalance").isNotNull()).select(
+    daily = latest_per_user_day(ledger, "tbalance").filter(F.col("tbalance").isNotNull()).select(
         "report_date", "user_id", "tbalance")
     q = max(0.0, 1.0 - top_fraction - 3.0 / accuracy)
     stats = daily.groupBy("report_date").agg(

@@ -24,13 +24,13 @@ BREAKDOWN_FIELDS = [
 ]
 
 
-def daily_totals(ledger: DataFrame) -> DataFrame:
-    """Total inflow (purchase) and outflow (redeem) per valid report day.
+def daily_totals(ledger: DataFrame, start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+    """Total inflow (purchase) and outflow (redeem) per valid report day, optionally within a range.
 
     Every delivered row counts as it is; null amounts count as 0; days
     without rows are absent.
     """
-    return sum_by_day(valid_rows(ledger))
+    return sum_by_day(valid_rows(ledger, start, end))
 
 
 def sum_by_day(typed: DataFrame) -> DataFrame:

@@ -84,7 +84,7 @@ def active_user_days(ledger: DataFrame, start: DateLike | None = None,
     return active_rows(ledger, start, end).select("user_id", "report_date").distinct()
 
 
-def latest_rows(typed: DataFrame) -> DataFrame:
+def latest_rows(typed: DataFrame, last_amount: str = AMOUNT_FIELDS[-1]) -> DataFrame:
     """One row per (user_id, report_date) of a typed ledger: the latest delivery.
 
     The row with the greatest ``loaded_at`` wins; identical repeats are one
@@ -93,16 +93,20 @@ def latest_rows(typed: DataFrame) -> DataFrame:
     whatever order or batches the rows come in.  ``max`` over a struct is a
     partial aggregate: each task keeps only its latest row per key before
     the shuffle, which then carries one row per task for a user's many rows of a day.
+
+    Amounts after ``last_amount`` are neither read nor returned; as ties are settled
+    in column order, the others are the same without them.
     """
-    latest = F.max(F.struct("loaded_at", *AMOUNT_FIELDS)).alias("latest")
+    amounts = AMOUNT_FIELDS[:AMOUNT_FIELDS.index(last_amount) + 1]
+    latest = F.max(F.struct("loaded_at", *amounts)).alias("latest")
     return (typed.groupBy("user_id", "report_date").agg(latest)
-            .select("user_id", "report_date", *[F.col(f"latest.{c}").alias(c) for c in AMOUNT_FIELDS],
+            .select("user_id", "report_date", *[F.col(f"latest.{c}").alias(c) for c in amounts],
                     F.col("latest.loaded_at").alias("loaded_at")))
 
 
-def latest_per_user_day(ledger: DataFrame) -> DataFrame:
-    """Latest row per (user_id, valid report_date) of the raw ledger."""
-    return latest_rows(valid_rows(ledger).filter(F.col("user_id").isNotNull()))
+def latest_per_user_day(ledger: DataFrame, last_amount: str = AMOUNT_FIELDS[-1]) -> DataFrame:
+    """Latest row per (user_id, valid report_date) of the raw ledger, with the amounts up to ``last_amount``."""
+    return latest_rows(valid_rows(ledger).filter(F.col("user_id").isNotNull()), last_amount)
 
 
 # DuckDB reference SQL fragments over the raw tables.  ``ledger`` parses the

@@ -1,12 +1,14 @@
-"""Data-quality reports on the ledger before it is loaded or analysed."""
+"""Data-quality reports on the ledger before it is loaded or analysed, and the repair of missing amounts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import day_start, parse_date_key
-from fundflow.sources.schema import LEDGER_SCHEMA
+from fundflow.sources.schema import AMOUNT_FIELDS, LEDGER_SCHEMA
 
 # Columns whose nulls and negatives the validation rules look at.
 CORE_AMOUNTS = ["tbalance", "ybalance", "total_purchase_amt", "direct_purchase_amt", "total_redeem_amt"]
@@ -114,3 +116,34 @@ WITH x AS (
   UNION ALL SELECT user_id, report_date, loaded_at, 'transfer',
          transfer_amt - (tftobal_amt + tftocard_amt) FROM balance_ledger)
 SELECT * FROM x WHERE diff IS NOT NULL AND diff <> 0"""
+
+
+def repair_amounts(ledger: DataFrame) -> DataFrame:
+    """Missing amounts filled in where an identity leaves only one value; ``filled`` counts them.
+
+    The identities form a tree: each amount is the total of at most one and a part
+    of at most one.  So totals filled in from the smallest parts up to the balance, and
+    then parts from the balance down, are all that can be filled in.  A row that breaks a complete identity, before or after, stays as delivered.
+    """
+    def broken() -> Column:
+        checks = [F.coalesce(F.col(left) != sum((sign * F.col(c) for sign, c in terms), F.lit(0)), F.lit(False))
+                  for _, left, terms in IDENTITIES]
+        return reduce(lambda a, b: a | b, checks)
+
+    names = ledger.columns
+    delivered = ledger.withColumns({"_before": F.struct(*AMOUNT_FIELDS), "_contradictory": broken()})
+    filled = delivered
+    for _, left, terms in reversed(IDENTITIES):
+        filled = filled.withColumn(left, F.coalesce(left, sum((s * F.col(c) for s, c in terms), F.lit(0))))
+    for _, left, terms in IDENTITIES:
+        # As signed amounts an identity adds up to 0; a missing one balances the others.
+        signed = [(-1, left), *terms]
+        filled = filled.withColumns({name: F.coalesce(F.col(name), -sign * sum(
+            (s * F.col(c) for s, c in signed if c != name), F.lit(0))) for sign, name in terms})
+    # A one-row explode has Spark compute each amount once, rather than anew wherever it is named below.
+    filled = filled.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in filled.columns]))))
+    stays = F.col("_contradictory") | broken()
+    was_missing = [(F.col(f"_before.{c}").isNull() & F.col(c).isNotNull()).cast("int") for c in AMOUNT_FIELDS]
+    judged = filled.withColumns({"_stays": stays, "filled": F.when(stays, 0).otherwise(sum(was_missing, F.lit(0)))})
+    return judged.select(*[F.when(F.col("_stays"), F.col(f"_before.{c}")).otherwise(F.col(c)).alias(c) if c in AMOUNT_FIELDS
+                           else F.col(c) for c in names], "filled")

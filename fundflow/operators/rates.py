@@ -62,10 +62,11 @@ def with_latest_rate(series: DataFrame, bank_rates: DataFrame, tenor: str = "int
                     F.col("_asof.rate_date").alias("rate_date")))
 
 
-def daily_flow_with_yield(ledger: DataFrame, fund_yield: DataFrame, bank_rates: DataFrame) -> DataFrame:
-    """Daily totals with that day's fund yield and the overnight rate in force."""
+def daily_flow_with_yield(ledger: DataFrame, fund_yield: DataFrame, bank_rates: DataFrame,
+                          start: DateLike | None = None, end: DateLike | None = None) -> DataFrame:
+    """Daily totals with that day's fund yield and the overnight rate in force, optionally within a range."""
     y = bounded_broadcast(daily_yield(fund_yield)).withColumnRenamed("yield_date", "report_date")
-    with_yield = (daily_totals(ledger).join(y, "report_date", "left")
+    with_yield = (daily_totals(ledger, start, end).join(y, "report_date", "left")
                   .select("report_date", "purchase", "redeem",
                           F.col("mfd_daily_yield").alias("daily_yield"),
                           F.col("mfd_7daily_yield").alias("seven_day_yield")))
@@ -180,8 +181,7 @@ FROM um LEFT JOIN my USING (month)"""
 def flow_rate_correlation(ledger: DataFrame, fund_yield: DataFrame, bank_rates: DataFrame,
                           start: DateLike, end: DateLike) -> DataFrame:
     """Pearson correlation of daily purchase/redeem with seven-day yield and overnight rate."""
-    days = daily_flow_with_yield(ledger, fund_yield, bank_rates).filter(
-        F.col("report_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    days = daily_flow_with_yield(ledger, fund_yield, bank_rates, start, end)
     pairs = [(f, d) for f in ("purchase", "redeem") for d in ("seven_day_yield", "overnight_rate")]
     long = days.select(F.inline(F.array(*[
         F.struct(F.lit(f).alias("flow"), F.lit(d).alias("driver"),

@@ -121,6 +121,13 @@ def forecast_backtest(spark: SparkSession, data_dir: str,
     return forecast.backtest(flows.indexed_series(daily), daily, list(cutoffs), days)
 
 
+def flow_anomaly_causes(spark: SparkSession, data_dir: str, lookback: int = 28, threshold: float = 3.0,
+                        top: int = 5) -> DataFrame:
+    """The users behind each unusual flow day."""
+    ledger = read_ledger(spark, data_dir)
+    return forecast.anomaly_causes(ledger, flows.daily_totals(ledger).checkpoint(), lookback, threshold, top)
+
+
 # Candidates for the first training day, and the cut-offs they are tried at.
 WINDOW_STARTS = tuple(f"{year}-{month:02d}-01" for year, months in ((2013, range(7, 13)), (2014, range(1, 6))) for month in months)
 WINDOW_CUTOFFS = ("2014-05-31", "2014-06-30", "2014-07-31")

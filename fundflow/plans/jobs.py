@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import format_date_key, month_start, parse_date_key
-from fundflow.operators import activity, balances, cities, flows, forecast, snapshot
+from fundflow.operators import activity, balances, cities, flows, forecast, quality, snapshot
 from fundflow.plans import forecasts, reports
 from fundflow.session import work_path
 from fundflow.sources import files
@@ -188,6 +188,14 @@ def user_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None
     return spark.read.schema(summary.schema).parquet(path).select(*cols)
 
 
+def ledger_amount_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The ledger with missing amounts filled in from its identities, written as a table; returns the table."""
+    path = _out(spark, out_dir, "repaired-ledger")
+    repaired = quality.repair_amounts(read_ledger(spark, data_dir))
+    repaired.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(repaired.schema).parquet(path)
+
+
 def clean_user_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Profiles as a table of one row per user (``clean``); contradictory users' rows go to ``quarantine``.
 

@@ -27,7 +27,7 @@ def monthly_fund_flow(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_flow_profile(spark: SparkSession, data_dir: str, start: str = "2014-03-01",
                          end: str = "2014-08-31") -> DataFrame:
-    return flows.weekday_profile(flows.daily_totals(read_ledger(spark, data_dir)), start, end)
+    return flows.weekday_profile(flows.daily_totals(read_ledger(spark, data_dir), start, end), start, end)
 
 
 def daily_flow_moving_average(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:

@@ -7,6 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructType
 
 from fundflow.functions.dates import day_start
 from fundflow.functions.numbers import row_flow_zero_nulls, zero_if_null
@@ -44,6 +45,14 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
+def read_sink(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """What batches have written to ``path``; no rows if none has run yet."""
+    sink = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not sink.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(sink):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def on_time(lateness_days: int, deadline_from: str = "report_date") -> F.Column:
     """A row is on time when it arrived before the start of its day + 1 + lateness days."""
     return F.col("loaded_at") < day_start(F.date_add(F.col(deadline_from), 1 + lateness_days))
@@ -100,7 +109,7 @@ def day_totals(changes: DataFrame) -> DataFrame:
 
 def daily_flow_result(spark: SparkSession, sink: str, lateness_days: int = 3) -> DataFrame:
     """Totals per day with at least one on-time row: final ones as written, open ones summed so far."""
-    changes = spark.read.schema(DAY_CHANGES).parquet(f"{sink}/changes")
+    changes = read_sink(spark, f"{sink}/changes", DAY_CHANGES)
     seen_until = changes.agg(F.max("seen_until")).first()[0]
     flows = day_totals(open_days(changes, seen_until, lateness_days)).drop("rows")
     if seen_until is not None:
@@ -137,7 +146,7 @@ def stream_weekly_active_users(spark: SparkSession, source: str, sink: str, chec
         write_batch(counting.select("window_start", "window_end", "user_id").distinct(), sink, batch_id)
 
     run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
-    pairs = spark.read.schema(ACTIVE_PAIRS).parquet(sink).select("window_start", "window_end", "user_id").distinct()
+    pairs = read_sink(spark, sink, ACTIVE_PAIRS).select("window_start", "window_end", "user_id").distinct()
     return pairs.groupBy("window_start", "window_end").agg(F.count(F.lit(1)).alias("active_users"))
 
 
@@ -160,7 +169,7 @@ def stream_user_sessions(spark: SparkSession, source: str, sink: str, checkpoint
         write_batch(per_day, sink, batch_id)
 
     run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
-    days = (spark.read.schema(ACTIVE_DAYS).parquet(sink).groupBy("user_id", "report_date").agg(F.sum("flow").alias("flow"))
+    days = (read_sink(spark, sink, ACTIVE_DAYS).groupBy("user_id", "report_date").agg(F.sum("flow").alias("flow"))
             .withColumn("active", F.lit(True)))
     return sessions_from_days(days, gap)
 
@@ -207,4 +216,6 @@ def stream_ingest_ledger_files(spark: SparkSession, landing: str, sink: str, che
          .partitionBy("batch_id", "status").parquet(sink))
 
     run_until_caught_up(stream, handle, checkpoint)
-    return split_classified(spark.read.parquet(sink), keys)
+    nothing = spark.createDataFrame([], "source_file string, line_no long, line string, file_path string")
+    classified = classify_ledger_lines(nothing, keys=keys).schema.add("batch_id", IntegerType())
+    return split_classified(read_sink(spark, sink, classified), keys)

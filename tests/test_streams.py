@@ -149,3 +149,12 @@ def test_file_ingest_keeps_carriage_returns(spark, scratch):
     assert [(r.line_no, r.user_id) for r in accepted.collect()] == [(4, 3)]
     assert sorted((r.line_no, r.line, r.reason) for r in quarantined.collect()) == [
         (2, "1,20140801,1,1,1,1,0,0,0\r\r", "bad_number"), (3, "2,2014\r", "short")]
+
+
+def test_streams_without_any_arrival_are_empty(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.mkdir(landing)
+    for name, job in [("lines", ledger_streams.stream_ingest_ledger_files), ("flow", ledger_streams.stream_daily_fund_flow),
+                      ("weeks", ledger_streams.stream_weekly_active_users), ("sessions", ledger_streams.stream_user_sessions)]:
+        result = job(spark, landing, os.path.join(scratch, name), os.path.join(scratch, f"{name}-checkpoint"))
+        assert [df.count() for df in (result if isinstance(result, tuple) else (result,))] in ([0], [0, 0])
