@@ -45,9 +45,10 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page as its WARC record tells, after writing the archives and their index."""
-    records = warc.write_archives(_table(spark, data_dir, "pages"))
-    return warc.read_archives(warc.write_index(records))
+    """Every page as its WARC record tells, found by its URL after writing the archives and their index."""
+    pages = _table(spark, data_dir, "pages")
+    index = warc.write_index(warc.write_archives(pages))
+    return warc.read_records(warc.find_captures(index, pages))
 
 
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:

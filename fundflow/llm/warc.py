@@ -18,6 +18,7 @@ import bisect
 import gzip
 import hashlib
 import json
+import math
 import re
 import struct
 import sys
@@ -40,6 +41,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 MAX_FILE_BYTES = 1 << 30
 BLOCK_LINES = 3000
 READ_BYTES = 4 << 20
+TASK_BYTES = 64 << 20
 FOOTER, FOOTER_BYTES = "<QI", 12
 ENTRY = "page_id long, key string, path string, offset long, length long"
 
@@ -172,52 +174,85 @@ def write_index(records: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 class IndexFile:
-    """One index file; reads its directory at once and blocks as needed."""
+    """One index file; reads its directory at once and blocks as needed, the last one being kept."""
 
     def __init__(self, path: str):
         self.file = open_file(path)
         at, length = struct.unpack(FOOTER, self.file.read_at(FOOTER_BYTES, self.file.size() - FOOTER_BYTES))
         self.directory = json.loads(gzip.decompress(self.file.read_at(length, at)))
-
-    def block(self, i: int) -> list[tuple[str, list]]:
-        _, at, length = self.directory[i]
-        lines = gzip.decompress(self.file.read_at(length, at)).decode().split("\n")
-        return [(key, json.loads(value)) for key, _, value in (line.partition(" ") for line in lines)]
-
-    def find(self, key: str) -> list[list]:
+        self.first_keys = [key for key, _, _ in self.directory]
+        self.kept = None
+
+    def block(self, i: int) -> tuple[list[str], list[str]]:
+        """Keys of a block in order, and what it says of each."""
+        if self.kept is None or self.kept[0] != i:
+            _, at, length = self.directory[i]
+            lines = gzip.decompress(self.file.read_at(length, at)).decode().split("\n")
+            keys, _, values = zip(*[line.partition(" ") for line in lines])
+            self.kept = i, keys, values
+        return self.kept[1:]
+
+    def find(self, key: str) -> Iterator[list]:
         """Entries of a key: page id, archive, offset and length of each record."""
-        first_keys = [k for k, _, _ in self.directory]
-        found = []
-        for i in range(max(0, bisect.bisect_left(first_keys, key) - 1), len(first_keys)):
-            if first_keys[i] > key:
+        for i in range(max(0, bisect.bisect_left(self.first_keys, key) - 1), len(self.directory)):
+            if self.first_keys[i] > key:
                 break
-            found += [value for k, value in self.block(i) if k == key]
-        return found
+            keys, values = self.block(i)
+            yield from map(json.loads, values[bisect.bisect_left(keys, key):bisect.bisect_right(keys, key)])
+
+
+def find_captures(index: DataFrame, urls: DataFrame) -> DataFrame:
+    """``path``, ``offset`` and ``length`` of every capture of the URLs in column ``url`` of ``urls``.
+
+    URLs are looked up in the order of their keys, each once, so a task reads
+    neighbouring index blocks only.  It finds the files by their key ranges and the
+    blocks in their directories.  URLs without a capture give no rows.
+    """
+    # One row per index file.
+    files = [tuple(r) for r in index.orderBy("first_key", "last_key").select("path", "first_key", "last_key").collect()]
+    last_keys = [last for _, _, last in files]
+
+    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"key": [url_key(url) for url in batch["url"]]}).drop_duplicates()
+
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        opened, found = {}, []
+        for batch in batches:
+            for key in batch["key"]:
+                # A key may go on in the files that follow.
+                for path, first, _ in files[bisect.bisect_left(last_keys, key):]:
+                    if first > key:
+                        break
+                    if path not in opened:
+                        opened = {path: IndexFile(path)}
+                    for entry in opened[path].find(key):
+                        found.append(entry[1:])
+                        if len(found) == BLOCK_LINES:
+                            yield pd.DataFrame(found, columns=["path", "offset", "length"])
+                            found = []
+        yield pd.DataFrame(found, columns=["path", "offset", "length"])
+
+    wanted = urls.select("url").mapInPandas(keys, "key string").distinct()
+    return saved(wanted.repartitionByRange("key").sortWithinPartitions("key")
+                 .mapInPandas(find, "path string, offset long, length long"), "warc-captures")
 
 
 def lookup(index: DataFrame, url: str) -> list[dict]:
     """All captures of ``url``, by binary search and range reads."""
-    key, found = url_key(url), []
-    for row in index.filter((F.col("first_key") <= key) & (F.col("last_key") >= key)).orderBy("first_key").collect():
-        for _, path, at, length in IndexFile(row["path"]).find(key):
-            with open_file(path) as file:
-                found.append(parse_record(file.read_at(length, at)))
+    found = []
+    for path, at, length in find_captures(index, index.sparkSession.createDataFrame([(url,)], "url string")).collect():
+        with open_file(path) as file:
+            found.append(parse_record(file.read_at(length, at)))
     return found
 
 
-def read_archives(index: DataFrame) -> DataFrame:
-    """Every record that ``index`` lists, read back from the archives.
+def read_records(captures: DataFrame) -> DataFrame:
+    """The records at the places that ``captures`` (stored) names, read back from the archives.
 
-    Index blocks are read in parallel.  Their entries are then dealt out by
-    archive and place, so that each task reads neighbouring records together.
+    Places are dealt out by archive and neighbourhood, about ``TASK_BYTES`` of
+    archives to a task, which reads neighbouring records together.
     """
-    def entries(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path in batch["path"]:
-                file = IndexFile(path)
-                for i in range(len(file.directory)):
-                    yield pd.DataFrame([value[1:] for _, value in file.block(i)], columns=["path", "offset", "length"])
-
     def records(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for path, places in batch.groupby("path", sort=False):
@@ -233,8 +268,9 @@ def read_archives(index: DataFrame) -> DataFrame:
                             run = []
                         run.append((at, length))
 
-    listed = saved(index.select("path").repartition(max(1, index.count())).mapInPandas(
-        entries, "path string, offset long, length long"), "warc-entries")
-    near = F.floor(F.col("offset") / (4 * READ_BYTES))
-    return (listed.repartition("path", near).sortWithinPartitions("path", "offset")
+    # Spark would judge by the size of these short rows and give them all to one task.
+    total = captures.agg(F.sum("length")).first()[0] or 0
+    tasks = max(math.ceil(total / TASK_BYTES), captures.sparkSession.sparkContext.defaultParallelism)
+    near = F.floor(F.col("offset") / READ_BYTES)
+    return (captures.repartition(tasks, "path", near).sortWithinPartitions("path", "offset")
             .mapInPandas(records, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from fundflow.llm import (
     components, decontamination, html_text, license_scan, mixing, near_duplicates, quality_rules, token_counts, token_files,
@@ -267,8 +268,12 @@ def test_one_document_is_read_from_its_own_frame(tmp_path):
 def test_archives_round_trip_and_lookup(spark):
     pages = [(i, f"http://www.site{i % 7}.example.com/p{i}?q=é#top", f"<p>page {i % 30}</p>") for i in range(100)]
     pages += [(200, None, None), (201, "not a url [", ""), (None, "http://x.example/", "<p>page 1</p>")]
-    index = warc.write_index(warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string")))
-    found = warc.read_archives(index).collect()
+    table = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(5)
+    index = warc.write_index(warc.write_archives(table))
+    records = warc.read_records(warc.find_captures(index, table.union(table)))
+    # Several archives are read by several tasks.
+    assert records.select(F.spark_partition_id()).distinct().count() > 1
+    found = records.collect()
     largest = {}
     for i, _, html in pages:
         largest[html or ""] = max(largest.get(html or "", -1), -1 if i is None else i)
@@ -309,6 +314,6 @@ def test_empty_tables_give_empty_results(spark, empty):
         quality_rules.keep_good(empty, labels), toxicity.toxicity(empty, labels), license_scan.find_licenses(empty),
         token_counts.count_tokens(empty, tokenizer_path()), html_text.extract_text(pages, "page_id"),
         token_files.read_token_files(token_files.write_token_files(empty, tokenizer_path())),
-        warc.read_archives(warc.write_index(warc.write_archives(pages))),
+        warc.read_records(warc.find_captures(warc.write_index(warc.write_archives(pages)), pages)),
     ]:
         assert result.count() == 0
