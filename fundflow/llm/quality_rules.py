@@ -148,13 +148,16 @@ def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", min_words:
     stratum is one of its own.  A document labelled both ways counts as not
     good.  Without labels only the base rule rejects.
     """
-    keyed = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text", *row_key("doc_id", "text"))
-    measured = saved(text_metrics(keyed, "doc_id", "stratum", "key_a", "key_b"), "text-metrics")
+    keyed = docs.select("doc_id", F.col(stratum).cast("string").alias("stratum"), "text", *row_key("doc_id", "text"),
+                        F.xxhash64("text").alias("text_key"))
+    measured = saved(text_metrics(keyed, "doc_id", "stratum", "key_a", "key_b", "text_key"), "text-metrics")
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     measured = measured.withColumn("base_failed", base_failed)
     good_ids = (labels.groupBy(F.col("doc_id").alias("_id")).agg(F.min("quality").alias("_quality"))
                 .filter("_quality = 1 AND _id IS NOT NULL"))
     good = measured.filter("NOT base_failed").join(good_ids, F.col("doc_id") == F.col("_id"), "left_semi")
+    # The bound holds for independent trials, so copies of a text are one.
+    good = good.dropDuplicates(["stratum", "text_key"])
     settings = saved(select_settings(good, max_false_rejection, error), "quality-settings")
     settings = settings.withColumnRenamed("stratum", "_stratum")
     judged = measured.join(small_side(settings), F.col("stratum").eqNullSafe(F.col("_stratum")), "left")
