@@ -48,14 +48,14 @@ def _forms(word):
 OTHER = -0.1
 
 
-def learn_scores(texts: DataFrame, prior: float = 50.0, min_documents: int = 5, max_forms: int = 200_000) -> tuple[dict[str, float], float]:
+def learn_scores(texts: DataFrame, prior: float = 50.0, min_documents: int = 5) -> tuple[dict[str, float], float]:
     """Scores of word forms, and the score of any other token.
 
     ``texts`` has ``text`` and ``toxic`` (0 or 1).  A form counts once per
     document.  Forms are kept if they occur in ``min_documents`` documents and
     their log-odds lie further above zero, in standard errors, than the highest
-    of as many forms would by chance.  Those are few, as toxic language is; more
-    than ``max_forms`` raise an error rather than be cut.
+    of as many forms would by chance.  Those are few, as toxic language is, and
+    the number of texts bounds them.
     """
     found = texts.select("toxic", F.explode(F.array_distinct(F.flatten(F.transform(
         F.regexp_extract_all(F.lower("text"), F.lit(r"(?U)\w+"), 0), _forms)))).alias("form"))
@@ -73,10 +73,7 @@ def learn_scores(texts: DataFrame, prior: float = 50.0, min_documents: int = 5,
     error = F.sqrt(1 / (F.col("t") + prior * share) + 1 / (F.col("n") - F.col("t") + prior * share))
     counts = saved(counts, "word-forms")
     chance = math.sqrt(2 * math.log(max(2, counts.count())))
-    forms = (counts.select("form", score.alias("score"), (score / error).alias("z")).filter(F.col("z") >= chance)
-             .limit(max_forms + 1).toPandas())
-    if len(forms) > max_forms:
-        raise ValueError(f"more than {max_forms} toxic word forms; raise max_forms")
+    forms = counts.select("form", score.alias("score"), (score / error).alias("z")).filter(F.col("z") >= chance).toPandas()
     return dict(zip(forms["form"], forms["score"].astype(float))), OTHER
 
 
@@ -191,7 +188,7 @@ def without_near_copies(texts: DataFrame) -> DataFrame:
     return texts.groupBy("toxic", sketch.alias("_sketch")).agg(F.min("text").alias("text")).select("text", "toxic")
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 1e-3) -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 1e-3, max_learning_texts: int = 1_000_000) -> DataFrame:
     """Toxic passages and a score for each row of ``docs``.
 
     ``docs`` has ``doc_id`` and ``text``; ``labels`` has ``doc_id`` and
@@ -200,12 +197,17 @@ def toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 1e-3) -> Dat
     chance with a probability of at most ``threshold``) and ``score``, from 0 to
     1; 0.5 is where the best passages reach that probability.  Texts without
     tokens, and all texts if the labels show only one class, score near 0.  A
-    document labelled both ways counts as toxic.
+    document labelled both ways counts as toxic.  Of more than
+    ``max_learning_texts`` different labelled texts, about that many, chosen by
+    hash, are learned from; all documents are scored.
     """
     known = (labels.filter("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.max("toxic").cast("int").alias("toxic")))
     labelled = docs.select("doc_id", "text").join(small_side(saved(known, "toxic-labels")), F.col("doc_id") == F.col("_id"))
     learning = saved(without_near_copies(labelled), "toxic-texts")
+    texts = learning.count()
+    if texts > max_learning_texts:
+        learning = learning.filter(F.pmod(F.xxhash64("text"), F.lit(texts)) < max_learning_texts)
     scores, other = learn_scores(learning)
     scale, location = calibrate(scan_texts(learning.filter("toxic = 0"), scores, other))
     scanned = scan_texts(docs, scores, other, "doc_id")
