@@ -14,8 +14,10 @@ from __future__ import annotations
 import re
 import sys
 import unicodedata
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Generator, Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -46,14 +48,33 @@ HIDDEN_STYLE = re.compile(r"(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|col
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
+# Kinds of input whose value is not shown as text.
+WORDLESS = frozenset("checkbox color file hidden image password radio range".split())
+# More columns or rows than this a cell can't span.
+MAX_SPAN = 1000
+# Lines of lists nested deeper than this many columns are not indented further.
+MAX_INDENT = 200
+DEEP = " " * MAX_INDENT
+
+
 class Element:
-    __slots__ = ("tag", "children", "hidden", "start", "foreign")
+    __slots__ = ("tag", "children", "hidden", "foreign", "values")
 
-    def __init__(self, tag: str, hidden: bool = False, start: int = 1, foreign: bool = False):
-        self.tag, self.children, self.hidden, self.start = tag, [], hidden, start
+    def __init__(self, tag: str, hidden: bool = False, foreign: bool = False, values: dict[str, str | None] | None = None):
+        self.tag, self.children, self.hidden, self.values = tag, [], hidden, values or {}
         # In a formula or drawing, where any element may close itself.
         self.foreign = foreign
 
+    def number(self, name: str) -> int | None:
+        """A whole number given as an attribute."""
+        value = (self.values.get(name) or "").strip()
+        return int(value) if re.fullmatch("-?[0-9]{1,9}", value) else None
+
+    @property
+    def closed(self) -> bool:
+        """Whether the element shows nothing but its summary."""
+        return self.tag == "details" and "open" not in self.values
+
 
 class TreeBuilder(HTMLParser):
     """Builds the element tree of a page."""
@@ -86,11 +107,12 @@ class TreeBuilder(HTMLParser):
             self._close(("p",), ("td", "th", "li", "div", "table", "button"))
         values = dict(attrs)
         hidden = (tag in UNSEEN or "hidden" in values or bool(HIDDEN_STYLE.search(values.get("style") or ""))
-                  or (tag == "input" and (values.get("type") or "").lower() == "hidden"))
-        start = values.get("start") or ""
+                  or (tag == "dialog" and "open" not in values) or (self.open[-1].closed and tag != "summary"))
         parent = self.open[-1]
         foreign = tag in ("svg", "math") or (parent.foreign and parent.tag != "foreignobject")
-        element = Element(tag, hidden, int(start) if start.isascii() and start.isdigit() and len(start) < 10 else 1, foreign)
+        element = Element(tag, hidden, foreign, values)
+        if tag == "input" and (values.get("type") or "").lower() not in WORDLESS:
+            element.children.append(values.get("value") or "")
         if tag == "select":
             self.one_option, self.shown = "multiple" not in values and (values.get("size") or "1").strip() in ("0", "1"), None
         elif tag == "option" and self.one_option:
@@ -119,7 +141,8 @@ class TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.open[-1].tag == "head" and SPACE.sub("", data):
             self.open.pop()
-        self.open[-1].children.append(data)
+        if not self.open[-1].closed:
+            self.open[-1].children.append(data)
 
 
 def _width(text: str) -> int:
@@ -166,48 +189,97 @@ def _rows(table: Element) -> Iterator[Element]:
                 yield from _rows(child)
 
 
-def _table(element: Element, out: _Lines) -> None:
+# The functions below render nested parts by yielding them to :func:`_run`, not by
+# calling each other: pages may nest deeper than Python's own calls.
+Task = Generator["Task", list[str] | None, list[str] | None]
+
+
+def _run(task: Task) -> list[str] | None:
+    """The result of a task that yields the tasks whose results it needs."""
+    waiting, result = [task], None
+    while waiting:
+        try:
+            waiting.append(waiting[-1].send(result))
+            result = None
+        except StopIteration as done:
+            waiting.pop()
+            result = done.value
+    return result
+
+
+def _table(element: Element, out: _Lines) -> Task:
     for child in element.children:  # captions and misplaced content come first, as browsers show them
         if isinstance(child, str) or (not child.hidden and child.tag not in ("tr", "thead", "tbody", "tfoot")):
-            _render([child], out)
+            yield _render([child], out)
     out.end_line()
-    grid = []
+    # Rows of (first column, column after the last, lines); ``taken`` has the rows that cells from above still reach into.
+    grid, taken = [], {}
     for row in _rows(element):
-        loose = [c for c in row.children if isinstance(c, str) or c.tag not in ("td", "th")]
-        _render(loose, out)
+        yield _render([c for c in row.children if isinstance(c, str) or c.tag not in ("td", "th")], out)
         out.end_line()
-        cells = [_lines_of(c.children) for c in row.children if isinstance(c, Element) and c.tag in ("td", "th") and not c.hidden]
-        if any(cells):
+        cells, column, below = [], 0, {}
+        for cell in row.children:
+            if isinstance(cell, str) or cell.tag not in ("td", "th") or cell.hidden:
+                continue
+            while taken.get(column):
+                column += 1
+            wide, high = (min(cell.number(name) or 1, MAX_SPAN) for name in ("colspan", "rowspan"))
+            cells.append((column, column + max(wide, 1), (yield _lines_of(cell.children))))
+            below.update(dict.fromkeys(range(*cells[-1][:2]), high - 1))
+            column = cells[-1][1]
+        taken = {c: n - 1 for c, n in taken.items() if n > 1} | {c: n for c, n in below.items() if n > 0}
+        if any(lines for _, _, lines in cells):
             grid.append(cells)
-    n = max(map(len, grid), default=0)
-    widths = [max((_width(line) for row in grid if i < len(row) for line in row[i]), default=0) for i in range(n)]
-    lines = []
+    if grid:
+        out.add(_aligned(grid))
+
+
+def _aligned(grid: list[list[tuple[int, int, list[str]]]]) -> list[str]:
+    """The lines of a table, each cell starting where its column does."""
+    columns = sorted({first for row in grid for first, _, _ in row})
+    widths = dict.fromkeys(columns, 0)
+    # Cells over fewer columns first; wider ones then stretch their last column as far as needed.
+    for first, end, lines in sorted((c for row in grid for c in row), key=lambda c: c[1] - c[0]):
+        covered = columns[bisect_left(columns, first):bisect_left(columns, end)]
+        room = sum(widths[c] + 2 for c in covered) - 2
+        widths[covered[-1]] += max(0, max(map(_width, lines), default=0) - room)
+    starts = dict(zip(columns, accumulate((widths[c] + 2 for c in columns), initial=0)))
+    out = []
     for row in grid:
-        for k in range(max(map(len, row))):
-            cells = [cell[k] if k < len(cell) else "" for cell in row]
-            lines.append("  ".join(c + " " * (w - _width(c)) for c, w in zip(cells, widths)).rstrip(" "))
-    if lines:
-        out.add(lines)
-
-
-def _list(element: Element, out: _Lines) -> None:
-    number = element.start
+        for k in range(max(len(lines) for _, _, lines in row)):
+            line, at = [], 0
+            for first, _, lines in row:
+                if k < len(lines):
+                    line.append(" " * (starts[first] - at) + lines[k])
+                    at = starts[first] + _width(lines[k])
+            out.append("".join(line).rstrip(" "))
+    return out
+
+
+def _list(element: Element, out: _Lines) -> Task:
+    items = [c for c in element.children if isinstance(c, Element) and c.tag == "li" and not c.hidden]
+    step = -1 if "reversed" in element.values else 1
+    number = element.number("start")
+    if number is None:
+        number = len(items) if step < 0 else 1
     for child in element.children:
         if isinstance(child, Element) and child.tag == "li":
             if child.hidden:
                 continue
-            lines = _lines_of(child.children)
+            lines = yield _lines_of(child.children)
+            if child.number("value") is not None:
+                number = child.number("value")
             mark = f"{number}. " if element.tag == "ol" else "- "
-            number += 1
+            number += step
             if lines:
                 out.end_line()
-                out.add([mark + lines[0], *[" " * len(mark) + line if line else "" for line in lines[1:]]])
+                indent = " " * len(mark)
+                out.add([mark + lines[0], *[indent + line if line and not line.startswith(DEEP) else line for line in lines[1:]]])
         else:
-            _render([child], out)
+            yield _render([child], out)
 
 
-def _render(children: list, out: _Lines) -> None:
-    # An explicit stack of work: pages may nest deeper than Python's own.
+def _render(children: list, out: _Lines) -> Task:
     work = list(reversed(children))
     while work:
         node = work.pop()
@@ -227,9 +299,9 @@ def _render(children: list, out: _Lines) -> None:
                 if text.strip():
                     out.add([line.rstrip() for line in text.split("\n")])
             elif node.tag == "table":
-                _table(node, out)
+                yield _table(node, out)
             elif node.tag in ("ul", "ol"):
-                _list(node, out)
+                yield _list(node, out)
             else:
                 work.append(lambda spaced=spaced: out.end_block(spaced))
                 work += reversed(node.children)
@@ -251,9 +323,9 @@ def _texts(element: Element) -> Iterator[str]:
             work += reversed(node.children)
 
 
-def _lines_of(children: list) -> list[str]:
+def _lines_of(children: list) -> Task:
     out = _Lines()
-    _render(children, out)
+    yield _render(children, out)
     out.end_line()
     return out.lines
 
@@ -265,15 +337,14 @@ def render(html: str | None) -> str:
     builder = TreeBuilder()
     builder.feed(html)
     builder.close()
-    try:
-        return "\n".join(_lines_of(builder.root.children))
-    except RecursionError:
-        # Lists and tables nested hundreds deep: their text without the layout.
-        return "\n".join(line for t in _texts(builder.root) if (line := SPACE.sub(" ", t).strip()))
+    return "\n".join(_run(_lines_of(builder.root.children)))
 
 
 def extract_text(pages: DataFrame, *keep: str) -> DataFrame:
-    """``text`` for each row of ``pages``, rendered from its ``html``; the columns named in ``keep`` stay."""
+    """``text`` for each row of ``pages``, rendered from its ``html``; the columns named in ``keep`` stay.
+
+    A null, empty or wholly hidden page has an empty text.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             text = pa.array([render(h) for h in batch.column("html").to_pylist()], pa.string())

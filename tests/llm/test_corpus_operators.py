@@ -202,6 +202,30 @@ def test_layout_of_visible_text():
     assert "deep" in html_text.render("<div>" * 5000 + "deep") and "deep" in html_text.render("<ul><li>" * 2000 + "deep")
 
 
+def test_cells_stand_in_the_columns_they_span():
+    page = ("<table><tr><th colspan=2>Both<th>C<tr><td rowspan=2>tall<td>b1<td>c1<tr><td>b2<td>c2"
+            "<tr><td colspan=3>a line as wide as the whole table<tr><td>x<td colspan=0>y<td>z</table>")
+    assert html_text.render(page) == ("Both      C\ntall  b1  c1\n      b2  c2\na line as wide as the whole table\nx     y   z")
+
+
+def test_buttons_and_closed_elements():
+    assert html_text.render("<input type=submit value=Send> <input value=Ann> <input type=password value=no>") == "Send Ann"
+    assert html_text.render("<dialog>no</dialog><dialog open>yes</dialog>") == "yes"
+    assert html_text.render("<details><summary>More</summary>no<p>no</details><details open><summary>S</summary>yes</details>") == "More\nS\nyes"
+
+
+def test_lists_count_as_told():
+    assert html_text.render("<ol reversed><li>a<li>b<li value=7>c<li>d</ol>") == "4. a\n3. b\n7. c\n6. d"
+    assert html_text.render("<ol start=-1><li>a<li hidden>no<li>b</ol>") == "-1. a\n0. b"
+
+
+def test_deep_nesting_keeps_its_layout():
+    depth = 1500
+    lines = [line for line in html_text.render("<ul><li>a" * depth).split("\n") if line]
+    assert len(lines) == depth and lines[2] == "    - a" and lines[-1].endswith(" - a")
+    assert html_text.render("<table><tr><td>a<td>" * depth + "<ol><li>x<li>y").endswith("2. y")
+
+
 def test_content_ends_an_open_head():
     assert html_text.render("<head><title>T</title><p>Text") == "Text"
     assert html_text.render("<html><head>\n<meta charset=utf-8><title>T</title>\nText <b>too</b>") == "Text too"
