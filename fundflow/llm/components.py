@@ -8,10 +8,18 @@ from pyspark.sql import functions as F
 from fundflow.llm.text import saved
 
 
+# Tasks over which the edges of one node are spread.
+SPREAD = 16
+
+
 def _stars(edges: DataFrame) -> DataFrame:
-    """Tie the neighbours of each node to the smallest of them, ``edges`` being (node, other) in one or both directions."""
+    """Tie the neighbours of each node to the smallest of them, ``edges`` being (node, other) in one or both directions.
+
+    A node's edges are spread over ``SPREAD`` tasks, each of which gets the node's smallest neighbour.
+    """
     least = edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("least"))
-    return edges.join(least, "node")
+    everywhere = least.withColumn("part", F.explode(F.array(*[F.lit(i) for i in range(SPREAD)])))
+    return edges.withColumn("part", F.pmod(F.xxhash64("other"), F.lit(SPREAD)).cast("int")).join(everywhere, ["node", "part"]).drop("part")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -21,8 +29,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     alternate: neighbours above a node, then those below it, are tied to its
     smallest neighbour, until only stars around the smallest nodes are left.
     That takes a number of rounds that grows with the logarithm of the graph.
-    Minima are partial aggregates and the joins back to them can be split, so
-    a node with very many edges doesn't gather in one task.  An edge from a
+    Minima are partial aggregates and the joins back to them are spread, so a
+    node with very many edges doesn't gather in one task.  An edge from a
     node to itself makes a component of one; no edges give no rows.
     """
     named = saved(edges.select("a", "b").filter("a IS NOT NULL AND b IS NOT NULL"), "edges")
