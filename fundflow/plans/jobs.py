@@ -2,8 +2,8 @@
 
 Each job takes the data folder and an output folder.  When the output folder
 is omitted, a fresh one is made under the session's shared checkpoint folder
-(``spark.checkpoint.dir``), never in a machine-local temporary folder.  Each
-job returns its result as a DataFrame read back from what it wrote.
+(``spark.checkpoint.dir``; a local session without one makes itself a
+temporary folder).  Each job returns its result as a DataFrame read back from what it wrote.
 """
 
 from __future__ import annotations
