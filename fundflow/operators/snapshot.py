@@ -13,6 +13,8 @@ completes it.  Older versions may be deleted once no reader uses them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructField, StructType
@@ -56,25 +58,30 @@ def _newest_days(spark: SparkSession, table_path: str) -> tuple[int, dict[str, s
     return (folders[-1][0] if folders else 0), {day: folder for _, day, folder in folders}
 
 
-def _read_days(spark: SparkSession, table_path: str, folders: list[str]) -> DataFrame:
+def _read_days(spark: SparkSession, table_path: str, folders: list[str], schema: StructType) -> DataFrame:
     if not folders:
-        return spark.createDataFrame([], LATEST_SCHEMA).select(*TABLE_COLUMNS)
-    return (spark.read.schema(LATEST_SCHEMA).option("basePath", table_path).parquet(*folders)
-            .select(*TABLE_COLUMNS))
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("basePath", table_path).parquet(*folders)
+            .select(*schema.names))
+
+
+def read_days(spark: SparkSession, table_path: str, schema: StructType = LATEST_SCHEMA) -> DataFrame:
+    """The current rows of a table kept by report day; later merges do not change what is read."""
+    return _read_days(spark, table_path, list(_newest_days(spark, table_path)[1].values()), schema)
 
 
 def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
-    """The current rows of a latest-row table; later merges do not change what is read."""
-    return _read_days(spark, table_path, list(_newest_days(spark, table_path)[1].values()))
+    """The current rows of a latest-row table."""
+    return read_days(spark, table_path)
 
 
-def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
-    """Merge typed ledger rows into the latest-row table at ``table_path``.
+def merge_days(spark: SparkSession, updates: DataFrame, table_path: str, settle: Callable[[DataFrame], DataFrame],
+               schema: StructType = LATEST_SCHEMA, parts: tuple[str, ...] = ()) -> None:
+    """Merge typed ledger rows into a table kept by report day.
 
-    A stored row is replaced only by a row with a greater ``loaded_at`` (ties
-    resolve as in :func:`latest_rows`), so merging in any order, in any batch
-    split, or replaying a batch gives the same table.  Only the report days
-    present in ``updates`` are read and written.  One merge may run at a time.
+    ``settle`` turns the ledger rows of a day, stored and new, into the rows to store,
+    of the given ``schema`` and partitioned within the day by ``parts``.  Only the
+    report days present in ``updates`` are read and written.  One merge may run at a time.
     """
     version, stored = _newest_days(spark, table_path)
     combined = updates.select(*TABLE_COLUMNS)
@@ -82,12 +89,22 @@ def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> N
         # At most one value per calendar day.
         touched = [str(row.report_date) for row in updates.select("report_date").distinct().collect()]
         folders = [stored[day] for day in touched if day in stored]
-        combined = combined.unionByName(_read_days(spark, table_path, folders))
-    (latest_rows(combined).hint("rebalance", F.col("report_date")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("report_date")
+        combined = combined.unionByName(_read_days(spark, table_path, folders, schema).select(*TABLE_COLUMNS))
+    (settle(combined).hint("rebalance", F.col("report_date")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("report_date", *parts)
      .parquet(f"{table_path}/version={version + 1}"))
 
 
+def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
+    """Merge typed ledger rows into the latest-row table at ``table_path``.
+
+    A stored row is replaced only by a row with a greater ``loaded_at`` (ties
+    resolve as in :func:`latest_rows`), so merging in any order, in any batch
+    split, or replaying a batch gives the same table.
+    """
+    merge_days(spark, updates, table_path, latest_rows)
+
+
 def write_month_partitions(rows: DataFrame, table_path: str, month_col: str = "report_month") -> None:
     """Overwrite only the months present in ``rows`` of a month-partitioned table."""
     (rows.hint("rebalance", F.col(month_col)).write.mode("overwrite")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import to_date
-from fundflow.operators import cities, flows, forecast, outlook, rates
+from fundflow.operators import cities, flows, forecast, outlook, phases, rates
 from fundflow.sources.tables import read_ledger, read_profile, read_rates, read_yield
 
 # The published forecast setting: train through August 2014, forecast September.
@@ -154,3 +154,8 @@ def cash_reserve_simulation(spark: SparkSession, data_dir: str, start: str = "20
                             days: int = HORIZON_DAYS) -> DataFrame:
     """Reserve that covers the next days' net outflow with 95 and 99 percent certainty, judging by the days since ``start``."""
     return outlook.cash_reserve(flows.daily_totals(read_ledger(spark, data_dir)), start, end, days)
+
+
+def flow_phases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phases in which daily purchases and redemptions each followed one trend."""
+    return phases.flow_phases(_indexed(spark, data_dir))

@@ -8,11 +8,13 @@ temporary folder).  Each job returns its result as a DataFrame read back from wh
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundflow.functions.dates import format_date_key, month_start, parse_date_key
-from fundflow.operators import activity, balances, cities, flows, forecast, quality, snapshot
+from fundflow.operators import activity, balances, cities, flows, forecast, history, quality, release, snapshot
 from fundflow.plans import forecasts, reports
 from fundflow.session import work_path
 from fundflow.sources import files
@@ -179,6 +181,29 @@ def ledger_latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
     return snapshot.read_latest(spark, path)
 
 
+def ledger_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the ledger into the table of all versions of each user's day; returns the versions.
+
+    Rows whose order is unknown are set aside in the table's ``kind=unclear`` partitions,
+    which :func:`fundflow.operators.history.read_unclear` reads.
+    """
+    path = _out(spark, out_dir, "version-history")
+    history.merge_history(spark, snapshot.typed_ledger(read_ledger(spark, data_dir)), path)
+    return history.read_history(spark, path)
+
+
+def shareable_ledger(spark: SparkSession, data_dir: str, secret: str | None = None, out_dir: str | None = None) -> DataFrame:
+    """Write the ledger for outside analysts, without its user ids; returns what was written.
+
+    The new user numbers follow from ``secret``: the same secret gives the same
+    numbers in later releases.  Without one, a secret is drawn and forgotten.
+    """
+    path = _out(spark, out_dir, "shareable-ledger")
+    released = release.shareable_ledger(read_ledger(spark, data_dir), read_profile(spark, data_dir), secret or secrets.token_hex(32))
+    released.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(released.schema).parquet(path)
+
+
 def user_monthly_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per (user, month) summary written as a table partitioned by month; returns the table."""
     path = _out(spark, out_dir, "user-monthly-summary")

@@ -75,7 +75,7 @@ def test_a_merge_reads_only_the_days_it_touches(spark, scratch, monkeypatch):
     typed = snapshot.typed_ledger(_rows(spark))
     snapshot.upsert_latest(spark, typed, path)
     read, folders = snapshot._read_days, []
-    monkeypatch.setattr(snapshot, "_read_days", lambda s, t, days: folders.extend(days) or read(s, t, days))
+    monkeypatch.setattr(snapshot, "_read_days", lambda s, t, days, schema: folders.extend(days) or read(s, t, days, schema))
     snapshot.upsert_latest(spark, typed.filter("report_date = date'2014-09-01'"), path)
     assert [os.path.basename(f) for f in folders] == ["report_date=2014-09-01"]
 
