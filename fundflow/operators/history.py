@@ -9,24 +9,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType, TimestampNTZType
 
 from fundflow.operators.ledger import LEDGER_CTE
 from fundflow.operators.snapshot import LATEST_SCHEMA, TABLE_COLUMNS, merge_days, read_days
 from fundflow.sources.schema import AMOUNT_FIELDS
 
 HISTORY_SCHEMA = StructType([*LATEST_SCHEMA, StructField("number", IntegerType()),
-                             StructField("valid_to", TimestampNTZType()), StructField("kind", StringType())])
+                             StructField("valid_to", TimestampNTZType()), StructField("unclear", BooleanType())])
 
 
 def with_versions(deliveries: DataFrame) -> DataFrame:
     """The distinct rows of a typed ledger with the version of the user's day that each starts.
 
-    ``kind`` is ``version`` for a row whose amounts differ from those delivered
-    before it (two nulls agree), and ``repeat`` for one that changes nothing.  If
-    differing rows of a user and day share a ``loaded_at``, their order is unknown and
-    all rows of that user and day are ``unclear``.  A version ends where the next
-    one starts; the last has no ``valid_to``.
+    A row whose amounts differ from those delivered before it (two nulls agree) starts
+    the version in ``number``; one that changes nothing has no number.  If differing
+    rows of a user and day share a ``loaded_at``, their order is unknown and all rows of
+    that user and day are ``unclear``.  A version ends where the next one starts; the
+    last has no ``valid_to``.
     """
     of_day = Window.partitionBy("user_id", "report_date")
     in_order = of_day.orderBy("loaded_at")
@@ -35,13 +35,12 @@ def with_versions(deliveries: DataFrame) -> DataFrame:
         "_clash": F.coalesce(F.col("loaded_at") == F.lag("loaded_at").over(in_order), F.lit(False)),
         "_from": F.when(~amounts.eqNullSafe(F.lag(amounts).over(in_order)), F.col("loaded_at")),
     })
-    unclear, starts = F.max("_clash").over(of_day), F.col("_from").isNotNull()
     rows = rows.withColumns({
-        "_unclear": unclear, "number": F.count("_from").over(in_order).cast("int"),
-        "valid_to": F.expr("lead(_from) IGNORE NULLS OVER (PARTITION BY user_id, report_date ORDER BY loaded_at)")})
-    kind = F.when(F.col("_unclear"), "unclear").when(starts, "version").otherwise("repeat")
-    return rows.withColumn("kind", kind).withColumns({
-        c: F.when(F.col("kind") == "version", F.col(c)) for c in ("number", "valid_to")}).select(*HISTORY_SCHEMA.names)
+        "unclear": F.max("_clash").over(of_day), "_number": F.count("_from").over(in_order).cast("int"),
+        "_to": F.expr("lead(_from) IGNORE NULLS OVER (PARTITION BY user_id, report_date ORDER BY loaded_at)")})
+    starts = F.col("_from").isNotNull() & ~F.col("unclear")
+    return rows.withColumns({"number": F.when(starts, F.col("_number")), "valid_to": F.when(starts, F.col("_to"))}).select(
+        *HISTORY_SCHEMA.names)
 
 
 def merge_history(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
@@ -49,19 +48,19 @@ def merge_history(spark: SparkSession, updates: DataFrame, table_path: str) -> N
 
     Merging in any order, in any batch split, or merging a row again gives the same history.
     """
-    merge_days(spark, updates, table_path, with_versions, HISTORY_SCHEMA, ("kind",))
+    merge_days(spark, updates, table_path, with_versions, HISTORY_SCHEMA, ("unclear",))
 
 
 def read_history(spark: SparkSession, table_path: str) -> DataFrame:
     """One row per version of each user's day, valid from ``valid_from`` until just before ``valid_to``."""
-    return (read_days(spark, table_path, HISTORY_SCHEMA).filter("kind = 'version'")
+    return (read_days(spark, table_path, HISTORY_SCHEMA).filter("NOT unclear AND number IS NOT NULL")
             .select("user_id", "report_date", F.col("number").alias("version"), F.col("loaded_at").alias("valid_from"),
                     "valid_to", *AMOUNT_FIELDS))
 
 
 def read_unclear(spark: SparkSession, table_path: str) -> DataFrame:
     """The rows set aside because the order of their user's day is unknown."""
-    return read_days(spark, table_path, HISTORY_SCHEMA).filter("kind = 'unclear'").select(*TABLE_COLUMNS)
+    return read_days(spark, table_path, HISTORY_SCHEMA).filter("unclear").select(*TABLE_COLUMNS)
 
 
 def as_known_at(history: DataFrame, at: str) -> DataFrame:

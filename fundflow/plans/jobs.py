@@ -184,7 +184,7 @@ def ledger_latest_snapshot(spark: SparkSession, data_dir: str, out_dir: str | No
 def ledger_version_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the ledger into the table of all versions of each user's day; returns the versions.
 
-    Rows whose order is unknown are set aside in the table's ``kind=unclear`` partitions,
+    Rows whose order is unknown are set aside in the table's ``unclear=true`` partitions,
     which :func:`fundflow.operators.history.read_unclear` reads.
     """
     path = _out(spark, out_dir, "version-history")
