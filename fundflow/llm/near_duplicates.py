@@ -10,9 +10,10 @@ The join is exact, and every step is spread over tasks:
    The order is rare shingles first, with frequencies counted exactly for the
    quarter of all shingles with the lowest hashes and the rest after them.
    Most documents have enough shingles of their own to drop out here.
-3. Sets that share a prefix shingle, directly or through others, form a block.
-   Blocks are cut into slabs of bounded size, and each pair of slabs is a task
-   group of its own.
+3. Each set joins the first set that it shares a prefix shingle with, so near copies
+   come together.  These companies are cut into slabs of bounded size.  Two slabs are
+   compared only if sets of fitting sizes in them share a prefix shingle; each
+   such pair of slabs is a task group of its own.
 4. Within a pair of slabs, each set is a query against an inverted index of the
    other slab.  A match must occur in at least T of the query's lists.  As in
    DivideSkip, the short lists are merged by counting, and only what is frequent
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 
 from fundflow.llm.components import connected_components
 from fundflow.llm.text import (
-    ascii_lower, let, row_key, saved, shingle_hashes, small_side, with_copies, words,
+    ascii_lower, let, row_key, saved, saved_meanwhile, shingle_hashes, small_side, with_copies, words,
 )
 from fundflow.operators.ranking import positions_within_groups
 
@@ -43,7 +44,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Shingle hashes below this are a quarter of all; their frequencies are counted.
 COUNTED_BELOW = -(1 << 63) + (1 << 62)
-# Sets in one slab of a block.
+# Sets in one slab.
 SLAB = 128
 
 
@@ -130,7 +131,7 @@ def _search_pairs(percent: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         current, waiting = None, []
         for batch in batches:
-            for key, rows in batch.groupby(["block", "low", "high"], sort=False):
+            for key, rows in batch.groupby(["low", "high"], sort=False):
                 if key != current and waiting:
                     yield answer(waiting)
                     waiting = []
@@ -142,8 +143,11 @@ def _search_pairs(percent: int):
     return run
 
 
-def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between the rows of ``sets`` (``node``, ``n_shingles``, ``low`` and the content key)."""
+def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle``, ``node`` and ``n_shingles`` for the shingles in each set's prefix that other sets have too.
+
+    ``sets`` has ``node``, ``n_shingles`` and ``low``, the shingles that can be in the prefix.
+    """
     postings = sets.select("node", "n_shingles", F.explode("low").alias("shingle"))
     shared = (postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
     shared = postings.join(shared, "shingle")
@@ -154,42 +158,49 @@ def _linked_sets(docs: DataFrame, sets: DataFrame, width: int, percent: int) ->
                                                    F.when(F.col("shingle") < COUNTED_BELOW, F.col("n")), "shingle")
     of_set = Window.partitionBy("node")
     own = F.col("n_low") - F.col("_shared")
-    prefixes = (shared.withColumns({"_place": F.row_number().over(by_rarity), "_shared": F.count(F.lit(1)).over(of_set)})
-                .join(counted, F.col("node") == F.col("_node"))
-                .filter(F.col("_place") + own <= F.col("prefix")).select("shingle", "node", "n_shingles"))
-    prefixes = saved(prefixes, "prefixes")
-
-    centres = prefixes.groupBy("shingle").agg(F.min("node").alias("centre"))
-    ties = prefixes.join(centres, "shingle").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    blocks = connected_components(ties).select("node", F.col("component").alias("block"))
-    sizes = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    members = saved(blocks.join(sizes, "block").join(sets.select("node", "n_shingles", "key_a", "key_b"), "node"), "blocks")
-    return _search_blocks(docs, members, width, percent)
-
-
-def _search_blocks(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
-    # A slab holds sets of similar size, so pairs of slabs too far apart in size are left out.
-    placed = positions_within_groups(members, ["block"], [F.col("n_shingles"), F.col("node")])
-    slabs = saved(placed.withColumn("slab", F.floor((F.col("position") - 1) / SLAB).cast("int")), "slabs")
-    spans = slabs.groupBy("block", "slab").agg(F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
-    low, high = spans.alias("low"), spans.alias("high")
-    pairs = (low.join(high, (F.col("low.block") == F.col("high.block")) & (F.col("low.slab") <= F.col("high.slab"))
-                      & (100 * F.col("low.most") >= percent * F.col("high.least")))
-             .select(F.col("low.block").alias("block"), F.col("low.slab").alias("low"), F.col("high.slab").alias("high")))
-    pairs = saved(pairs, "slab-pairs")
-    tasks = (pairs.select("block", F.col("low").alias("slab"), "low", "high", F.lit(0).alias("side"))
-             .unionByName(pairs.filter("low < high").select("block", F.col("high").alias("slab"), "low", "high",
-                                                            F.lit(1).alias("side"))))
+    return (shared.withColumns({"_place": F.row_number().over(by_rarity), "_shared": F.count(F.lit(1)).over(of_set)})
+            .join(counted, F.col("node") == F.col("_node"))
+            .filter(F.col("_place") + own <= F.col("prefix")).select("shingle", "node", "n_shingles"))
+
+
+def _slab_pairs(prefixes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """(the ``slab`` of each ``node``, the pairs ``low``, ``high`` of slabs to compare)."""
+    firsts = (prefixes.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("_last"))
+              .filter("first < _last").drop("_last"))
+    company = prefixes.join(firsts, "shingle").groupBy("node", "n_shingles").agg(F.min("first").alias("first"))
+    placed = positions_within_groups(saved(company, "companies"), ["first"], [F.col("n_shingles"), F.col("node")])
+    placed = saved(placed.withColumn("part", F.floor((F.col("position") - 1) / SLAB)), "places")
+    # A slab goes by its smallest node.
+    names = placed.groupBy("first", "part").agg(F.min("node").alias("slab"))
+    slabs = saved(placed.join(names, ["first", "part"]).select("node", "slab"), "slabs")
+    held = saved(prefixes.join(slabs, "node").groupBy("shingle", "slab").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count(F.lit(1)).alias("n")), "slab-shingles")
+    low, high = held.alias("low"), held.alias("high")
+    fits = ((100 * F.col("low.most") >= percent * F.col("high.least")) & (100 * F.col("high.most") >= percent * F.col("low.least")))
+    apart = F.col("low.slab") < F.col("high.slab")
+    pairs = (low.join(high, (F.col("low.shingle") == F.col("high.shingle")) & (F.col("low.slab") <= F.col("high.slab")) & fits)
+             .filter(apart | (F.col("low.n") > 1)).select(F.col("low.slab").alias("low"), F.col("high.slab").alias("high")).distinct())
+    return slabs, saved(pairs, "slab-pairs")
+
+
+def _linked_sets(docs: DataFrame, rows: DataFrame, prefixes: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between sets; ``rows`` has the content key of each ``node``."""
+    slabs, pairs = _slab_pairs(prefixes, percent)
+    tasks = (pairs.select(F.col("low").alias("slab"), "low", "high", F.lit(0).alias("side"))
+             .unionByName(pairs.filter("low < high").select(F.col("high").alias("slab"), "low", "high", F.lit(1).alias("side"))))
+    compared = slabs.join(tasks.select("slab").distinct(), "slab")
     # The texts of the sets still in play are read again for their whole shingle sets.
-    wanted = small_side(slabs.select(F.col("key_a").alias("_a"), F.col("key_b").alias("_b"), "node", "block", "slab"))
+    wanted = small_side(saved(compared.join(rows, "node").select(
+        F.col("key_a").alias("_a"), F.col("key_b").alias("_b"), "node", "slab"), "compared"))
     a, b = row_key("doc_id", "text")
     whole = (docs.select("text", a, b).join(wanted, (F.col("key_a") == F.col("_a")) & (F.col("key_b") == F.col("_b")))
              .dropDuplicates(["node"])
-             .select("node", "block", "slab", _shingle_set(width).alias("shingles")))
-    dealt = (saved(whole, "shingle-sets").join(small_side(saved(tasks, "slab-tasks")), ["block", "slab"])
-             .select("block", "low", "high", "side", "node", "shingles")
-             .repartition("block", "low", "high").sortWithinPartitions("block", "low", "high", "side"))
-    return dealt.mapInPandas(_search_pairs(percent), "a long, b long")
+             .select("node", "slab", _shingle_set(width).alias("shingles")))
+    with saved_meanwhile(whole, "shingle-sets") as whole:
+        dealt = (whole.join(small_side(saved(tasks, "slab-tasks")), "slab")
+                 .select("low", "high", "side", "node", "shingles")
+                 .repartition("low", "high").sortWithinPartitions("low", "high", "side"))
+        return saved(dealt.mapInPandas(_search_pairs(percent), "a long, b long"), "links")
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -207,18 +218,20 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     n = F.size("_set")
     prefix = n - _needed(n, percent) + 1
     low = F.filter(F.slice("_set", 1, F.greatest(n, F.lit(1))), lambda h, i: (h < COUNTED_BELOW) | (i < prefix))
-    table = saved(stored.select(
+    fingerprints = stored.select(
         "doc_id", "key_a", "key_b", n.alias("n_shingles"), F.xxhash64("_set").alias("set_a"),
-        F.xxhash64(F.lit(3), "_set").alias("set_b"), low.alias("low")).withColumn("node", F.monotonically_increasing_id()),
-        "shingle-prefixes")
-    filled = table.filter("n_shingles > 0")
-    # The first row of each distinct set stands for it.
-    groups = saved(filled.groupBy("set_a", "set_b").agg(F.min("node").alias("first"), F.min("doc_id").alias("least_id"),
-                                                        F.count(F.lit(1)).alias("n")), "distinct-sets")
-    repeats = (filled.select("node", "set_a", "set_b").join(groups.filter("n > 1"), ["set_a", "set_b"])
-               .filter("node <> first").select("node"))
-    sets = filled.join(small_side(saved(repeats, "repeats")), "node", "left_anti")
-    links = saved(_linked_sets(docs, sets, width, percent), "links")
+        F.xxhash64(F.lit(3), "_set").alias("set_b"), low.alias("low")).withColumn("node", F.monotonically_increasing_id())
+    with saved_meanwhile(fingerprints, "shingles") as fingerprints:
+        table = saved(fingerprints.drop("low"), "shingle-counts")
+        filled = table.filter("n_shingles > 0")
+        # The first row of each distinct set stands for it.
+        groups = saved(filled.groupBy("set_a", "set_b").agg(F.min("node").alias("first"), F.min("doc_id").alias("least_id"),
+                                                            F.count(F.lit(1)).alias("n")), "distinct-sets")
+        repeats = (filled.select("node", "set_a", "set_b").join(groups.filter("n > 1"), ["set_a", "set_b"])
+                   .filter("node <> first").select("node"))
+        sets = fingerprints.filter("n_shingles > 0").join(small_side(saved(repeats, "repeats")), "node", "left_anti")
+        prefixes = saved(_shared_prefixes(sets, percent), "prefixes")
+    links = _linked_sets(docs, table.select("node", "key_a", "key_b"), prefixes, width, percent)
     linked = connected_components(links).select(F.col("node").alias("first"), "component")
     named = groups.join(linked, "first", "left").withColumn("component", F.coalesce("component", "first"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
