@@ -5,21 +5,24 @@ The join is exact, and every step is spread over tasks:
 
 1. One pass over the texts makes each document's shingle set.  Equal sets are
    collapsed, so a group of copies, however large, goes on as one set.
-2. Sets are compared only if they can reach the similarity: in one global order
-   of shingles, two such sets share one of their first few (the prefix filter).
-   The order is rare shingles first, with frequencies counted exactly for the
-   quarter of all shingles with the lowest hashes and the rest after them.
-   Most documents have enough shingles of their own to drop out here.
-3. Each set joins the first set that it shares a prefix shingle with, so near copies
-   come together.  These companies are cut into slabs of bounded size.  Two slabs are
-   compared only if sets of fitting sizes in them share a prefix shingle; each
-   such pair of slabs is a task group of its own.
-4. Within a pair of slabs, each set is a query against an inverted index of the
-   other slab.  A match must occur in at least T of the query's lists.  As in
+2. A set with enough shingles that no other set has can't link and drops out, as most
+   do.  The quarter of all shingles with the lowest hashes shows that.
+3. The others are compared only if they can reach the similarity: in one global order
+   of shingles, rare ones first, two such sets share one of their first few (the
+   prefix filter).
+4. Each set joins the first set that it shares a prefix shingle with, so near copies
+   come together.  These companies are cut into slabs of bounded size, and each slab
+   is searched together with the last sets of the one before, which ties near copies
+   in different slabs.
+5. Sets that are linked by now need no comparison with each other, so a large group
+   of near copies is not compared in all pairs.  Other slabs are compared if sets of
+   fitting sizes in them share a prefix shingle; each such pair is a task group of its own.
+6. Within a slab or a pair of slabs, each set is a query against an inverted index of
+   the other slab.  A match must occur in at least T of the query's lists.  As in
    DivideSkip, the short lists are merged by counting, and only what is frequent
    enough there is looked up in the few longest lists by binary search.
-   Links within a pair of slabs are thinned to a spanning forest.
-5. Connected components of the links are the groups.
+   Links are thinned to a spanning forest.
+7. Connected components of the links are the groups.
 """
 
 from __future__ import annotations
@@ -42,10 +45,10 @@ from fundflow.operators.ranking import positions_within_groups
 # The search runs on executors; ship it by value so they need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Shingle hashes below this are a quarter of all; their frequencies are counted.
+# Shingle hashes below this are a quarter of all; those that only one set has are counted.
 COUNTED_BELOW = -(1 << 63) + (1 << 62)
-# Sets in one slab.
-SLAB = 128
+# Sets in one slab, and how many of them are also searched with the next one.
+SLAB, OVERLAP = 128, 32
 
 
 def _shingle_set(width: int):
@@ -143,64 +146,117 @@ def _search_pairs(percent: int):
     return run
 
 
-def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``shingle``, ``node`` and ``n_shingles`` for the shingles in each set's prefix that other sets have too.
+def _with_possible_links(sets: DataFrame, percent: int) -> DataFrame:
+    """``node`` of the sets that may link: those that have too few shingles of their own to rule it out.
 
-    ``sets`` has ``node``, ``n_shingles`` and ``low``, the shingles that can be in the prefix.
+    ``sets`` has ``node``, ``n_shingles`` and ``low``, the set's shingles below ``COUNTED_BELOW``.
     """
-    postings = sets.select("node", "n_shingles", F.explode("low").alias("shingle"))
-    shared = (postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"))
-    shared = postings.join(shared, "shingle")
-    # Shingles of its own come first in a set's order; shared ones fill the rest of its prefix.
-    counted = sets.select(F.col("node").alias("_node"), (F.col("n_shingles") - _needed(F.col("n_shingles"), percent) + 1).alias("prefix"),
-                          F.size("low").alias("n_low"))
-    by_rarity = Window.partitionBy("node").orderBy(F.col("shingle") >= COUNTED_BELOW,
-                                                   F.when(F.col("shingle") < COUNTED_BELOW, F.col("n")), "shingle")
+    own = (sets.select("node", F.explode("low").alias("shingle")).groupBy("shingle")
+           .agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("n")).filter("n = 1")
+           .groupBy("node").agg(F.count(F.lit(1)).alias("own")))
+    shareable = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    return (sets.select("node", "n_shingles").join(own, "node", "left")
+            .filter(shareable >= _needed(F.col("n_shingles"), percent)).select("node"))
+
+
+def _whole_sets(docs: DataFrame, wanted: DataFrame, width: int) -> DataFrame:
+    """``node``, ``n_shingles`` and ``shingles`` of the ``wanted`` nodes, whose texts are read again.
+
+    ``wanted`` has the content key of each ``node`` and whether its text may be there ``several`` times.
+    """
+    a, b = row_key("doc_id", "text")
+    wanted = small_side(wanted.withColumnsRenamed({"key_a": "_a", "key_b": "_b"}))
+    found = (docs.select("text", a, b).join(wanted, (F.col("key_a") == F.col("_a")) & (F.col("key_b") == F.col("_b")))
+             .select("node", "several", "text"))
+    once = found.filter("NOT several").unionByName(found.filter("several").dropDuplicates(["node"]))
+    return (once.select("node", _shingle_set(width).alias("shingles"))
+            .select("node", F.size("shingles").alias("n_shingles"), "shingles"))
+
+
+def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``shingle``, ``node`` and ``n_shingles`` for the shingles in each set's prefix that other sets have too."""
+    postings = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+    shared = postings.groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     of_set = Window.partitionBy("node")
-    own = F.col("n_low") - F.col("_shared")
-    return (shared.withColumns({"_place": F.row_number().over(by_rarity), "_shared": F.count(F.lit(1)).over(of_set)})
-            .join(counted, F.col("node") == F.col("_node"))
-            .filter(F.col("_place") + own <= F.col("prefix")).select("shingle", "node", "n_shingles"))
+    # Shingles of its own come first in a set's order; shared ones fill the rest of its prefix.
+    own = F.col("n_shingles") - F.col("_shared")
+    return (postings.join(shared, "shingle")
+            .withColumns({"_place": F.row_number().over(of_set.orderBy("n", "shingle")), "_shared": F.count(F.lit(1)).over(of_set)})
+            .filter(F.col("_place") + own <= F.col("n_shingles") - _needed(F.col("n_shingles"), percent) + 1)
+            .select("shingle", "node", "n_shingles"))
+
 
+def _in_slabs(nodes: DataFrame, group: str) -> DataFrame:
+    """``nodes`` with ``part``: each ``group`` is cut into parts of bounded size, by the number of shingles.
 
-def _slab_pairs(prefixes: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
-    """(the ``slab`` of each ``node``, the pairs ``low``, ``high`` of slabs to compare)."""
+    ``ends`` marks the last sets of each part.
+    """
+    placed = positions_within_groups(nodes, [group], [F.col("n_shingles"), F.col("node")])
+    return placed.withColumns({"part": F.floor((F.col("position") - 1) / SLAB), "ends": (F.col("position") - 1) % SLAB >= SLAB - OVERLAP}
+                              ).drop("position", "_part")
+
+
+def _companies(prefixes: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(the ``slab`` of each ``node``, the sets ``node`` that are searched together in each ``slab``).
+
+    A set's company is the first set that it shares a prefix shingle with; a slab is a part of a company.
+    """
     firsts = (prefixes.groupBy("shingle").agg(F.min("node").alias("first"), F.max("node").alias("_last"))
               .filter("first < _last").drop("_last"))
     company = prefixes.join(firsts, "shingle").groupBy("node", "n_shingles").agg(F.min("first").alias("first"))
-    placed = positions_within_groups(saved(company, "companies"), ["first"], [F.col("n_shingles"), F.col("node")])
-    placed = saved(placed.withColumn("part", F.floor((F.col("position") - 1) / SLAB)), "places")
+    placed = saved(_in_slabs(saved(company, "companies"), "first"), "places")
     # A slab goes by its smallest node.
-    names = placed.groupBy("first", "part").agg(F.min("node").alias("slab"))
-    slabs = saved(placed.join(names, ["first", "part"]).select("node", "slab"), "slabs")
-    held = saved(prefixes.join(slabs, "node").groupBy("shingle", "slab").agg(
-        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"), F.count(F.lit(1)).alias("n")), "slab-shingles")
+    names = saved(placed.groupBy("first", "part").agg(F.min("node").alias("slab")), "slab-names")
+    slabs = saved(placed.join(names, ["first", "part"]).select("node", "n_shingles", "slab"), "slabs")
+    after = placed.filter("ends").withColumn("part", F.col("part") + 1).join(names, ["first", "part"])
+    return slabs, saved(slabs.select("node", "slab").unionByName(after.select("node", "slab")), "slab-members")
+
+
+def _large_groups_apart(slabs: DataFrame, links: DataFrame) -> DataFrame:
+    """``node``, ``slab`` and ``linked``: sets that ``links`` join to more than a slab of others get slabs without any other sets.
+
+    ``linked`` names their group and is null for all others, which stay together as they were in ``slabs``.
+    """
+    members = saved(connected_components(links), "linked-sets")
+    large = members.groupBy("component").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > SLAB)
+    members = saved(members.join(large, "component").select("node", F.col("component").alias("linked")), "large-groups")
+    known = slabs.join(small_side(members), "node", "left")
+    apart = _in_slabs(known.filter("linked IS NOT NULL").select("node", "n_shingles", "linked"), "linked")
+    sets = saved(apart.select("node", "linked", F.col("linked").alias("_of"), "part").unionByName(
+        known.filter("linked IS NULL").select("node", "linked", F.col("slab").alias("_of"), F.lit(-1).cast("long").alias("part"))), "regrouped")
+    names = sets.groupBy("_of", "part").agg(F.min("node").alias("slab"))
+    return saved(sets.join(names, ["_of", "part"]).select("node", "slab", "linked"), "slabs")
+
+
+def _slab_pairs(prefixes: DataFrame, slabs: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``low``, ``high`` of different slabs that may hold links not known yet."""
+    held = saved(prefixes.join(slabs, "node").groupBy("shingle", "slab", "linked").agg(
+        F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most")), "slab-shingles")
     low, high = held.alias("low"), held.alias("high")
     fits = ((100 * F.col("low.most") >= percent * F.col("high.least")) & (100 * F.col("high.most") >= percent * F.col("low.least")))
-    apart = F.col("low.slab") < F.col("high.slab")
-    pairs = (low.join(high, (F.col("low.shingle") == F.col("high.shingle")) & (F.col("low.slab") <= F.col("high.slab")) & fits)
-             .filter(apart | (F.col("low.n") > 1)).select(F.col("low.slab").alias("low"), F.col("high.slab").alias("high")).distinct())
-    return slabs, saved(pairs, "slab-pairs")
+    joined = F.coalesce(F.col("low.linked") == F.col("high.linked"), F.lit(False))
+    pairs = low.join(high, (F.col("low.shingle") == F.col("high.shingle")) & (F.col("low.slab") < F.col("high.slab")) & fits & ~joined)
+    return saved(pairs.select(F.col("low.slab").alias("low"), F.col("high.slab").alias("high")).distinct(), "slab-pairs")
 
 
-def _linked_sets(docs: DataFrame, rows: DataFrame, prefixes: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between sets; ``rows`` has the content key of each ``node``."""
-    slabs, pairs = _slab_pairs(prefixes, percent)
+def _search(sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` found within each pair ``low``, ``high``; ``sets`` has the shingles of both sides."""
+    dealt = (sets.select("low", "high", "side", "node", "shingles")
+             .repartition("low", "high").sortWithinPartitions("low", "high", "side"))
+    return saved(dealt.mapInPandas(_search_pairs(percent), "a long, b long"), "links")
+
+
+def _linked_sets(sets: DataFrame, prefixes: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` that join the sets as all links would."""
+    slabs, members = _companies(prefixes)
+    within = small_side(members).select("node", F.col("slab").alias("low"), F.col("slab").alias("high"), F.lit(0).alias("side"))
+    near = _search(sets.join(within, "node"), percent)
+    slabs = _large_groups_apart(slabs, near)
+    pairs = _slab_pairs(prefixes, slabs, percent)
     tasks = (pairs.select(F.col("low").alias("slab"), "low", "high", F.lit(0).alias("side"))
-             .unionByName(pairs.filter("low < high").select(F.col("high").alias("slab"), "low", "high", F.lit(1).alias("side"))))
-    compared = slabs.join(tasks.select("slab").distinct(), "slab")
-    # The texts of the sets still in play are read again for their whole shingle sets.
-    wanted = small_side(saved(compared.join(rows, "node").select(
-        F.col("key_a").alias("_a"), F.col("key_b").alias("_b"), "node", "slab"), "compared"))
-    a, b = row_key("doc_id", "text")
-    whole = (docs.select("text", a, b).join(wanted, (F.col("key_a") == F.col("_a")) & (F.col("key_b") == F.col("_b")))
-             .dropDuplicates(["node"])
-             .select("node", "slab", _shingle_set(width).alias("shingles")))
-    with saved_meanwhile(whole, "shingle-sets") as whole:
-        dealt = (whole.join(small_side(saved(tasks, "slab-tasks")), "slab")
-                 .select("low", "high", "side", "node", "shingles")
-                 .repartition("low", "high").sortWithinPartitions("low", "high", "side"))
-        return saved(dealt.mapInPandas(_search_pairs(percent), "a long, b long"), "links")
+             .unionByName(pairs.select(F.col("high").alias("slab"), "low", "high", F.lit(1).alias("side"))))
+    far = _search(sets.join(small_side(slabs.select("node", "slab")), "node").join(small_side(saved(tasks, "slab-tasks")), "slab"), percent)
+    return near.unionByName(far)
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -216,8 +272,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """
     stored = docs.select("doc_id", *row_key("doc_id", "text"), _shingle_set(width).alias("_set"))
     n = F.size("_set")
-    prefix = n - _needed(n, percent) + 1
-    low = F.filter(F.slice("_set", 1, F.greatest(n, F.lit(1))), lambda h, i: (h < COUNTED_BELOW) | (i < prefix))
+    low = F.filter("_set", lambda h: h < COUNTED_BELOW)
     fingerprints = stored.select(
         "doc_id", "key_a", "key_b", n.alias("n_shingles"), F.xxhash64("_set").alias("set_a"),
         F.xxhash64(F.lit(3), "_set").alias("set_b"), low.alias("low")).withColumn("node", F.monotonically_increasing_id())
@@ -230,8 +285,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         repeats = (filled.select("node", "set_a", "set_b").join(groups.filter("n > 1"), ["set_a", "set_b"])
                    .filter("node <> first").select("node"))
         sets = fingerprints.filter("n_shingles > 0").join(small_side(saved(repeats, "repeats")), "node", "left_anti")
-        prefixes = saved(_shared_prefixes(sets, percent), "prefixes")
-    links = _linked_sets(docs, table.select("node", "key_a", "key_b"), prefixes, width, percent)
+        possible = saved(_with_possible_links(sets, percent), "possible-links")
+    wanted = (table.select("node", "key_a", "key_b").join(small_side(possible), "node")
+              .join(groups.select(F.col("first").alias("node"), (F.col("n") > 1).alias("several")), "node"))
+    with saved_meanwhile(_whole_sets(docs, saved(wanted, "compared"), width), "shingle-sets") as sets:
+        links = _linked_sets(sets, saved(_shared_prefixes(sets, percent), "prefixes"), percent)
     linked = connected_components(links).select(F.col("node").alias("first"), "component")
     named = groups.join(linked, "first", "left").withColumn("component", F.coalesce("component", "first"))
     least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))

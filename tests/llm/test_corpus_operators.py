@@ -79,6 +79,18 @@ def test_near_duplicates_match_all_pairs(docs, rows):
     assert kept.count() == len({g for g, s in zip(group, sets) if s}) + sum(not s for s in sets)
 
 
+def test_many_near_copies_are_not_compared_in_all_pairs(spark, monkeypatch):
+    """A made-up text in 700 versions, each with another word changed, and one version that only links to some."""
+    rng = random.Random(8)
+    base = made_up(rng, 700).split()
+    texts = [" ".join(base[:i] + ["new"] + base[i + 1:]) for i in range(700)] + [" ".join(base[:600]), made_up(rng, 700)]
+    compared, search = [], near_duplicates._search
+    monkeypatch.setattr(near_duplicates, "_search", lambda sets, percent: (compared.append(sets.count()), search(sets, percent))[1])
+    found = near_duplicates.near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: r.component_id for r in found.collect()} == {**dict.fromkeys(range(701), 0), 701: 701}
+    assert sum(compared) < 2 * len(texts)
+
+
 def test_slab_search_finds_every_set():
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 40, 120)
