@@ -30,13 +30,11 @@ def validation_summary(ledger: DataFrame, late_after_days: int = 2) -> DataFrame
     """Rows breaking each validity rule; every rule is reported, zero or not.
 
     Exact repeats need a group-by over every column (each group of k
-    identical rows adds k-1).  Every other rule is a function of the row's
-    columns, so it is evaluated once per distinct row and weighted by the
-    group's size: one scan and one shuffle give all five counts, and the
-    partial aggregate collapses identical rows in each task before the
-    shuffle.
+    identical rows adds k-1).  Rows are grouped by two 64-bit hashes of all
+    their columns and by the rules they break, which identical rows have in
+    common: one scan and one shuffle give all five counts, and tasks hold a few
+    numbers for each distinct row, not the row.
     """
-    grouped = ledger.groupBy(*LEDGER_SCHEMA.fieldNames()).agg(F.count(F.lit(1)).alias("_k"))
     day = parse_date_key("report_date")
     any_null = F.lit(False)
     any_negative = F.lit(False)
@@ -44,17 +42,22 @@ def validation_summary(ledger: DataFrame, late_after_days: int = 2) -> DataFrame
         any_null = any_null | F.col(c).isNull()
         any_negative = any_negative | F.coalesce(F.col(c) < 0, F.lit(False))
     late = day.isNotNull() & (F.col("loaded_at") > day_start(F.date_add(day, late_after_days)))
+    columns = LEDGER_SCHEMA.fieldNames()
+    # The hashes pass over nulls, so where these are is hashed too.
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in columns])
+    grouped = ledger.select(
+        F.xxhash64(nulls, *columns).alias("_a"), F.xxhash64(F.lit(7), *columns, nulls).alias("_b"),
+        day.isNull().alias("bad_date"), any_null.alias("null_amount"), any_negative.alias("negative_amount"),
+        F.coalesce(late, F.lit(False)).alias("late"))
+    grouped = grouped.groupBy(*grouped.columns).agg(F.count(F.lit(1)).alias("_k"))
 
     def rows_where(cond):
         return F.coalesce(F.sum(F.when(cond, F.col("_k"))), F.lit(0)).cast("bigint")
 
     counts = grouped.agg(
         rows_where(F.lit(True)).alias("total_rows"),
-        rows_where(day.isNull()).alias("bad_date"),
-        rows_where(any_null).alias("null_amount"),
-        rows_where(any_negative).alias("negative_amount"),
-        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("exact_repeat"),
-        rows_where(late).alias("late"))
+        *[rows_where(F.col(rule)).alias(rule) for rule in ("bad_date", "null_amount", "negative_amount", "late")],
+        F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).cast("bigint").alias("exact_repeat"))
     pairs = ", ".join(f"'{r}', {r}" for r in VALIDATION_RULES)
     return counts.selectExpr(f"stack({len(VALIDATION_RULES)}, {pairs}) AS (rule, violations)", "total_rows")
 
