@@ -193,10 +193,11 @@ def ledger_incremental_merge(spark: SparkSession, source: str, table: str, check
 # ---------------------------------------------------------------- raw files
 
 def stream_ingest_ledger_files(spark: SparkSession, landing: str, sink: str, checkpoint: str,
-                               files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
+                               bytes_per_batch: int = 256 << 20) -> tuple[DataFrame, DataFrame]:
     """Ingest raw ledger text files as they land, each file exactly once.
 
-    Each micro-batch numbers the lines of its files, drops every line equal
+    A micro-batch takes the waiting files in order of arrival, up to ``bytes_per_batch``
+    in all but at least one, so a backlog of many files costs few batches.  It numbers the lines of its files, drops every line equal
     to its file's first line and empty lines, and classifies the rest in one
     pass; the batch is written once to ``sink``, partitioned by batch id and
     status (accepted typed rows, quarantined lines keyed by file name and
@@ -204,7 +205,7 @@ def stream_ingest_ledger_files(spark: SparkSession, landing: str, sink: str, che
     done, so a restart skips them, and a replayed batch overwrites its own
     partitions.  Returns (accepted rows, quarantined lines).
     """
-    stream = (spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", files_per_batch).load(landing)
+    stream = (spark.readStream.format("text").option("lineSep", "\n").option("maxBytesPerTrigger", bytes_per_batch).load(landing)
               .select("value", "_metadata"))
     keys = ("source_file", "line_no")
 

@@ -139,6 +139,23 @@ def test_file_ingest_stream_processes_each_file_once(spark, scratch):
         ("f1.csv", 4, "short"), ("f2.csv", 4, "bad_date")]
 
 
+def test_file_ingest_takes_a_backlog_in_few_batches(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    os.makedirs(landing)
+    # Made-up files; each has a header of its own, which is a line too short in any other file.
+    for i in range(4):
+        with open(os.path.join(landing, f"f{i:02d}.csv"), "w") as fh:
+            fh.write(f"user_id,{i}\n{i},20140801,1,1,1,1,0,0,0\nuser_id,{i}\nuser_id,{i + 1}\n")
+        os.utime(os.path.join(landing, f"f{i:02d}.csv"), (1_000_000_000 + i,) * 2)
+    for name, sizes, batches in (("all", {}, 1), ("each", {"bytes_per_batch": 1}, 4)):
+        sink = os.path.join(scratch, name)
+        accepted, quarantined = ledger_streams.stream_ingest_ledger_files(spark, landing, sink, f"{sink}-checkpoint", **sizes)
+        assert sorted((r.source_file, r.line_no, r.user_id) for r in accepted.collect()) == [(f"f{i:02d}.csv", 2, i) for i in range(4)]
+        assert sorted((r.source_file, r.line_no, r.line) for r in quarantined.collect()) == [
+            (f"f{i:02d}.csv", 4, f"user_id,{i + 1}") for i in range(4)]
+        assert len([f for f in os.listdir(sink) if f.startswith("batch_id=")]) == batches
+
+
 def test_file_ingest_keeps_carriage_returns(spark, scratch):
     landing, sink, cp = (os.path.join(scratch, x) for x in ("landing", "sink", "cp"))
     os.makedirs(landing)
