@@ -79,6 +79,17 @@ def test_released_details_are_shared(spark):
         assert len({r.released_id for r in found}) == len({r.tbalance for r in found})
 
 
+def test_released_rows_of_one_user_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(release, "ROWS_PER_TASK", 200)
+    rows = [{"user_id": 0 if i % 2 else i, "report_date": "20140101", "tbalance": i % 7} for i in range(4000)]
+    found = release.shareable_ledger(ledger_rows(spark, rows), profile_rows(spark, []), "a secret")
+    tasks = [[(r.released_id, r.tbalance) for r in task] for task in found.rdd.glom().collect()]
+    assert max(map(len, tasks)) < 500
+    users = Counter(user for task in tasks for user, _ in task)
+    assert sorted(users.values()) == [1] * 1999 + [2001]
+    assert Counter(t for task in tasks for _, t in task) == Counter(r["tbalance"] for r in rows)
+
+
 def test_released_ids_depend_on_the_secret(spark):
     ids = spark.range(-500, 500).union(spark.createDataFrame([(2**63 - 1,), (-2**63,)], "id long"))
     one, again, other = ([r[0] for r in ids.select(release.released_id(ids.id, s)).collect()] for s in ("a", "a", "b"))
