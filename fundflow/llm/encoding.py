@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import sys
 
 import numpy as np
@@ -30,6 +31,8 @@ PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 STAND_INS = {b: chr(b) for b in PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - PRINTABLE))}
 # The same, with each line end set apart.
 TRANSLATED = STAND_INS | {10: f"\n{STAND_INS[10]}\n"}
+# Characters that end a word and are a token word of their own if nothing follows them.
+MARKS = frozenset(string.punctuation)
 # A space within or at the end of a run of white space does not start a piece.
 INNER_SPACE = re.compile(r"\s (?:\s|$)")
 
@@ -79,11 +82,19 @@ class Encoder:
 
     def _learn_words(self, pieces: list[str], known: dict[str, bytes], before: str) -> None:
         """Put pieces together from their words, such as a word and the full stop after it; only new words are encoded."""
-        plain = [p for p in pieces if p.isalpha()]
-        mixed = [(p, TOKEN_WORDS.findall(before + p)) for p in pieces if not p.isalpha()]
+        plain, marked, mixed = [], [], []
+        for p in pieces:
+            if p.isalpha():
+                plain.append(p)
+            elif p[-1] in MARKS and p[:-1].isalpha():
+                marked.append(p)
+            else:
+                mixed.append((p, TOKEN_WORDS.findall(before + p)))
+        # Most words before a mark are known as pieces of their own.
+        plain += {p[:-1] for p in marked}.difference(known).difference(plain)
         if len(self.words) > MAX_PIECES // 4:
             self.words.clear()
-        new = {w for _, words in mixed for w in words}.difference(self.words)
+        new = {*[w for _, words in mixed for w in words], *[p[-1] for p in marked]}.difference(self.words)
         for word in [w for w in new if "\n" in w]:
             new.remove(word)
             self.words[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<i4").tobytes()
@@ -97,7 +108,8 @@ class Encoder:
             values = [stored[a:b] for a, b in zip(starts, ends)]
             known.update(zip(plain, values))
             self.words.update(zip(alone[len(plain):], values[len(plain):]))
-        known.update((p, b"".join([self.words[w] for w in words])) for p, words in mixed)
+        known.update([(p, known[p[:-1]] + self.words[p[-1]]) for p in marked])
+        known.update([(p, b"".join([self.words[w] for w in words])) for p, words in mixed])
 
     def _all(self, text: str, encoded) -> np.ndarray:
         if not self.offsets:
@@ -108,10 +120,11 @@ class Encoder:
     def _values(self, pieces: list[str], known: dict[str, bytes], before: str) -> list[bytes]:
         if len(known) > MAX_PIECES:
             known.clear()
-        new = set(pieces).difference(known)
-        if new:
-            self._learn(new, known, before)
-        return list(map(known.__getitem__, pieces))
+        values = list(map(known.get, pieces))
+        if None in values:
+            self._learn({p for p, value in zip(pieces, values) if value is None}, known, before)
+            values = [known[p] if value is None else value for p, value in zip(pieces, values)]
+        return values
 
     def _pieces(self, text: str) -> tuple[list[str], str]:
         if INNER_SPACE.search(text):

@@ -262,6 +262,15 @@ ODD_TEXTS = ["", " ", " a  b   c ", "a\n  b", "x \n y", "don't\t\t we ", "\n\n",
              "½ x½½ 12a b9", "日本語 です。 \u00a0x y\u0301 ", "'s 's''s", "ab\x00 \x7f \x85z", "end.\nNext end, (next)"]
 
 
+def test_encoder_learns_a_word_once_whatever_mark_follows():
+    encoder = Encoder(tokenizer_path())
+    # Made-up words.
+    text = "so zorvanel (x) zorvanel, zorvanel. plimquat! plimquat's can't. é? 中文; plimquat"
+    assert encoder.ids(text).tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert {"zorvanel", "zorvanel,", "plimquat"} <= set(encoder.later)
+    assert not [word for word in encoder.words if "zorvanel" in word]
+
+
 def test_encoder_equals_whole_text_encoding():
     plain, placed = Encoder(tokenizer_path()), Encoder(tokenizer_path(), offsets=True)
     for text in ODD_TEXTS + [made_up(random.Random(1), 300)]:
