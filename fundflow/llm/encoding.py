@@ -12,8 +12,11 @@ import os
 import re
 import string
 import sys
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import cloudpickle
 
@@ -23,6 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Pieces remembered at a time, about 200 MB.
 MAX_PIECES = 1_000_000
+# Bytes of text encoded at a time; what is held while their ids are put in order takes some 15 times as much.
+MAX_BYTES = 2_000_000
 BEFORE_WORD = re.compile(r"(?<=\S)(?= )")
 # How a byte-level pre-tokenizer splits text, and the characters that stand for bytes in its vocabulary:
 # printable ones for themselves, the others numbered from 256.
@@ -35,6 +40,8 @@ TRANSLATED = STAND_INS | {10: f"\n{STAND_INS[10]}\n"}
 MARKS = frozenset(string.punctuation)
 # A space within or at the end of a run of white space does not start a piece.
 INNER_SPACE = re.compile(r"\s (?:\s|$)")
+# The same for Arrow, whose \s knows fewer characters.
+ARROW_INNER_SPACE = r"{0} (?:{0}|$)".format(r"[\t-\r\x1c-\x1f\x{85}\pZ]")
 
 
 def tokenizer_path(folder: str | None = None) -> str:
@@ -138,6 +145,38 @@ class Encoder:
         values += self._values(pieces[1:], self.later if before else self.first, before)
         return np.frombuffer(b"".join(values), dtype="<i4")
 
+    def all_ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Token ids of each of ``texts``, none of them null; a piece that many texts share is looked up once."""
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+        first = 0
+        while first < len(texts):
+            done = ends[first - 1] if first else 0
+            last = max(first + 1, int(np.searchsorted(ends, done + MAX_BYTES, side="right")))
+            yield from self._ids_together(texts[first:last])
+            first = last
+
+    def _ids_together(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        split = pc.split_pattern(texts, " ")
+        bounds = split.offsets.to_numpy()
+        pieces = split.flatten().dictionary_encode()
+        later = self._values(pieces.dictionary.to_numpy(zero_copy_only=False).tolist(), self.later, " ")
+        # No space comes before the first piece of a text, so it has a value of its own.
+        places = pieces.indices.to_numpy().copy()
+        places[bounds[:-1]] = np.arange(len(later), len(later) + len(texts))
+        first = split.flatten().take(split.offsets[:-1]).to_numpy(zero_copy_only=False).tolist()
+        values = later + self._values(first, self.first, "")
+        lengths = np.fromiter(map(len, values), dtype=np.int64, count=len(values)) // 4
+        counts = lengths[places]
+        ends = np.cumsum(counts)
+        # Where each id of the texts stands among those of the distinct pieces.
+        source = np.repeat((np.cumsum(lengths) - lengths)[places] - ends + counts, counts)
+        source += np.arange(len(source))
+        ids = np.frombuffer(b"".join(values), dtype="<i4")[source]
+        cuts = np.append(0, ends)[bounds].tolist()
+        inner_spaces = pc.match_substring_regex(texts, ARROW_INNER_SPACE).to_pylist()
+        for text, a, b, inner_space in zip(texts, cuts, cuts[1:], inner_spaces):
+            yield self.ids(text.as_py()) if inner_space else ids[a:b]
+
     def starts(self, text: str) -> np.ndarray:
         """Character position at which each token of ``text`` starts."""
         pieces, before = self._pieces(text)

@@ -21,6 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 import zstandard
 from pyspark import TaskContext, cloudpickle
@@ -117,27 +118,27 @@ def write_token_files(docs: DataFrame, tokenizer: str, end_id: int = 2, folder:
     """
     folder = folder or work_path(docs.sparkSession, "token-files")
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared_encoder(tokenizer)
         width = 2 if max(end_id, encoder.tokenizer.get_vocab_size() - 1) < 1 << 16 else 4
         writer, n_ids = None, 0
         for batch in batches:
-            for key, text in zip(batch["doc_key"], batch["text"]):
+            for key, ids in zip(batch.column("doc_key").to_pylist(), encoder.all_ids(batch.column("text"))):
                 if writer is None:
                     path, stream = new_file(folder, ".ids.zst")
                     writer = TokenFileWriter(stream, width)
-                ids = np.append(encoder.ids(text), end_id)
-                writer.add(key, ids)
-                n_ids += len(ids)
+                writer.add(key, np.append(ids, end_id))
+                n_ids += len(ids) + 1
         if writer is not None:
             writer.close()
-            yield pd.DataFrame([(TaskContext.get().partitionId(), path, width, len(writer.doc_ids), n_ids)],
-                               columns=["part", "path", "width", "n_docs", "n_ids"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([path]), pa.array([width], pa.int32()),
+                 pa.array([len(writer.doc_ids)]), pa.array([n_ids])], names=["part", "path", "width", "n_docs", "n_ids"])
 
     ordered = (docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_key"),
                            F.coalesce("text", F.lit("")).alias("text"))
                .repartitionByRange("doc_key").sortWithinPartitions("doc_key", F.xxhash64("text")))
-    return saved(ordered.mapInPandas(run, "part int, path string, width int, n_docs long, n_ids long"), "token-file-table")
+    return saved(ordered.mapInArrow(run, "part int, path string, width int, n_docs long, n_ids long"), "token-file-table")
 
 
 def read_token_files(files: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from fundflow.llm import (
-    components, decontamination, html_text, license_scan, mixing, near_duplicates, quality_rules, token_counts, token_files,
-    toxicity, warc,
+    components, decontamination, encoding, html_text, license_scan, mixing, near_duplicates, quality_rules, token_counts,
+    token_files, toxicity, warc,
 )
 from fundflow.llm.encoding import Encoder, tokenizer_path
 
@@ -280,6 +281,29 @@ def test_encoder_equals_whole_text_encoding():
         assert token_counts.section_tokens(placed, text)[1].sum() == len(whole.ids)
 
 
+def test_texts_encoded_together_equal_whole_text_encoding(monkeypatch):
+    # Few texts at a time, so that some stand alone and some share their pieces.
+    monkeypatch.setattr(encoding, "MAX_BYTES", 40)
+    encoder = Encoder(tokenizer_path())
+    texts = ODD_TEXTS + ["a\u2003 \u3000b", "a\x85 ", " a", "a b a b", made_up(random.Random(2), 300)] + ODD_TEXTS
+    expected = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [ids.tolist() for ids in encoder.all_ids(pa.array(["left out", *texts])[1:])] == expected
+
+
+def test_texts_encoded_together_look_up_a_shared_piece_once():
+    looked_up = Counter()
+
+    class Known(dict):
+        def get(self, piece):
+            looked_up[piece] += 1
+            return super().get(piece)
+
+    encoder = Encoder(tokenizer_path())
+    encoder.later = Known()
+    assert len(list(encoder.all_ids(pa.array(["so we know what we know", "and we know it"] * 50)))) == 100
+    assert looked_up["know"] == looked_up["we"] == 1
+
+
 def test_token_files_return_every_document(spark, docs, rows):
     files = token_files.write_token_files(docs, tokenizer_path())
     found = sorted(token_files.read_token_files(files).collect(), key=lambda r: r.start)
