stream_user_sessions: select rows and columns before micro-batches

Symptom: Every micro-batch decoded all 19 columns of its ledger files and parsed the day of every row, though sessions need six columns of active rows only.
Evidence: The four map stages over the arriving rows took 14.3 CPU seconds for 3.5 million rows. Spark hands a micro-batch over as finished rows, so the selection made there could not reach the files.
Fix: Filter and project on the stream itself, and test activity, which is cheap, before the day is parsed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 772 -> 704 s, shuffle 1.71 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.48 GB, longest task 12 -> 18 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3386 -> 2220 s, shuffle 10.28 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 18.90 -> 15.02 GB, longest task 25 -> 17 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 856 -> 607 s, shuffle 1.64 -> 1.64 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.48 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -162,13 +162,18 @@ def stream_user_sessions(spark: SparkSession, source: str, sink: str, checkpoint
     Each micro-batch writes per (user, day) flow of its counting rows; the
     result merges the batches and splits each user's days into sessions
     wherever the gap between active days exceeds ``gap``.
+
+    Rows and columns are selected on the stream: Spark hands a micro-batch over as
+    finished rows, so a selection made there would still read every column.
     """
+    arrivals = read_ledger_stream(spark, source, files_per_batch)
+    counting = (valid_rows(arrivals.filter(is_active())).filter(on_time(lateness_days))
+                .select("user_id", "report_date", row_flow_zero_nulls().alias("flow")))
+
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counting = valid_rows(batch).filter(is_active() & on_time(lateness_days))
-        per_day = counting.groupBy("user_id", "report_date").agg(F.sum(row_flow_zero_nulls()).alias("flow"))
-        write_batch(per_day, sink, batch_id)
+        write_batch(batch.groupBy("user_id", "report_date").agg(F.sum("flow").alias("flow")), sink, batch_id)
 
-    run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
+    run_until_caught_up(counting, handle, checkpoint)
     days = (read_sink(spark, sink, ACTIVE_DAYS).groupBy("user_id", "report_date").agg(F.sum("flow").alias("flow"))
             .withColumn("active", F.lit(True)))
     return sessions_from_days(days, gap)

@@ -3,6 +3,8 @@
 import datetime as dt
 import os
 
+from pyspark.sql import functions as F
+
 from fundflow.operators import activity, snapshot
 from fundflow.operators.ledger import latest_per_user_day
 from fundflow.streaming import ledger_streams
@@ -120,6 +122,19 @@ def test_sessions_stream_matches_batch_sessions(spark, scratch):
     assert (3, D(2014, 8, 5), D(2014, 8, 6), 2, 3) in got
 
 
+def test_sessions_stream_reads_only_the_columns_it_needs(spark, scratch):
+    src, sink, cp = (os.path.join(scratch, x) for x in ("src", "sink", "cp"))
+    day = T(2014, 8, 4)
+    rows = [_r(1, "20140801", day, p=5, d=5), _r(1, "20140801", day, p=5, d=5),      # repeated: counts twice
+            _r(1, "20140803", day, p=None, d=None, r=2), _r(1, "20140802", day, p=7, d=None, r=None),
+            _r(None, "20140801", day, p=1, d=1), _r(1, None, day, p=9, d=9), _r(1, "20140230", day, p=9, d=9)]
+    # Made up for the test: a column whose text can't be read as the number that it should be.
+    ledger_rows(spark, rows).withColumn("category1", F.lit("none")).write.parquet(src)
+    out = ledger_streams.stream_user_sessions(spark, src, sink, cp)
+    assert {tuple(r) for r in out.collect()} == {
+        (1, D(2014, 8, 1), D(2014, 8, 3), 2, 12), (None, D(2014, 8, 1), D(2014, 8, 1), 1, 1)}
+
+
 def test_file_ingest_stream_processes_each_file_once(spark, scratch):
     landing, sink, cp = (os.path.join(scratch, x) for x in ("landing", "sink", "cp"))
     os.makedirs(landing)
