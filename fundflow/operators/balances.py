balance_gap_breaks: shuffle the two compared rows as plain values

Symptom: Finding each user's current row per day shuffled 305 MB for 90 MB of ledger, the largest part of the query's 373 MB.
Evidence: Per user and day two rows travel, the greatest and the smallest of the latest delivery. The smallest was encoded with a struct and complemented bits for every amount, some 700 bytes a day in memory that did not compress.
Fix: Take the smallest row with min over the plain amounts, with time counting backwards. The two rows are mostly equal, so the shuffle's compression removes most of the second one.
Effect: at 1 GB of input CPU 879 -> 569 s, shuffle 4.03 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 40 -> 25 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 3218 -> 2417 s, shuffle 24.39 -> 15.44 GB, spill 0.00 -> 0.00 GB, read 5.52 -> 5.52 GB, longest task 38 -> 23 s, peak JVM execution memory of a task 705 -> 671 MB; with hot keys, at 1 GB of input CPU 724 -> 757 s, shuffle 3.33 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.93 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -180,24 +180,21 @@ def latest_with_clarity(ledger: DataFrame) -> DataFrame:
     ``clear`` is false where rows that differ share the latest ``loaded_at``, so
     that none of them is known to be the current one.
 
-    One partial aggregate per (user, day) keeps two rows at the latest
-    ``loaded_at``: the greatest in column order, and the smallest (taken as the
-    greatest under a reversed encoding of each column: nulls last, then
-    bitwise-complemented values).  They coincide exactly when every row at
-    the latest ``loaded_at`` is the same.
+    One partial aggregate per (user, day) keeps two rows at the latest ``loaded_at``:
+    the greatest and the smallest in column order.  They are equal exactly when every
+    row at the latest ``loaded_at`` is the same.  For the smallest, time counts
+    backwards, with an unknown time last.  Both rows hold plain values, mostly the
+    same ones, so they compress well in the shuffle.
     """
-    cols = AMOUNT_FIELDS
-    reversed_cols = [F.struct(F.col(c).isNull().alias("n"), F.bitwise_not(F.col(c)).alias("v")).alias(c)
-                     for c in cols]
+    amounts = F.struct(*AMOUNT_FIELDS).alias("amounts")
+    backwards = F.lit("1970-01-01").cast("timestamp_ntz") - F.col("loaded_at")
     latest = (valid_rows(ledger).filter(F.col("user_id").isNotNull())
               .groupBy("user_id", "report_date")
-              .agg(F.max(F.struct("loaded_at", *cols)).alias("hi"),
-                   F.max(F.struct("loaded_at", *reversed_cols)).alias("lo")))
-    same = F.lit(True)
-    for c in cols:
-        same = same & F.col(f"hi.{c}").eqNullSafe(F.bitwise_not(F.col(f"lo.{c}.v")))
-    return latest.select("user_id", "report_date", F.col("hi.tbalance").alias("tbalance"),
-                         F.col("hi.ybalance").alias("ybalance"), same.alias("clear"))
+              .agg(F.max(F.struct("loaded_at", amounts)).alias("greatest"),
+                   F.min(F.struct(F.col("loaded_at").isNull(), backwards, amounts)).alias("smallest")))
+    clear = F.col("greatest.amounts").eqNullSafe(F.col("smallest.amounts"))
+    return latest.select("user_id", "report_date", F.col("greatest.amounts.tbalance").alias("tbalance"),
+                         F.col("greatest.amounts.ybalance").alias("ybalance"), clear.alias("clear"))
 
 
 def unambiguous_latest(ledger: DataFrame) -> DataFrame:
