@@ -75,20 +75,34 @@ def read_latest(spark: SparkSession, table_path: str) -> DataFrame:
     return read_days(spark, table_path)
 
 
+def _is_typed(ledger: DataFrame) -> bool:
+    return isinstance(ledger.schema["report_date"].dataType, DateType)
+
+
+def _touched_days(updates: DataFrame, stored: dict[str, str]) -> list[str]:
+    """The stored report days, such as ``2014-08-01``, that updates have rows of; at most one per calendar day.
+
+    A raw ledger's day keys are compared as they are, because parsing them costs more than reading the rows.
+    """
+    keys = {day: day for day in stored}
+    if not _is_typed(updates):
+        updates, keys = updates.filter(F.col("user_id").isNotNull()), {day.replace("-", ""): day for day in stored}
+    found = updates.select(F.col("report_date").cast("string").alias("key")).filter(F.col("key").isin(*keys)).distinct()
+    return [keys[row.key] for row in found.collect()]
+
+
 def merge_days(spark: SparkSession, updates: DataFrame, table_path: str, settle: Callable[[DataFrame], DataFrame],
                schema: StructType = LATEST_SCHEMA, parts: tuple[str, ...] = ()) -> None:
-    """Merge typed ledger rows into a table kept by report day.
+    """Merge ledger rows into a table kept by report day: typed ones, or a raw ledger's rows with a user and a valid day.
 
     ``settle`` turns the ledger rows of a day, stored and new, into the rows to store,
     of the given ``schema`` and partitioned within the day by ``parts``.  Only the
     report days present in ``updates`` are read and written.  One merge may run at a time.
     """
     version, stored = _newest_days(spark, table_path)
-    combined = updates.select(*TABLE_COLUMNS)
+    combined = (updates if _is_typed(updates) else typed_ledger(updates)).select(*TABLE_COLUMNS)
     if stored:
-        # At most one value per calendar day.
-        touched = [str(row.report_date) for row in updates.select("report_date").distinct().collect()]
-        folders = [stored[day] for day in touched if day in stored]
+        folders = [stored[day] for day in _touched_days(updates, stored)]
         combined = combined.unionByName(_read_days(spark, table_path, folders, schema).select(*TABLE_COLUMNS))
     (settle(combined).hint("rebalance", F.col("report_date")).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("report_date", *parts)
@@ -96,7 +110,7 @@ def merge_days(spark: SparkSession, updates: DataFrame, table_path: str, settle:
 
 
 def upsert_latest(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
-    """Merge typed ledger rows into the latest-row table at ``table_path``.
+    """Merge ledger rows, typed or raw, into the latest-row table at ``table_path``.
 
     A stored row is replaced only by a row with a greater ``loaded_at`` (ties
     resolve as in :func:`latest_rows`), so merging in any order, in any batch

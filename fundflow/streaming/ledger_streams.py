@@ -189,7 +189,7 @@ def ledger_incremental_merge(spark: SparkSession, source: str, table: str, check
     batch changes nothing and a restart resumes after the last merged batch.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        snapshot.upsert_latest(spark, snapshot.typed_ledger(batch), table)
+        snapshot.upsert_latest(spark, batch, table)
 
     run_until_caught_up(read_ledger_stream(spark, source, files_per_batch), handle, checkpoint)
     return snapshot.read_latest(spark, table)

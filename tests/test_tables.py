@@ -80,6 +80,27 @@ def test_a_merge_reads_only_the_days_it_touches(spark, scratch, monkeypatch):
     assert [os.path.basename(f) for f in folders] == ["report_date=2014-09-01"]
 
 
+def test_raw_and_typed_updates_merge_alike(spark, scratch, monkeypatch):
+    updates = ledger_rows(spark, [
+        {"user_id": 1, "report_date": "20140801", "tbalance": 8, "loaded_at": T(2014, 8, 10, 6)},
+        {"user_id": 1, "report_date": "20140801", "tbalance": 8, "loaded_at": T(2014, 8, 10, 6)},
+        {"user_id": 4, "report_date": "20141001"},
+        {"user_id": None, "report_date": "20140901", "tbalance": 3},
+        {"user_id": 2, "report_date": "2014-09-01", "tbalance": 3}, {"user_id": 2, "report_date": None, "tbalance": 3},
+    ])
+    read, folders, tables = snapshot._read_days, [], []
+    for name, rows in (("typed", snapshot.typed_ledger(updates)), ("raw", updates)):
+        path = os.path.join(scratch, name)
+        snapshot.upsert_latest(spark, snapshot.typed_ledger(_rows(spark)), path)
+        with monkeypatch.context() as m:
+            m.setattr(snapshot, "_read_days", lambda s, t, days, schema: folders.extend(days) or read(s, t, days, schema))
+            snapshot.upsert_latest(spark, rows, path)
+        tables.append(_table(spark, path))
+    assert tables[0] == tables[1] and [r[:3] for r in tables[0]] == [
+        (1, dt.date(2014, 8, 1), 8), (2, dt.date(2014, 9, 1), 1), (4, dt.date(2014, 10, 1), 0)]
+    assert [os.path.basename(f) for f in folders] == ["report_date=2014-08-01"] * 2
+
+
 def test_a_user_with_most_of_a_month_is_spread_over_files(spark, scratch):
     rows = spark.range(200_000).selectExpr(
         "1L AS user_id", "date'2014-08-01' AS report_date", "xxhash64(id) AS tbalance", "date'2014-08-01' AS report_month")
